@@ -61,7 +61,12 @@ def sentiment_band_join(df: DataFrame, bands: DataFrame, score: str = "sentiment
                         mode: str = AS_WRITTEN) -> DataFrame:
     """Range-join each row to the bands its score falls in (NULL: none)."""
     check_mode(mode)
-    s, lo, hi = F.col(score), F.col("sentiment_score_Min"), F.col("sentiment_score_Max")
+    # NULL scores become NaN, which lies above every band and so matches
+    # none.  Written this way the condition is not null-intolerant, so the
+    # optimizer infers no `score IS NOT NULL` filter to push below the
+    # scoring projection (which would evaluate the scorer twice).
+    s = F.coalesce(F.col(score), F.lit(float("nan")).cast("float"))
+    lo, hi = F.col("sentiment_score_Min"), F.col("sentiment_score_Max")
     if mode == AS_WRITTEN:
         cond = (s >= lo) & (s <= hi)
     else:

@@ -110,21 +110,31 @@ def sentiment_tokens_sql(text: str) -> str:
 
 
 def hits_sql(tokens: str, lex: Lexicon) -> str:
-    """SQL expression: the clamped hit values of a token array (ARRAY<DOUBLE>)."""
+    """SQL expression: the clamped hit values of a token array (ARRAY<DOUBLE>).
+
+    The tokens are zipped with copies shifted by one and two places, so the
+    per-token lambda only reads its own element; the work stays linear in
+    the number of tokens even if the optimizer inlines ``tokens``.
+    """
     # Only a-z tokens exist, so words with other characters can never match.
     keep = lambda d: {k: v for k, v in d.items() if k.isascii() and k.isalpha()}
     pol, inten, neg = (_map_sql(keep(lex.polarity)), _map_sql(keep(lex.intensifier)),
                        _map_sql(keep(lex.negator)))
     if pol is None:
         return "CAST(array() AS ARRAY<DOUBLE>)"
-    p1, p2 = f"get({tokens}, _i - 1)", f"get({tokens}, _i - 2)"
+    prev1 = f"slice(concat(array(CAST(NULL AS STRING)), {tokens}), 1, size({tokens}))"
+    prev2 = (f"slice(concat(array(CAST(NULL AS STRING), CAST(NULL AS STRING)), {tokens}), "
+             f"1, size({tokens}))")
+    zipped = (f"zip_with(zip_with({tokens}, {prev1}, (_a, _b) -> named_struct('t', _a, 'p1', _b)), "
+              f"{prev2}, (_s, _c) -> named_struct('t', _s.t, 'p1', _s.p1, 'p2', _c))")
+    t, p1, p2 = "_z.t", "_z.p1", "_z.p2"
     mult = _lookup(inten, p1)
     negw = f"CASE WHEN {mult} IS NOT NULL THEN {_lookup(neg, p2)} ELSE {_lookup(neg, p1)} END"
-    w = _lookup(pol, "_t")
+    w = _lookup(pol, t)
     # greatest/least skip NULLs, so non-polarity tokens are NULLed explicitly.
     hit = (f"CASE WHEN {w} IS NOT NULL THEN greatest(-1D, least(1D, {w} * coalesce({mult}, 1D)"
            f" * coalesce({negw}, 1D))) END")
-    return f"filter(transform({tokens}, (_t, _i) -> {hit}), _h -> _h IS NOT NULL)"
+    return f"filter(transform({zipped}, _z -> {hit}), _h -> _h IS NOT NULL)"
 
 
 def mean_sql(hits: str) -> str:
@@ -172,16 +182,22 @@ def _tmp(df: DataFrame, base: str) -> str:
 
 
 def add_detected_language(df: DataFrame, fw: FunctionWords, text: str = "text",
-                          out: str = "detected_lang") -> DataFrame:
-    """Add the detected language of ``text`` (inline function words)."""
+                          out: str = "detected_lang", only_when: Column | None = None) -> DataFrame:
+    """Add the detected language of ``text`` (inline function words).
+
+    With ``only_when`` the text is tokenised only on rows where it holds;
+    other rows get 'und' without any work."""
     tk = _tmp(df, "_lang_tokens")
-    with_tk = df.withColumn(tk, F.expr(language_tokens_sql(_qi(text))))
+    toks = F.expr(language_tokens_sql(_qi(text)))
+    if only_when is not None:
+        toks = F.when(only_when, toks)
+    with_tk = df.withColumn(tk, toks)
     counts = language_counts_sql(_qi(tk), fw)
     names = [_tmp(with_tk, f"_lang_n{i}") for i in range(len(counts))]
     for n, (_, c) in zip(names, counts):
         with_tk = with_tk.withColumn(n, F.expr(c))
     pick = pick_language_sql([(lang, _qi(n)) for n, (lang, _) in zip(names, counts)])
-    res = F.when(F.col(text).isNull(), F.lit("und")).otherwise(F.expr(pick))
+    res = F.when(F.col(tk).isNull(), F.lit("und")).otherwise(F.expr(pick))
     return with_tk.withColumn(out, res).drop(tk, *names)
 
 
@@ -194,7 +210,7 @@ def detect_language(df: DataFrame, function_words: DataFrame, text: str = "text"
 def _english(df: DataFrame, fw: FunctionWords, text: str, lang: str):
     """(df with a detection column, english flag column, helper names)."""
     det = _tmp(df, "_detected")
-    with_det = add_detected_language(df, fw, text, det)
+    with_det = add_detected_language(df, fw, text, det, only_when=F.col(lang).isNull())
     flag = (F.col(lang) == "en") | (F.col(lang).isNull() & (F.col(det) == "en"))
     return with_det, F.coalesce(flag, F.lit(False)), det
 
@@ -212,6 +228,19 @@ def add_sentiment(df: DataFrame, lex: Lexicon, fw: FunctionWords, text: str = "t
     return scored.drop(det, tk, hits)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has
+    fewer partitions than cores (a few large row groups), so CPU-heavy text
+    work is not confined to a handful of tasks.  Inputs already split
+    finer than the parallelism - the normal case for large tables - are
+    left alone, so no shuffle is added at scale."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def score_sentiment(df: DataFrame, lexicon: DataFrame, function_words: DataFrame,
                     text: str = "text", lang: str = "lang",
                     out: str = "sentiment_score", path: str = "auto") -> DataFrame:
@@ -221,6 +250,7 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, function_words: DataFrame
     most ``MAX_INLINE_WORDS`` rows).
     """
     fw = FunctionWords.from_df(function_words)
+    df = spread_for_cpu(df)
     if path in ("auto", "inline"):
         try:
             return add_sentiment(df, Lexicon.from_df(lexicon), fw, text, lang, out)

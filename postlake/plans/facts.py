@@ -82,8 +82,9 @@ def sentiment_distribution(scored: DataFrame, mode: str = AS_WRITTEN,
     delivery; corrected: deduplicated posts)."""
     check_mode(mode)
     bands = bands if bands is not None else sentiment_bands(_spark(scored))
-    per_score = scored.where(F.col("sentiment_score").isNotNull()) \
-        .groupBy("sentiment_score").agg(F.count("tweet_id").alias("n"))
+    # No filter on the score here: Catalyst would push it below the scoring
+    # projection and evaluate the scorer twice; the band join drops NULLs.
+    per_score = scored.groupBy("sentiment_score").agg(F.count("tweet_id").alias("n"))
     return (sentiment_band_join(per_score, bands, mode=mode)
             .groupBy("sentiment_category").agg(F.sum("n").alias("tweet_count")))
 
@@ -222,7 +223,7 @@ def hashtag_counts(landing: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
 def _banded_counts(scored: DataFrame, users: DataFrame, mode: str, per_user: bool,
                    sbands: DataFrame, ibands: DataFrame) -> DataFrame:
     """Sum over users of (posts per band) x (profile rows per tier)."""
-    t = scored.where(F.col("user_id").isNotNull() & F.col("sentiment_score").isNotNull())
+    t = scored.where(F.col("user_id").isNotNull())
     t = t.groupBy("user_id", "sentiment_score").agg(
         F.count(F.lit(1) if not per_user else F.col("tweet_id")).alias("nt"))
     t = sentiment_band_join(t, sbands, mode=mode) \
