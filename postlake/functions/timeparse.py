@@ -26,7 +26,7 @@ def _c(col) -> Column:
 
 def instant_to_utc_ntz(ts) -> Column:
     """An absolute TIMESTAMP as the UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestampadd("MICROSECOND", F.unix_micros(_c(ts)), _epoch_ntz())
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(ts)), _epoch_ntz())
 
 
 def parse_iso_utc(s) -> Column:
@@ -41,7 +41,7 @@ def render_utc(ntz) -> Column:
     trailing zeros)."""
     ntz = _c(ntz)
     frac_us = F.pmod(
-        F.timestampdiff("MICROSECOND", _epoch_ntz(), ntz), F.lit(1_000_000))
+        F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz), F.lit(1_000_000))
     frac = F.regexp_replace(F.lpad(frac_us.cast("string"), 6, "0"), "0+$", "")
     base = F.date_format(ntz, "yyyy-MM-dd HH:mm:ss")
     return F.when(ntz.isNotNull(),

@@ -284,3 +284,165 @@ FROM m WHERE influential_category IS NOT NULL GROUP BY ALL"""
 USER_SENTIMENT_CORRECTED_SQL = _CORRECTED_MATCHES + """
 SELECT user_id, sentiment_category, influential_category, count(*) AS tweet_count
 FROM m WHERE influential_category IS NOT NULL GROUP BY ALL"""
+
+# ------------------------------------------------------------ analytics reports
+
+_TIER_OF = """CASE WHEN {c} IS NULL OR {c} < 0 THEN NULL
+  WHEN {c} <= 1000 THEN 'Nano Influencer' WHEN {c} <= 10000 THEN 'Micro Influencer'
+  WHEN {c} <= 100000 THEN 'Macro Influencer' WHEN {c} <= 1000000 THEN 'Mega Influencer'
+  WHEN {c} <= 5000000 THEN 'Super Influencer' WHEN {c} <= 10000000 THEN 'Hyper Influencer'
+  WHEN {c} <= 50000000 THEN 'Power Influencer' WHEN {c} <= 100000000 THEN 'Mighty Influencer'
+  ELSE 'Giga Influencer' END"""
+
+COUNTRY_POST_VOLUME_SQL = f"""
+WITH {_DEDUP}
+SELECT country_code, country_name, count(*) AS posts, count(DISTINCT user_id) AS users
+FROM dedup WHERE country_code IS NOT NULL GROUP BY ALL"""
+
+SENTIMENT_BY_COUNTRY_SQL = f"""
+WITH {_DEDUP}, {_scored('dedup')}
+SELECT country_code, count(*) AS posts, count(sentiment_score) AS scored_posts,
+       avg(sentiment_score) AS avg_sentiment_score,
+       count(*) FILTER (WHERE sentiment_score < 0) AS negative,
+       count(*) FILTER (WHERE sentiment_score >= 0 AND sentiment_score < 0.5) AS neutral,
+       count(*) FILTER (WHERE sentiment_score >= 0.5) AS positive
+FROM scored WHERE country_code IS NOT NULL GROUP BY ALL"""
+
+HASHTAG_SENTIMENT_SQL = f"""
+WITH {_DEDUP}, {_TAGS}, {_scored('dedup')}
+SELECT t.hashtag, count(*) AS posts, count(s.sentiment_score) AS scored_posts,
+       avg(s.sentiment_score) AS avg_sentiment_score
+FROM tags t JOIN scored s ON s.tweet_id = t.tweet_id GROUP BY ALL"""
+
+HASHTAG_FIRST_USE_SQL = f"""
+WITH {_DEDUP}, {_TAGS},
+j AS (SELECT t.hashtag, d.created_at, d.tweet_id, d.user_id FROM tags t JOIN dedup d USING (tweet_id)),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY hashtag ORDER BY created_at, tweet_id) rn
+      FROM j WHERE created_at IS NOT NULL) WHERE rn = 1)
+SELECT f.hashtag, f.created_at AS first_created_at, f.tweet_id AS first_tweet_id,
+       f.user_id AS first_user_id, (SELECT count(*) FROM j WHERE j.hashtag = f.hashtag) AS posts
+FROM f"""
+
+HASHTAG_HOURLY_GROWTH_SQL = f"""
+WITH {_DEDUP}, {_TAGS},
+c AS (SELECT t.hashtag, d.year, d.month, d.day, d.hour, count(*) AS posts,
+             make_timestamp(d.year, d.month, d.day, d.hour, 0, 0) AS ts
+      FROM tags t JOIN dedup d USING (tweet_id)
+      WHERE d.year IS NOT NULL AND d.month IS NOT NULL AND d.day IS NOT NULL AND d.hour IS NOT NULL
+      GROUP BY t.hashtag, d.year, d.month, d.day, d.hour)
+SELECT a.hashtag, a.year, a.month, a.day, a.hour, a.posts, coalesce(b.posts, 0) AS prev_posts,
+       a.posts - coalesce(b.posts, 0) AS change
+FROM c a LEFT JOIN c b ON b.hashtag = a.hashtag AND b.ts = a.ts - INTERVAL 1 HOUR"""
+
+TOP_HASHTAGS_PER_DAY_SQL = f"""
+WITH {_DEDUP}, {_TAGS},
+c AS (SELECT d.year, d.month, d.day, t.hashtag, count(*) AS posts
+      FROM tags t JOIN dedup d USING (tweet_id)
+      WHERE d.year IS NOT NULL AND d.month IS NOT NULL AND d.day IS NOT NULL GROUP BY ALL)
+SELECT year, month, day, CAST(tag_rank AS INTEGER) AS tag_rank, hashtag, posts FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, month, day ORDER BY posts DESC, hashtag) AS tag_rank
+  FROM c) WHERE tag_rank <= 5"""
+
+HASHTAG_USER_REACH_DAILY_SQL = f"""
+WITH {_DEDUP}, {_TAGS},
+j AS (SELECT t.hashtag, d.user_id, d.year, d.month, d.day FROM tags t JOIN dedup d USING (tweet_id)
+      WHERE d.year IS NOT NULL AND d.month IS NOT NULL AND d.day IS NOT NULL),
+fu AS (SELECT hashtag, user_id, min(make_date(year, month, day)) AS d0 FROM j
+       WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT j.hashtag, j.year, j.month, j.day, count(*) AS posts, count(DISTINCT j.user_id) AS users,
+       (SELECT count(*) FROM fu WHERE fu.hashtag = j.hashtag
+          AND fu.d0 = make_date(j.year, j.month, j.day)) AS new_users
+FROM j GROUP BY j.hashtag, j.year, j.month, j.day"""
+
+ENGAGEMENT_BY_TIER_SQL = f"""
+WITH {_DEDUP}, {_LATEST},
+t AS (SELECT user_id, {_TIER_OF.format(c='user_followers_count')} AS influential_category FROM latest)
+SELECT t.influential_category, count(*) AS posts, count(DISTINCT d.user_id) AS users,
+       CAST(sum(d.likes) AS BIGINT) AS total_likes,
+       CAST(sum(d.impression_count) AS BIGINT) AS total_impressions, avg(d.likes) AS avg_likes
+FROM dedup d JOIN t ON t.user_id = d.user_id WHERE t.influential_category IS NOT NULL GROUP BY ALL"""
+
+USER_DAILY_ACTIVITY_SQL = f"""
+WITH {_DEDUP}
+SELECT user_id, year, month, day, count(*) AS posts, CAST(sum(likes) AS BIGINT) AS likes,
+       min(created_at) AS first_created_at, max(created_at) AS last_created_at
+FROM dedup WHERE user_id IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+  AND day IS NOT NULL AND hour IS NOT NULL
+GROUP BY ALL"""
+
+USER_PROFILE_VERSIONS_SQL = f"""
+WITH {_DEDUP},
+b AS (SELECT user_id, created_at, tweet_id, user_name, full_username, user_location, user_verified,
+             {_TIER_OF.format(c='user_followers_count')} AS influential_category
+      FROM dedup WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+m AS (SELECT *, CASE WHEN lag(tweet_id) OVER w IS NULL THEN 1
+        WHEN (user_name, full_username, user_location, user_verified, influential_category)
+             IS NOT DISTINCT FROM
+             (lag(user_name) OVER w, lag(full_username) OVER w, lag(user_location) OVER w,
+              lag(user_verified) OVER w, lag(influential_category) OVER w) THEN 0 ELSE 1 END AS nv
+      FROM b WINDOW w AS (PARTITION BY user_id ORDER BY created_at, tweet_id)),
+v AS (SELECT *, sum(nv) OVER (PARTITION BY user_id ORDER BY created_at, tweet_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version FROM m),
+g AS (SELECT user_id, version, count(*) AS posts,
+             arg_min(struct_pack(created_at, user_name, full_username, user_location, user_verified,
+                                 influential_category), struct_pack(created_at, tweet_id)) AS f
+      FROM v GROUP BY user_id, version)
+SELECT user_id, CAST(version AS INTEGER) AS version, f.created_at AS valid_from,
+       lead(f.created_at) OVER (PARTITION BY user_id ORDER BY version) AS valid_to,
+       f.user_name AS user_name, f.full_username AS Full_UserName, f.user_location AS user_location,
+       f.user_verified AS user_verified, f.influential_category AS influential_category, posts
+FROM g"""
+
+LANGUAGE_VOLUME_DAILY_SQL = f"""
+WITH {_DEDUP}
+SELECT year, month, day, lang, count(*) AS posts, count(DISTINCT user_id) AS users
+FROM dedup GROUP BY ALL"""
+
+ROLLING_24H_VOLUME_SQL = f"""
+WITH {_DEDUP},
+c AS (SELECT make_timestamp(year, month, day, hour, 0, 0) AS ts, count(*) AS posts FROM dedup
+      WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND hour IS NOT NULL
+      GROUP BY 1),
+cal AS (SELECT unnest(generate_series((SELECT min(ts) FROM c), (SELECT max(ts) FROM c),
+                                      INTERVAL 1 HOUR)) AS ts)
+SELECT CAST(year(cal.ts) AS INTEGER) AS year, CAST(month(cal.ts) AS INTEGER) AS month,
+       CAST(day(cal.ts) AS INTEGER) AS day, CAST(hour(cal.ts) AS INTEGER) AS hour,
+       coalesce(c.posts, 0) AS posts,
+       (SELECT coalesce(sum(c2.posts), 0) FROM c c2
+        WHERE c2.ts <= cal.ts AND c2.ts > cal.ts - INTERVAL 24 HOUR) AS posts_24h
+FROM cal LEFT JOIN c ON c.ts = cal.ts"""
+
+LANDING_QUALITY_REPORT_SQL = """
+SELECT year, month, day, hour, count(*) AS row_count,
+       count(*) FILTER (WHERE tweet_id IS NULL) AS null_tweet_id,
+       count(tweet_id) - count(DISTINCT tweet_id) AS redelivered,
+       count(*) FILTER (WHERE text IS NULL) AS null_text,
+       count(*) FILTER (WHERE user_id IS NULL) AS null_user_id,
+       count(*) FILTER (WHERE user_followers_count IS NULL) AS null_followers,
+       count(*) FILTER (WHERE created_at IS NULL) AS null_created_at
+FROM landing_posts GROUP BY ALL"""
+
+MOST_MENTIONED_ACCOUNTS_SQL = rf"""
+WITH {_DEDUP},
+m AS (SELECT DISTINCT tweet_id, user_id, lower(h) AS handle FROM (
+        SELECT tweet_id, user_id, unnest(regexp_extract_all(text, '(?:^|[^A-Za-z0-9_])@(\w+)', 1)) AS h
+        FROM dedup WHERE text IS NOT NULL)),
+k AS (SELECT DISTINCT lower(user_name) AS handle FROM landing_posts WHERE user_name IS NOT NULL)
+SELECT m.handle, count(*) AS posts, count(DISTINCT m.user_id) AS authors,
+       bool_or(k.handle IS NOT NULL) AS is_known
+FROM m LEFT JOIN k ON k.handle = m.handle GROUP BY m.handle"""
+
+SHARED_LINK_HOSTS_SQL = rf"""
+WITH {_DEDUP},
+l AS (SELECT DISTINCT tweet_id, user_id, lower(h) AS host FROM (
+        SELECT tweet_id, user_id, unnest(regexp_extract_all(text, '(?i)https?://([^\s/?#:]*)\S*', 1)) AS h
+        FROM dedup WHERE text IS NOT NULL) WHERE h <> '')
+SELECT host, count(*) AS posts, count(DISTINCT user_id) AS users FROM l GROUP BY host"""
+
+DUPLICATE_TEXT_GROUPS_SQL = f"""
+WITH {_DEDUP},
+n AS (SELECT lower({_CLEAN_CORRECTED}) AS normal_text, user_id, created_at FROM dedup
+      WHERE text IS NOT NULL)
+SELECT normal_text, count(*) AS posts, count(DISTINCT user_id) AS users,
+       min(created_at) AS first_created_at
+FROM n WHERE normal_text <> '' GROUP BY normal_text HAVING count(DISTINCT user_id) >= 3"""

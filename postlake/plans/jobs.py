@@ -20,7 +20,7 @@ from postlake.operators.sentiment import apply_custom_scorer as _custom
 from postlake.operators.sentiment import detect_language as _detect
 from postlake.operators.sentiment import register_sentiment_sql
 from postlake.operators.sentiment import score_sentiment as _score
-from postlake.plans import facts
+from postlake.plans import facts, reports
 from postlake.schemas import HOUR_PARTS
 from postlake.session import new_work_dir
 from postlake.sources import warehouse as wh
@@ -241,3 +241,94 @@ def user_sentiment(spark, data_dir):
 
 def user_sentiment_corrected(spark, data_dir):
     return facts.user_sentiment(_scored(spark, data_dir, CORRECTED), CORRECTED)
+
+
+# ------------------------------------------------------------ analytics reports
+
+
+def _posts(spark, data_dir):
+    return _dedupe(landing(spark, data_dir))
+
+
+def country_post_volume(spark, data_dir):
+    return reports.country_post_volume(_posts(spark, data_dir))
+
+
+def sentiment_by_country(spark, data_dir):
+    return reports.sentiment_by_country(_scored(spark, data_dir, CORRECTED))
+
+
+def hashtag_sentiment(spark, data_dir):
+    return reports.hashtag_sentiment(_scored(spark, data_dir, CORRECTED))
+
+
+def hashtag_first_use(spark, data_dir):
+    return reports.hashtag_first_use(_posts(spark, data_dir))
+
+
+def hashtag_hourly_growth(spark, data_dir):
+    return reports.hashtag_hourly_growth(_posts(spark, data_dir))
+
+
+def top_hashtags_per_day(spark, data_dir):
+    return reports.top_hashtags_per_day(_posts(spark, data_dir))
+
+
+def hashtag_user_reach_daily(spark, data_dir):
+    return reports.hashtag_user_reach_daily(_posts(spark, data_dir))
+
+
+def engagement_by_tier(spark, data_dir):
+    return reports.engagement_by_tier(_posts(spark, data_dir))
+
+
+def user_daily_activity(spark, data_dir):
+    return reports.user_daily_activity(_posts(spark, data_dir))
+
+
+def user_profile_versions(spark, data_dir):
+    return reports.user_profile_versions(_posts(spark, data_dir))
+
+
+def language_volume_daily(spark, data_dir):
+    return reports.language_volume_daily(_posts(spark, data_dir))
+
+
+def rolling_24h_volume(spark, data_dir):
+    return reports.rolling_24h_volume(_posts(spark, data_dir))
+
+
+def landing_quality_report(spark, data_dir):
+    return reports.landing_quality_report(landing(spark, data_dir))
+
+
+def most_mentioned_accounts(spark, data_dir):
+    return reports.most_mentioned_accounts(_posts(spark, data_dir), landing(spark, data_dir))
+
+
+def shared_link_hosts(spark, data_dir):
+    return reports.shared_link_hosts(_posts(spark, data_dir))
+
+
+def duplicate_text_groups(spark, data_dir):
+    return reports.duplicate_text_groups(_posts(spark, data_dir))
+
+
+def approx_unique_users_per_hour(spark, data_dir):
+    return reports.approx_unique_users_per_hour(landing(spark, data_dir))
+
+
+def approx_distinct_hashtags_per_day(spark, data_dir):
+    return reports.approx_distinct_hashtags_per_day(_posts(spark, data_dir))
+
+
+def approx_top_hashtags(spark, data_dir):
+    return reports.approx_top_hashtags(_posts(spark, data_dir))
+
+
+def follower_quantiles_by_tier(spark, data_dir):
+    return reports.follower_quantiles_by_tier(_posts(spark, data_dir))
+
+
+def sample_posts_per_hour(spark, data_dir, fraction: float = 0.01, seed: int = 7):
+    return reports.sample_posts_per_hour(_posts(spark, data_dir), fraction, seed)
