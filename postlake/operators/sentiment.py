@@ -332,4 +332,6 @@ def custom_scorer(fn, return_type: str = "float"):
 
 def apply_custom_scorer(df: DataFrame, fn, text: str = "text", out: str = "score") -> DataFrame:
     """Add ``fn(text)`` as column ``out``."""
+    from postlake.session import ship_package
+    ship_package(df.sparkSession)
     return df.withColumn(out, custom_scorer(fn)(F.col(text)).cast("float"))

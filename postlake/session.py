@@ -41,3 +41,26 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``postlake`` importable in Python workers (pandas UDFs, grouped
+    state functions) by adding a zip of the package to the session once.
+
+    The zip is built on the driver and distributed by Spark itself, so it
+    also works when the package was put on the driver's path in-process."""
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="postlake-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "postlake"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="postlake")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
