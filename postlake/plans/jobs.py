@@ -332,3 +332,61 @@ def follower_quantiles_by_tier(spark, data_dir):
 
 def sample_posts_per_hour(spark, data_dir, fraction: float = 0.01, seed: int = 7):
     return reports.sample_posts_per_hour(_posts(spark, data_dir), fraction, seed)
+
+
+# ------------------------------------------------------------ graphs and models
+
+
+def mention_pagerank(spark, data_dir):
+    """PageRank over the mention network (author handle -> mentioned handle)."""
+    from postlake.functions.text import mentions
+    from postlake.operators.graph import pagerank
+
+    posts = _posts(spark, data_dir).where(F.col("user_name").isNotNull())
+    edges = posts.select(F.lower("user_name").alias("src"),
+                         F.explode(mentions("text")).alias("dst"))
+    return pagerank(edges).select(F.col("node").alias("handle"), "page_rank",
+                                  "in_degree", "out_degree")
+
+
+def hashtag_cooccurrence_components(spark, data_dir):
+    """Communities of hashtags: connected components of the graph linking
+    tags used in the same post (each post links its tags to its smallest
+    tag, which keeps connectivity without emitting every pair)."""
+    from postlake.operators.graph import connected_components
+
+    tags = _posts(spark, data_dir).select(hashtags("text").alias("tags")) \
+        .where(F.size("tags") > 0)
+    nodes = tags.select(F.explode("tags").alias("node")).distinct()
+    edges = (tags.where(F.size("tags") > 1)
+             .select(F.array_min("tags").alias("src"), F.explode("tags").alias("dst"))
+             .where(F.col("src") != F.col("dst")))
+    comp = connected_components(nodes, edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select(F.col("node").alias("hashtag"), "component",
+                                                "component_size")
+
+
+def language_identification_model(spark, data_dir):
+    """Language classifier trained on posts with a known language; predicts
+    every post with a letter (filling missing and 'und' languages)."""
+    from postlake.plans.models import language_identification
+
+    return language_identification(_posts(spark, data_dir))[0]
+
+
+def predict_post_likes(spark, data_dir):
+    """Likes predicted for posts from 2025-03-10 on, learned from earlier posts."""
+    from postlake.plans.models import predict_likes
+
+    return predict_likes(_posts(spark, data_dir))
+
+
+def post_topic_clusters(spark, data_dir, k: int = 8):
+    """Topics of the discussion: k-means clusters of post words."""
+    from postlake.operators.sentiment import FunctionWords
+    from postlake.plans.models import topic_clusters
+
+    fw = FunctionWords.from_df(read_table(spark, data_dir, "function_words"))
+    stops = sorted(set().union(*fw.words.values())) if fw.words else []
+    return topic_clusters(_posts(spark, data_dir), stops, k=k)
