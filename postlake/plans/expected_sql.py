@@ -446,3 +446,38 @@ n AS (SELECT lower({_CLEAN_CORRECTED}) AS normal_text, user_id, created_at FROM
 SELECT normal_text, count(*) AS posts, count(DISTINCT user_id) AS users,
        min(created_at) AS first_created_at
 FROM n WHERE normal_text <> '' GROUP BY normal_text HAVING count(DISTINCT user_id) >= 3"""
+
+# ------------------------------------------------------------ search pages
+
+_PAGE_POSTS = """
+ex AS (SELECT page_id, includes, unnest(data) AS p FROM search_pages WHERE data IS NOT NULL),
+matched AS (SELECT page_id, p,
+              list_filter(includes.users, lambda u: u.id = p.author_id)[1] AS u,
+              list_filter(includes.places, lambda l: l.id = p.geo.place_id)[1] AS pl
+            FROM ex)"""
+
+FLATTEN_SEARCH_PAGES_SQL = f"""
+WITH {_PAGE_POSTS}
+SELECT page_id, p.id AS tweet_id, p.author_id AS author_id, p.created_at AS created_at,
+       p.text AS text, p.lang AS lang, p.conversation_id AS conversation_id,
+       p.public_metrics.like_count AS like_count, p.public_metrics.retweet_count AS retweet_count,
+       p.public_metrics.impression_count AS impression_count, u.username AS username,
+       u.name AS name, u.location AS location, u.verified AS verified,
+       u.public_metrics.followers_count AS followers_count, pl.country_code AS country_code,
+       pl.country AS country, pl.full_name AS place_full_name
+FROM matched WHERE u IS NOT NULL"""
+
+CONVERSATION_ACTIVITY_SQL = """
+WITH ex AS (SELECT page_id, unnest(data) AS p FROM search_pages WHERE data IS NOT NULL),
+f AS (SELECT * FROM (SELECT p.id AS id, p.conversation_id AS cid, p.author_id AS aid,
+        row_number() OVER (PARTITION BY p.id ORDER BY page_id) AS rn FROM ex WHERE p.id IS NOT NULL)
+      WHERE rn = 1)
+SELECT cid AS conversation_id, count(*) AS posts, count(DISTINCT aid) AS authors,
+       bool_or(id = cid) AS has_root
+FROM f WHERE cid IS NOT NULL GROUP BY cid"""
+
+PAGE_REFETCH_REPORT_SQL = """
+SELECT min(page_id) AS first_page_id, max(page_id) AS last_page_id, count(*) AS fetches,
+       CAST(any_value(len(data)) AS INTEGER) AS posts
+FROM search_pages WHERE data IS NOT NULL
+GROUP BY list_transform(data, lambda d: d.id), meta.next_token"""
