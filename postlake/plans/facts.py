@@ -165,7 +165,8 @@ def location_volume(landing: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
 # ------------------------------------------------------------------ F6
 
 
-def hourly_activity(scored: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
+def hourly_activity(scored: DataFrame, mode: str = AS_WRITTEN,
+                    landing: DataFrame | None = None) -> DataFrame:
     """Per hour: tweet_count, total_likes, avg_sentiment_score,
     unique_users_count.
 
@@ -179,12 +180,14 @@ def hourly_activity(scored: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
             F.avg("sentiment_score").alias("avg_sentiment_score"),
             F.count_distinct("user_id").alias("unique_users_count")))
     keyed = scored.where(F.col("tweet_id").isNotNull())
+    # Branches that never read the score can start from landing directly.
+    plain = (landing if landing is not None else scored).where(F.col("tweet_id").isNotNull())
     a = keyed.groupBy("tweet_id").agg(
         F.sum("likes").alias("sl"), F.count("likes").alias("cl"),
         F.sum(F.col("sentiment_score").cast("double")).alias("ss"),
         F.count("sentiment_score").alias("cs"))
-    b = keyed.groupBy("tweet_id", *P).agg(F.count(F.lit(1)).alias("nb"))
-    au = keyed.where(F.col("user_id").isNotNull()).select("tweet_id", "user_id").distinct()
+    b = plain.groupBy("tweet_id", *P).agg(F.count(F.lit(1)).alias("nb"))
+    au = plain.where(F.col("user_id").isNotNull()).select("tweet_id", "user_id").distinct()
     nb = F.col("nb")
     measures = b.join(a, "tweet_id").groupBy(*P).agg(
         F.count(F.lit(1)).alias("tweet_count"),
@@ -244,7 +247,8 @@ def _corrected_inputs(scored: DataFrame):
 
 def sentiment_by_influence(scored: DataFrame, mode: str = AS_WRITTEN,
                            sbands: DataFrame | None = None,
-                           ibands: DataFrame | None = None) -> DataFrame:
+                           ibands: DataFrame | None = None,
+                           landing: DataFrame | None = None) -> DataFrame:
     """Posts per (sentiment band, influencer tier): sentiment_category,
     influential_category, tweet_count, sorted by both labels.
 
@@ -254,20 +258,23 @@ def sentiment_by_influence(scored: DataFrame, mode: str = AS_WRITTEN,
     check_mode(mode)
     sbands = sbands if sbands is not None else sentiment_bands(_spark(scored))
     ibands = ibands if ibands is not None else influence_bands(_spark(scored))
-    posts, users = (scored, scored) if mode == AS_WRITTEN else _corrected_inputs(scored)
+    users_src = landing if landing is not None else scored
+    posts, users = (scored, users_src) if mode == AS_WRITTEN else _corrected_inputs(scored)
     return _banded_counts(posts, users, mode, False, sbands, ibands) \
         .orderBy("sentiment_category", "influential_category")
 
 
 def user_sentiment(scored: DataFrame, mode: str = AS_WRITTEN,
                    sbands: DataFrame | None = None,
-                   ibands: DataFrame | None = None) -> DataFrame:
+                   ibands: DataFrame | None = None,
+                   landing: DataFrame | None = None) -> DataFrame:
     """Posts per (user, sentiment band, influencer tier): user_id,
     sentiment_category, influential_category, tweet_count."""
     check_mode(mode)
     sbands = sbands if sbands is not None else sentiment_bands(_spark(scored))
     ibands = ibands if ibands is not None else influence_bands(_spark(scored))
-    posts, users = (scored, scored) if mode == AS_WRITTEN else _corrected_inputs(scored)
+    users_src = landing if landing is not None else scored
+    posts, users = (scored, users_src) if mode == AS_WRITTEN else _corrected_inputs(scored)
     return _banded_counts(posts, users, mode, True, sbands, ibands) \
         .select("user_id", "sentiment_category", "influential_category", "tweet_count")
 

@@ -212,7 +212,8 @@ def location_volume_corrected(spark, data_dir):
 
 
 def hourly_activity(spark, data_dir):
-    return facts.hourly_activity(_scored(spark, data_dir, AS_WRITTEN), AS_WRITTEN)
+    return facts.hourly_activity(_scored(spark, data_dir, AS_WRITTEN), AS_WRITTEN,
+                        landing=landing(spark, data_dir))
 
 
 def hourly_activity_corrected(spark, data_dir):
@@ -228,7 +229,8 @@ def hashtag_counts_corrected(spark, data_dir):
 
 
 def sentiment_by_influence(spark, data_dir):
-    return facts.sentiment_by_influence(_scored(spark, data_dir, AS_WRITTEN), AS_WRITTEN)
+    return facts.sentiment_by_influence(_scored(spark, data_dir, AS_WRITTEN), AS_WRITTEN,
+                        landing=landing(spark, data_dir))
 
 
 def sentiment_by_influence_corrected(spark, data_dir):
@@ -236,7 +238,8 @@ def sentiment_by_influence_corrected(spark, data_dir):
 
 
 def user_sentiment(spark, data_dir):
-    return facts.user_sentiment(_scored(spark, data_dir, AS_WRITTEN), AS_WRITTEN)
+    return facts.user_sentiment(_scored(spark, data_dir, AS_WRITTEN), AS_WRITTEN,
+                        landing=landing(spark, data_dir))
 
 
 def user_sentiment_corrected(spark, data_dir):
