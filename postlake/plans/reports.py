@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import clean_text, hashtags, link_hosts, mentions
 from postlake.operators.bands import CORRECTED, influence_category, sentiment_category
+from postlake.operators.ordered import previous_row, running_sum
 from postlake.operators.posts import latest_profiles
 from postlake.schemas import HOUR_PARTS
 
@@ -158,38 +159,38 @@ def user_daily_activity(posts: DataFrame) -> DataFrame:
                 F.max("created_at").alias("last_created_at")))
 
 
-PROFILE_ATTRS = ["user_name", "full_username", "user_location", "user_verified",
-                 "influential_category"]
-
-
 def user_profile_versions(posts: DataFrame) -> DataFrame:
     """Profile history per author as a slowly changing dimension: a new
     version starts whenever name, display name, location, verification or
-    tier differ from the previous post's (NULL equal to NULL)."""
+    tier differ from the previous post's (NULL equal to NULL).
+
+    Posts are scanned in time order per author in minute chunks (see
+    :mod:`postlake.operators.ordered`), so a very active author is spread
+    over many tasks; each version's end is the next version's start, found
+    by a join rather than a window."""
     base = (posts.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-            .select("user_id", "created_at", "tweet_id", "user_name", "full_username",
-                    "user_location", "user_verified",
-                    influence_category("user_followers_count", CORRECTED)
-                    .alias("influential_category")))
-    attrs = F.struct(*PROFILE_ATTRS)
-    w = Window.partitionBy("user_id").orderBy("created_at", "tweet_id")
-    marked = base.withColumn("_prev", F.lag(attrs).over(w)).withColumn(
-        "_new", F.col("_prev").isNull() | ~attrs.eqNullSafe(F.col("_prev")))
-    marked = marked.withColumn("version", F.sum(F.col("_new").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = marked.groupBy("user_id", "version").agg(
-        F.min(F.struct("created_at", "tweet_id", *PROFILE_ATTRS)).alias("_f"),
+            .select("user_id", "created_at", "tweet_id",
+                    F.struct("user_name", "full_username", "user_location", "user_verified",
+                             influence_category("user_followers_count", CORRECTED)
+                             .alias("influential_category")).alias("_attrs")))
+    order = ["created_at", "tweet_id"]
+    prev = previous_row(base, "user_id", order, F.substring("created_at", 1, 16), "_attrs", "_prev")
+    marked = prev.withColumn("_new", (F.col("_prev").isNull()
+                                      | ~F.col("_attrs").eqNullSafe(F.col("_prev"))).cast("int"))
+    numbered = running_sum(marked, "user_id", order, "_new", "version")
+    versions = numbered.groupBy("user_id", "version").agg(
+        F.min(F.struct("created_at", "tweet_id", "_attrs")).alias("_f"),
         F.count(F.lit(1)).alias("posts"))
-    wv = Window.partitionBy("user_id").orderBy("version")
-    return versions.select(
+    starts = versions.select("user_id", (F.col("version") - 1).alias("version"),
+                             F.col("_f.created_at").alias("valid_to"))
+    return versions.join(starts, ["user_id", "version"], "left").select(
         "user_id", F.col("version").cast("int"),
-        F.col("_f.created_at").alias("valid_from"),
-        F.lead(F.col("_f.created_at")).over(wv).alias("valid_to"),
-        F.col("_f.user_name").alias("user_name"),
-        F.col("_f.full_username").alias("Full_UserName"),
-        F.col("_f.user_location").alias("user_location"),
-        F.col("_f.user_verified").alias("user_verified"),
-        F.col("_f.influential_category").alias("influential_category"), "posts")
+        F.col("_f.created_at").alias("valid_from"), "valid_to",
+        F.col("_f._attrs.user_name").alias("user_name"),
+        F.col("_f._attrs.full_username").alias("Full_UserName"),
+        F.col("_f._attrs.user_location").alias("user_location"),
+        F.col("_f._attrs.user_verified").alias("user_verified"),
+        F.col("_f._attrs.influential_category").alias("influential_category"), "posts")
 
 
 # ------------------------------------------------------------ languages, time
