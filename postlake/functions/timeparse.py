@@ -29,6 +29,11 @@ def instant_to_utc_ntz(ts) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_c(ts)), _epoch_ntz())
 
 
+def utc_ntz_to_instant(ntz) -> Column:
+    """A UTC wall-clock TIMESTAMP_NTZ as the absolute TIMESTAMP it denotes."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _c(ntz)))
+
+
 def parse_iso_utc(s) -> Column:
     """ISO-8601 text with a zone -> UTC TIMESTAMP_NTZ; NULL when invalid."""
     s = _c(s)

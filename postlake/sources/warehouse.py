@@ -36,24 +36,25 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
 def append_partitioned(df: DataFrame, path: str, partition_by: list[str] = HOUR_PARTS) -> None:
     """Append Parquet partitioned by hour.
 
-    Rows are first clustered by the partition columns so each task writes
-    few, large files per hour instead of one small file per task and hour.
+    Rows are first rebalanced by the partition columns so each hour gets
+    few, large files instead of one small file per task and hour; adaptive
+    execution splits an hour that holds too many rows across tasks.
     """
-    (df.repartition(*partition_by).write.mode("append")
+    (df.hint("rebalance", *partition_by).write.mode("append")
      .partitionBy(*partition_by).parquet(path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] = HOUR_PARTS) -> None:
     """Replace only the hour partitions present in ``df``; other stored
     hours are untouched (dynamic partition overwrite by path)."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
 def overwrite_all(df: DataFrame, path: str, partition_by: list[str] | None = HOUR_PARTS) -> None:
     """Replace the whole stored table (every partition)."""
-    w = df.repartition(*partition_by) if partition_by else df
+    w = df.hint("rebalance", *partition_by) if partition_by else df
     w = w.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -34,8 +34,9 @@ def test_sessions_equal_python(spark):
     rows += [("u2", "s1", base), ("u2", "s2", base + timedelta(minutes=30)),
              ("u2", "s3", base + timedelta(minutes=30))]
     df = spark.createDataFrame(rows, "user_id string, tweet_id string, created_ts timestamp_ntz")
-    got = sorted(map(tuple, sessions(df).select("user_id", "session_start", "session_end",
-                                                "posts").collect()))
+    out = sessions(df).select("user_id", F.col("session_start").cast("timestamp_ntz"),
+                              F.col("session_end").cast("timestamp_ntz"), "posts")
+    got = sorted(map(tuple, out.collect()))
     want = []
     for user in ("u1", "u2"):
         times = sorted(t for u, _, t in rows if u == user)
