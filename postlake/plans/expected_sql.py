@@ -481,3 +481,148 @@ SELECT min(page_id) AS first_page_id, max(page_id) AS last_page_id, count(*) AS
        CAST(any_value(len(data)) AS INTEGER) AS posts
 FROM search_pages WHERE data IS NOT NULL
 GROUP BY list_transform(data, lambda d: d.id), meta.next_token"""
+
+# ------------------------------------------------------------ delivered lines
+
+# Each line parsed: object check, id, author, counters and the UTC creation
+# time (ISO-8601 with a zone), rendered as the landing text.
+_LINES = r"""
+pl AS (
+  SELECT line_id, received_at, value,
+         coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS is_obj
+  FROM post_lines),
+pj AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_extract_string(value, '$.id') END AS id,
+    CASE WHEN is_obj THEN json_extract_string(value, '$.author_id') END AS author_id,
+    CASE WHEN is_obj THEN json_extract_string(value, '$.created_at') END AS created_raw,
+    CASE WHEN is_obj THEN json_extract_string(value, '$.public_metrics.like_count') END AS like_raw,
+    CASE WHEN is_obj THEN json_extract_string(value, '$.public_metrics.retweet_count') END AS rt_raw,
+    CASE WHEN is_obj THEN json_extract_string(value, '$.public_metrics.impression_count') END AS imp_raw,
+    CASE WHEN is_obj THEN json_extract_string(value, '$.user.public_metrics.followers_count') END AS fol_raw
+  FROM pl),
+pt AS (
+  SELECT *,
+    CASE WHEN regexp_matches(created_raw,
+           '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$')
+         THEN TRY_CAST(created_raw AS TIMESTAMPTZ) END AS created_tz
+  FROM pj),
+px AS (
+  SELECT *, timezone('UTC', created_tz) AS created_utc,
+    CASE WHEN regexp_matches(like_raw, '^-?[0-9]+$') THEN TRY_CAST(like_raw AS INTEGER) END AS likes,
+    CASE WHEN regexp_matches(rt_raw, '^-?[0-9]+$') THEN TRY_CAST(rt_raw AS INTEGER) END AS retweet_count,
+    CASE WHEN regexp_matches(imp_raw, '^-?[0-9]+$') THEN TRY_CAST(imp_raw AS INTEGER) END AS impression_count,
+    CASE WHEN regexp_matches(fol_raw, '^-?[0-9]+$') THEN TRY_CAST(fol_raw AS INTEGER) END AS user_followers_count
+  FROM pt),
+lines AS (
+  SELECT *,
+    CASE WHEN created_utc IS NULL THEN NULL
+         WHEN epoch_us(created_utc) % 1000000 = 0 THEN strftime(created_utc, '%Y-%m-%d %H:%M:%S')
+         ELSE strftime(created_utc, '%Y-%m-%d %H:%M:%S') || '.' ||
+              rtrim(lpad(CAST(epoch_us(created_utc) % 1000000 AS VARCHAR), 6, '0'), '0') END
+      AS created_at
+  FROM px)"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH {_LINES}
+SELECT CAST(year(created_utc) AS INTEGER) AS year, CAST(month(created_utc) AS INTEGER) AS month,
+       CAST(day(created_utc) AS INTEGER) AS day, CAST(hour(created_utc) AS INTEGER) AS hour,
+       count(*) AS lines,
+       count(*) FILTER (WHERE floor((epoch_us(received_at) - epoch_us(created_tz)) / 1000000) > 3600)
+         AS late_lines,
+       CAST(max(floor((epoch_us(received_at) - epoch_us(created_tz)) / 1000000)) AS BIGINT)
+         AS max_delay_seconds
+FROM lines WHERE created_utc IS NOT NULL GROUP BY ALL"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+WITH {_LINES}
+SELECT line_id, received_at, value,
+       CASE WHEN NOT is_obj THEN 'not_json'
+            WHEN id IS NULL OR id = '' THEN 'missing_id'
+            WHEN author_id IS NULL OR author_id = '' THEN 'missing_author'
+            ELSE 'bad_created_at' END AS reason
+FROM lines
+WHERE NOT is_obj OR id IS NULL OR id = '' OR author_id IS NULL OR author_id = ''
+   OR created_utc IS NULL"""
+
+STREAM_DEDUP_POSTS_SQL = f"""
+WITH {_LINES},
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_id) AS rn
+      FROM lines WHERE id IS NOT NULL AND id <> '') WHERE rn = 1)
+SELECT id AS tweet_id, line_id, received_at, author_id AS user_id, created_at FROM f"""
+
+STREAM_HOURLY_ACTIVITY_SQL = f"""
+WITH {_LINES},
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_id) AS rn
+      FROM lines WHERE id IS NOT NULL AND id <> '' AND created_utc IS NOT NULL) WHERE rn = 1)
+SELECT CAST(year(created_utc) AS INTEGER) AS year, CAST(month(created_utc) AS INTEGER) AS month,
+       CAST(day(created_utc) AS INTEGER) AS day, CAST(hour(created_utc) AS INTEGER) AS hour,
+       count(*) AS posts, count(DISTINCT CASE WHEN author_id <> '' THEN author_id END) AS users,
+       CAST(sum(likes) AS BIGINT) AS total_likes
+FROM f GROUP BY ALL"""
+
+MERGE_POST_UPDATES_SQL = f"""
+WITH {_LINES},
+v AS (SELECT * FROM lines WHERE id IS NOT NULL AND id <> ''),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_id DESC) AS rn,
+                            count(*) OVER (PARTITION BY id) AS deliveries FROM v) WHERE rn = 1)
+SELECT id AS tweet_id, line_id, received_at, likes, retweet_count, impression_count,
+       user_followers_count, deliveries FROM l"""
+
+_UTC_PARTS = """CAST(year(created_utc) AS INTEGER) AS year, CAST(month(created_utc) AS INTEGER) AS month,
+       CAST(day(created_utc) AS INTEGER) AS day, CAST(hour(created_utc) AS INTEGER) AS hour"""
+
+INGEST_POST_STREAM_SQL = f"""
+WITH {_LINES}
+SELECT value AS raw_tweet, created_at,
+       CASE WHEN is_obj THEN json_extract_string(value, '$.text') END AS text,
+       likes, retweet_count, impression_count, id AS tweet_id, author_id AS user_id,
+       user_followers_count,
+       CASE WHEN is_obj THEN json_extract_string(value, '$.user.username') END AS user_name,
+       CASE WHEN is_obj THEN json_extract_string(value, '$.user.name') END AS Full_UserName,
+       CASE WHEN is_obj THEN json_extract_string(value, '$.user.location') END AS user_location,
+       CASE lower(CASE WHEN is_obj THEN json_extract_string(value, '$.user.verified') END)
+            WHEN 'true' THEN true WHEN 'false' THEN false END AS user_verified,
+       CASE WHEN is_obj THEN json_extract_string(value, '$.place.country_code') END AS country_code,
+       CASE WHEN is_obj THEN json_extract_string(value, '$.lang') END AS lang,
+       CASE WHEN is_obj THEN json_extract_string(value, '$.place.country') END AS country_name,
+       CASE WHEN is_obj THEN json_extract_string(value, '$.place.full_name') END AS city,
+       {_UTC_PARTS}
+FROM lines"""
+
+STREAM_SEARCH_PAGES_SQL = FLATTEN_SEARCH_PAGES_SQL
+
+LOAD_PAGES_TO_LANDING_SQL = rf"""
+WITH {_PAGE_POSTS},
+f AS (SELECT p, u, pl,
+        CASE WHEN regexp_matches(p.created_at,
+               '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})$')
+             THEN timezone('UTC', TRY_CAST(p.created_at AS TIMESTAMPTZ)) END AS created_utc
+      FROM matched WHERE u IS NOT NULL)
+SELECT CASE WHEN created_utc IS NULL THEN NULL
+            WHEN epoch_us(created_utc) % 1000000 = 0 THEN strftime(created_utc, '%Y-%m-%d %H:%M:%S')
+            ELSE strftime(created_utc, '%Y-%m-%d %H:%M:%S') || '.' ||
+                 rtrim(lpad(CAST(epoch_us(created_utc) % 1000000 AS VARCHAR), 6, '0'), '0') END
+         AS created_at,
+       p.text AS text, p.public_metrics.like_count AS likes,
+       p.public_metrics.retweet_count AS retweet_count,
+       p.public_metrics.impression_count AS impression_count, p.id AS tweet_id,
+       p.author_id AS user_id, u.public_metrics.followers_count AS user_followers_count,
+       u.username AS user_name, u.name AS Full_UserName, u.location AS user_location,
+       u.verified AS user_verified, pl.country_code AS country_code, p.lang AS lang,
+       pl.country AS country_name, pl.full_name AS city,
+       {_UTC_PARTS}
+FROM f"""
+
+STREAM_SENTIMENT_BY_HOUR_SQL = f"""
+WITH {_LINES},
+f AS (SELECT *, CASE WHEN is_obj THEN json_extract_string(value, '$.text') END AS text,
+             CASE WHEN is_obj THEN json_extract_string(value, '$.lang') END AS lang
+      FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_id) AS rn
+            FROM lines WHERE id IS NOT NULL AND id <> '' AND created_utc IS NOT NULL) WHERE rn = 1),
+{_scored('f')}
+SELECT {_UTC_PARTS}, count(*) AS scored_posts, avg(sentiment_score) AS avg_sentiment_score,
+       count(*) FILTER (WHERE sentiment_score < 0) AS negative,
+       count(*) FILTER (WHERE sentiment_score >= 0 AND sentiment_score < 0.5) AS neutral,
+       count(*) FILTER (WHERE sentiment_score >= 0.5) AS positive
+FROM scored WHERE sentiment_score IS NOT NULL GROUP BY ALL"""
