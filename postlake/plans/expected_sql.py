@@ -626,3 +626,35 @@ SELECT {_UTC_PARTS}, count(*) AS scored_posts, avg(sentiment_score) AS avg_senti
        count(*) FILTER (WHERE sentiment_score >= 0 AND sentiment_score < 0.5) AS neutral,
        count(*) FILTER (WHERE sentiment_score >= 0.5) AS positive
 FROM scored WHERE sentiment_score IS NOT NULL GROUP BY ALL"""
+
+REGISTER_LANDING_TABLE_SQL = f"SELECT {_LANDING_COLS} FROM landing_posts"
+
+OVERWRITE_HOUR_PARTITIONS_SQL = TEXT_DIMENSION_SQL
+
+_FIRST_TIMED = f"""
+WITH {_LINES},
+f AS (SELECT *, CASE WHEN is_obj THEN json_extract_string(value, '$.text') END AS text
+      FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_id) AS rn
+            FROM lines WHERE id IS NOT NULL AND id <> '' AND created_utc IS NOT NULL) WHERE rn = 1)"""
+
+STREAM_HASHTAG_WINDOWS_SQL = _FIRST_TIMED + r""",
+t AS (SELECT DISTINCT id, created_utc, unnest(regexp_extract_all(
+        lower(regexp_replace(text, 'http\S+', '', 'g')), '#([\p{L}\p{M}\p{N}_]+)', 1)) AS hashtag
+      FROM f WHERE text IS NOT NULL),
+w AS (SELECT id, hashtag, time_bucket(INTERVAL 15 MINUTE, created_utc) - k * INTERVAL 15 MINUTE AS ws
+      FROM t, (SELECT unnest(range(0, 4)) AS k))
+SELECT timezone('UTC', ws) AS window_start, timezone('UTC', ws + INTERVAL 1 HOUR) AS window_end,
+       hashtag, count(*) AS posts
+FROM w GROUP BY ALL"""
+
+STREAM_USER_SESSIONS_SQL = _FIRST_TIMED + """,
+s AS (SELECT author_id, created_utc,
+        CASE WHEN lag(created_utc) OVER w IS NULL
+               OR created_utc - lag(created_utc) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS nw
+      FROM f WHERE author_id IS NOT NULL AND author_id <> ''
+      WINDOW w AS (PARTITION BY author_id ORDER BY created_utc, id)),
+n AS (SELECT *, sum(nw) OVER (PARTITION BY author_id ORDER BY created_utc
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM s)
+SELECT author_id AS user_id, timezone('UTC', min(created_utc)) AS session_start,
+       timezone('UTC', max(created_utc)) AS session_end, count(*) AS posts
+FROM n GROUP BY author_id, sid"""
