@@ -1,6 +1,6 @@
 """The nine published reports, each in two modes.
 
-``as_written`` reproduces the original warehouse logic, including its
+``as_written`` reproduces the legacy warehouse logic, including its
 many-to-many joins on non-unique ids (d deliveries of a post give d*d
 pairs, a user with n rows gives n*n).  Those pair counts are computed
 without building the pairs: each side is first aggregated to
