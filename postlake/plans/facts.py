@@ -36,6 +36,12 @@ def _spark(df: DataFrame):
     return df.sparkSession
 
 
+def _posts(landing: DataFrame, deduplicated: bool) -> DataFrame:
+    """Deduplicated posts: ``landing`` itself when the caller already
+    deduplicated it (and materialised it once for several reports)."""
+    return landing if deduplicated else dedupe_landing(landing)
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Full outer join on ``keys`` where NULL matches NULL (hour parts of
     unparseable rows are NULL and form a group of their own)."""
@@ -54,7 +60,8 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 # ------------------------------------------------------------------ F1
 
 
-def hashtag_spread(landing: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
+def hashtag_spread(landing: DataFrame, mode: str = AS_WRITTEN,
+                   deduplicated: bool = False) -> DataFrame:
     """Posts per hashtag per hour: hashtags, year, month, day, hour,
     tweet_count, sorted by hour (NULLs first)."""
     check_mode(mode)
@@ -66,7 +73,7 @@ def hashtag_spread(landing: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
         out = (a.join(b, "tweet_id").groupBy("hashtags", *P)
                .agg(F.sum(F.col("na") * F.col("nb")).alias("tweet_count")))
     else:
-        tags = dedupe_landing(landing).select(F.explode(hashtags("text")).alias("hashtags"), *P)
+        tags = _posts(landing, deduplicated).select(F.explode(hashtags("text")).alias("hashtags"), *P)
         out = tags.groupBy("hashtags", *P).agg(F.count(F.lit(1)).alias("tweet_count"))
     return out.select("hashtags", *P, "tweet_count").orderBy(*_hour_order())
 
@@ -93,13 +100,13 @@ def sentiment_distribution(scored: DataFrame, mode: str = AS_WRITTEN,
 
 
 def user_influence(landing: DataFrame, mode: str = AS_WRITTEN,
-                   bands: DataFrame | None = None) -> DataFrame:
+                   bands: DataFrame | None = None, deduplicated: bool = False) -> DataFrame:
     """Tier of each author row: user_name, influential_category,
     user_followers_count.  As written one row per landing row; corrected one
     per user from the latest profile."""
     check_mode(mode)
     bands = bands if bands is not None else influence_bands(_spark(landing))
-    users = landing if mode == AS_WRITTEN else latest_profiles(dedupe_landing(landing))
+    users = landing if mode == AS_WRITTEN else latest_profiles(_posts(landing, deduplicated))
     users = users.select("user_name", "user_followers_count") \
         .where(F.col("user_followers_count").isNotNull())
     return influence_band_join(users, bands, mode=mode) \
@@ -110,7 +117,7 @@ def user_influence(landing: DataFrame, mode: str = AS_WRITTEN,
 
 
 def top_influencers(landing: DataFrame, mode: str = AS_WRITTEN, k: int = 10,
-                    min_followers: int = 10000) -> DataFrame:
+                    min_followers: int = 10000, deduplicated: bool = False) -> DataFrame:
     """Top ``k`` author profiles with at least ``min_followers``, ranked by
     posts: user_id, Full_UserName, user_location, user_followers_count,
     tweet_count (descending)."""
@@ -124,7 +131,7 @@ def top_influencers(landing: DataFrame, mode: str = AS_WRITTEN, k: int = 10,
                   .groupBy("user_id").agg(F.count_distinct("tweet_id").alias("tweet_count")))
         ties = ["user_id", "Full_UserName", "user_location", "user_followers_count"]
     else:
-        posts = dedupe_landing(landing)
+        posts = _posts(landing, deduplicated)
         profiles = latest_profiles(posts).where(F.col("user_followers_count") >= min_followers) \
             .select("user_id", "Full_UserName", "user_location", "user_followers_count")
         counts = posts.where(F.col("user_id").isNotNull()).groupBy("user_id") \
@@ -140,7 +147,8 @@ def top_influencers(landing: DataFrame, mode: str = AS_WRITTEN, k: int = 10,
 # ------------------------------------------------------------------ F5
 
 
-def location_volume(landing: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
+def location_volume(landing: DataFrame, mode: str = AS_WRITTEN,
+                    deduplicated: bool = False) -> DataFrame:
     """Posts per free-text profile location: user_location, tweet_count
     (descending)."""
     check_mode(mode)
@@ -152,7 +160,7 @@ def location_volume(landing: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
         out = u.join(t, "user_id", "left").groupBy("user_location").agg(
             F.coalesce(F.sum(F.col("n") * F.col("m")), F.lit(0)).alias("tweet_count"))
     else:
-        posts = dedupe_landing(landing)
+        posts = _posts(landing, deduplicated)
         per_user = posts.where(F.col("user_id").isNotNull()).groupBy("user_id") \
             .agg(F.count(F.lit(1)).alias("m"))
         prof = latest_profiles(posts).select("user_id", "user_location")
@@ -208,14 +216,15 @@ def hourly_activity(scored: DataFrame, mode: str = AS_WRITTEN,
 # ------------------------------------------------------------------ F7
 
 
-def hashtag_counts(landing: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
+def hashtag_counts(landing: DataFrame, mode: str = AS_WRITTEN,
+                   deduplicated: bool = False) -> DataFrame:
     """Posts per lower-cased hashtag: hashtag, count (descending)."""
     check_mode(mode)
     if mode == AS_WRITTEN:
         tags = landing.where(F.col("text").isNotNull()) \
             .select(F.lower(first_hashtag("text")).alias("hashtag"))
     else:
-        tags = dedupe_landing(landing).select(F.explode(hashtags("text")).alias("hashtag"))
+        tags = _posts(landing, deduplicated).select(F.explode(hashtags("text")).alias("hashtag"))
     return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("count")) \
         .orderBy(F.col("count").desc())
 
@@ -280,9 +289,9 @@ def user_sentiment(scored: DataFrame, mode: str = AS_WRITTEN,
 
 
 def scored_posts(landing: DataFrame, lexicon: DataFrame, function_words: DataFrame,
-                 mode: str = AS_WRITTEN) -> DataFrame:
+                 mode: str = AS_WRITTEN, deduplicated: bool = False) -> DataFrame:
     """Landing rows (as written) or deduplicated posts (corrected) with
     their sentiment_score."""
     check_mode(mode)
-    base = landing if mode == AS_WRITTEN else dedupe_landing(landing)
+    base = landing if mode == AS_WRITTEN else _posts(landing, deduplicated)
     return score_sentiment(base, lexicon, function_words)

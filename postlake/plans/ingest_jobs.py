@@ -13,7 +13,7 @@ from postlake.operators.posts import dedupe_landing, latest_profiles
 from postlake.plans import facts
 from postlake.plans import jobs
 from postlake.schemas import HOUR_PARTS, LANDING, POST_LINES
-from postlake.session import ensure_checkpoint_dir, new_work_dir
+from postlake.session import ensure_checkpoint_dir, new_work_dir, path_exists
 from postlake.sources import lines as L
 from postlake.sources import pages as PG
 from postlake.sources import warehouse as wh
@@ -65,10 +65,8 @@ def merge_updates(spark: SparkSession, batch: DataFrame, path: str, buckets: int
     touched = [r[0] for r in v.select("bucket").distinct().collect()]
     if not touched:
         return
-    try:
-        old = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-    except Exception:  # first batch: the table does not exist yet
-        old = None
+    old = spark.read.parquet(path).where(F.col("bucket").isin(touched)) \
+        if path_exists(spark, path) else None
     if old is not None:
         known = old.select("tweet_id", F.col("line_id").alias("_old_line"))
         v = v.join(known, "tweet_id", "left") \
@@ -210,7 +208,9 @@ def build_warehouse_tables(spark: SparkSession, landing: DataFrame, lexicon: Dat
         written.append(name)
 
     corrected = mode == CORRECTED
-    posts = dedupe_landing(landing) if corrected else landing
+    # Corrected reports all start from the deduplicated posts: deduplicate
+    # once and materialise it instead of once per report.
+    posts = dedupe_landing(landing).checkpoint() if corrected else landing
     store_dim("tweet_text_raw", dims.text_dimension(posts))
     store_dim("time_dim_raw", dims.time_dimension(posts), full=True)
     store_dim("users_raw", latest_profiles(posts) if corrected else dims.user_dimension(posts),
@@ -219,19 +219,22 @@ def build_warehouse_tables(spark: SparkSession, landing: DataFrame, lexicon: Dat
     store_dim("sentiment_dimension", sentiment_bands(spark), partitioned=False)
     store_dim("influential_categories_raw", influence_bands(spark), partitioned=False)
 
-    scored = facts.scored_posts(landing, lexicon, function_words, mode).checkpoint()
+    scored = facts.scored_posts(posts, lexicon, function_words, mode,
+                                deduplicated=corrected).checkpoint()
     sb = spark.table(f"`{db}`.sentiment_dimension")
     ib = spark.table(f"`{db}`.influential_categories_raw")
+    dd = dict(deduplicated=corrected)
+    plain = dict(landing=landing) if not corrected else {}
     reports = {
-        "hashtag_spread": lambda: facts.hashtag_spread(landing, mode),
+        "hashtag_spread": lambda: facts.hashtag_spread(posts, mode, **dd),
         "sentiment_distribution": lambda: facts.sentiment_distribution(scored, mode, sb),
-        "user_influence": lambda: facts.user_influence(landing, mode, ib),
-        "top_influencers": lambda: facts.top_influencers(landing, mode),
-        "location_volume": lambda: facts.location_volume(landing, mode),
-        "hourly_activity": lambda: facts.hourly_activity(scored, mode),
-        "hashtag_counts": lambda: facts.hashtag_counts(landing, mode),
-        "sentiment_by_influence": lambda: facts.sentiment_by_influence(scored, mode, sb, ib),
-        "user_sentiment": lambda: facts.user_sentiment(scored, mode, sb, ib),
+        "user_influence": lambda: facts.user_influence(posts, mode, ib, **dd),
+        "top_influencers": lambda: facts.top_influencers(posts, mode, **dd),
+        "location_volume": lambda: facts.location_volume(posts, mode, **dd),
+        "hourly_activity": lambda: facts.hourly_activity(scored, mode, **plain),
+        "hashtag_counts": lambda: facts.hashtag_counts(posts, mode, **dd),
+        "sentiment_by_influence": lambda: facts.sentiment_by_influence(scored, mode, sb, ib, **plain),
+        "user_sentiment": lambda: facts.user_sentiment(scored, mode, sb, ib, **plain),
     }
     for table, report in REPORT_TABLES:
         wh.publish(reports[report](), f"`{db}`.`{table}`")
