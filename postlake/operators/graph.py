@@ -45,8 +45,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     if n == 0:
         return spark.createDataFrame([], "node string, page_rank double, in_degree bigint, out_degree bigint")
     ranks = nodes.select("node", "out_degree", F.lit(1.0 / n).alias("rank"))
+    dangling = nodes.where(F.col("out_degree").isNull()).count() / n
     while True:
-        dangling = ranks.where(F.col("out_degree").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (e.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") / F.col("out_degree")).alias("c")))
         new = (ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
@@ -54,7 +54,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                        (F.lit((1 - damping) / n) + F.lit(damping)
                         * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("new_rank")))
         new = new.checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("new_rank") - F.col("rank")))).first()[0] or 0.0
+        # One pass gives both the change and the next round's dangling mass.
+        stats = new.agg(F.sum(F.abs(F.col("new_rank") - F.col("rank"))),
+                        F.sum(F.when(F.col("out_degree").isNull(), F.col("new_rank")))).first()
+        delta, dangling = stats[0] or 0.0, stats[1] or 0.0
         ranks = new.select("node", "out_degree", F.col("new_rank").alias("rank"))
         if delta < tol:
             break
