@@ -131,8 +131,11 @@ def hits_sql(tokens: str, lex: Lexicon) -> str:
     mult = _lookup(inten, p1)
     negw = f"CASE WHEN {mult} IS NOT NULL THEN {_lookup(neg, p2)} ELSE {_lookup(neg, p1)} END"
     w = _lookup(pol, t)
-    # greatest/least skip NULLs, so non-polarity tokens are NULLed explicitly.
-    hit = (f"CASE WHEN {w} IS NOT NULL THEN greatest(-1D, least(1D, {w} * coalesce({mult}, 1D)"
+    # Most tokens are not polarity words: a hash-set membership test (IN on
+    # literals becomes InSet) skips the map lookups for them.  The explicit
+    # CASE also matters because greatest/least skip NULLs.
+    words = ", ".join(_q(k) for k in sorted(keep(lex.polarity)))
+    hit = (f"CASE WHEN {t} IN ({words}) THEN greatest(-1D, least(1D, {w} * coalesce({mult}, 1D)"
            f" * coalesce({negw}, 1D))) END")
     return f"filter(transform({zipped}, _z -> {hit}), _h -> _h IS NOT NULL)"
 
