@@ -1,45 +1,31 @@
 """Streaming deduplication: each post id is emitted once, from its first
 delivery, however often or late it is delivered again.
 
-The seen-ids live in Spark's checkpointed state store (keyed by post id), so
-there is no watermark: a repeat days later is still recognised, and after a
-restart the state is restored and nothing is emitted twice.  Within one
-micro-batch the delivery with the smallest line_id wins; since the source
-is read in line_id order, that is the first delivery overall.
+The stream runs one JVM stateful aggregation keyed by post id (no Python per
+key): its state keeps, per id, the smallest-``line_id`` delivery seen so far
+and the timestamp of the micro-batch that first saw the id.  Structured
+Streaming fixes ``current_timestamp()`` to one value per micro-batch, and a
+replayed micro-batch reuses the value recorded in its offset log, so an id
+is emitted exactly in the batch whose timestamp equals its first-seen one.
+Later deliveries update the state but are filtered out.  There is no
+watermark: a repeat days later is still recognised, and after a restart the
+state is restored and nothing is emitted twice.  Within one micro-batch the
+delivery with the smallest line_id wins; since the source is read in
+line_id order, that is the first delivery overall.
+
+The stream is an aggregation, so it is written in ``update`` output mode,
+normally through ``foreachBatch``; see :func:`write_first_deliveries`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from postlake.functions.timeparse import render_utc
-from postlake.session import ship_package
 from postlake.sources.lines import to_int, valid_posts
 
-FIRST_DELIVERY = ("tweet_id string, line_id bigint, received_at timestamp, user_id string, "
-                  "created_at string, created_ts timestamp_ntz, text string, lang string, "
-                  "likes int")
-
-
-def _first_of_batch(key, batches, state):
-    import pandas as pd
-
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["line_id"].idxmin()]
-        if best is None or row["line_id"] < best["line_id"]:
-            best = row
-    if best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame([best])
-
 
 def first_deliveries(lines: DataFrame, require_time: bool = False) -> DataFrame:
     """The first valid delivery of every post id, as a stream (or batch).
@@ -52,10 +38,23 @@ def first_deliveries(lines: DataFrame, require_time: bool = False) -> DataFrame:
         render_utc(F.col("created_ts")).alias("created_at"), "created_ts",
         F.col("_post.text").alias("text"), F.col("_post.lang").alias("lang"),
         to_int(F.col("_post.public_metrics.like_count")).alias("likes"))
+    # line_id leads the struct, so the minimum is the earliest delivery.
+    first = F.min(F.struct(*[c for c in v.columns if c != "tweet_id"])).alias("_f")
     if not v.isStreaming:
-        first = v.groupBy("tweet_id").agg(F.min(F.struct(*v.columns)).alias("_f"))
-        return first.select("_f.*")
-    ship_package(v.sparkSession)
-    return v.groupBy("tweet_id").applyInPandasWithState(
-        _first_of_batch, FIRST_DELIVERY, "seen boolean", "append",
-        GroupStateTimeout.NoTimeout)
+        return v.groupBy("tweet_id").agg(first).select("tweet_id", "_f.*")
+    agg = (v.withColumn("_seen_in", F.current_timestamp())
+           .groupBy("tweet_id").agg(first, F.min("_seen_in").alias("_first_seen_in")))
+    return (agg.where(F.col("_first_seen_in") == F.current_timestamp())
+            .select("tweet_id", "_f.*"))
+
+
+def write_first_deliveries(first: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Append the first deliveries to Parquet under ``path``, one folder per
+    micro-batch written with overwrite, so a replayed batch replaces its own
+    files rather than adding rows."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return (first.writeStream.outputMode("update").foreachBatch(sink)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
