@@ -57,6 +57,17 @@ def influence_bands(spark: SparkSession) -> DataFrame:
         "followers_count_Min int, followers_count_Max int, influential_category string")
 
 
+# Band tables are broadcast to every task of a range join; larger ones are
+# refused rather than silently shipped everywhere.
+MAX_BAND_ROWS = 1000
+
+
+def _small(bands: DataFrame) -> DataFrame:
+    if bands.limit(MAX_BAND_ROWS + 1).count() > MAX_BAND_ROWS:
+        raise ValueError(f"a band table may have at most {MAX_BAND_ROWS} rows")
+    return F.broadcast(bands)
+
+
 def sentiment_band_join(df: DataFrame, bands: DataFrame, score: str = "sentiment_score",
                         mode: str = AS_WRITTEN) -> DataFrame:
     """Range-join each row to the bands its score falls in (NULL: none)."""
@@ -72,8 +83,8 @@ def sentiment_band_join(df: DataFrame, bands: DataFrame, score: str = "sentiment
     else:
         top = F.col("sentiment_score_Max") == F.lit(1.0)
         cond = (s >= lo) & ((s < hi) | (top & (s <= hi)))
-    return df.join(F.broadcast(bands.select("sentiment_category", "sentiment_score_Min",
-                                            "sentiment_score_Max")), cond) \
+    return df.join(_small(bands.select("sentiment_category", "sentiment_score_Min",
+                                       "sentiment_score_Max")), cond) \
         .drop("sentiment_score_Min", "sentiment_score_Max")
 
 
@@ -87,8 +98,8 @@ def influence_band_join(df: DataFrame, bands: DataFrame, followers: str = "user_
     else:
         top = hi == F.lit(max(t[1] for t in INFLUENCE_TIERS))
         cond = (f >= lo) & ((f <= hi) | top)
-    return df.join(F.broadcast(bands.select("followers_count_Min", "followers_count_Max",
-                                            "influential_category")), cond) \
+    return df.join(_small(bands.select("followers_count_Min", "followers_count_Max",
+                                       "influential_category")), cond) \
         .drop("followers_count_Min", "followers_count_Max")
 
 

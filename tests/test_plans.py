@@ -3,6 +3,8 @@
 import io
 from contextlib import redirect_stdout
 
+import pytest
+
 from postlake.plans import facts, jobs
 
 
@@ -47,3 +49,13 @@ def test_dedupe_aggregates_partially_before_the_shuffle(spark, sf_small):
     plan = _plan(jobs.dedupe_landing(spark, sf_small))
     head = plan.split("== Physical Plan ==")[1].split("\n\n")[0]
     assert head.count("Aggregate") >= 2 and "Exchange" in head
+
+
+def test_band_join_refuses_oversized_band_table(spark):
+    from postlake.operators.bands import MAX_BAND_ROWS, sentiment_band_join
+    big = spark.range(MAX_BAND_ROWS + 1).selectExpr(
+        "'x' AS sentiment_category", "CAST(id AS FLOAT) AS sentiment_score_Min",
+        "CAST(id + 1 AS FLOAT) AS sentiment_score_Max")
+    posts = spark.createDataFrame([(0.2,)], "sentiment_score float")
+    with pytest.raises(ValueError):
+        sentiment_band_join(posts, big)
