@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -54,20 +56,31 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``postlake`` importable in Python workers (pandas UDFs, grouped
-    state functions) by adding a zip of the package to the session once.
+    """Make ``postlake`` importable in Python workers (pandas UDFs) by adding
+    a zip of the package to the session once.
 
-    The zip is built on the driver and distributed by Spark itself, so it
-    also works when the package was put on the driver's path in-process."""
+    The zip is built in memory on the driver, written to a fresh folder under
+    the shared checkpoint root and distributed by Spark itself, so it also
+    works when the package was put on the driver's path in-process."""
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
-    import shutil
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = tempfile.mkdtemp(prefix="postlake-pkg-")
-    archive = shutil.make_archive(os.path.join(out, "postlake"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir="postlake")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    archive = new_work_dir(spark, "pyfiles") + "/postlake.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(archive)
     _SHIPPED.add(key)
