@@ -5,11 +5,20 @@ report tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlake.schemas import HOUR_PARTS
 
 
+def rebalanced(df: DataFrame, parts: list[str]) -> DataFrame:
+    """``df`` rebalanced by ``parts`` before a partitioned write: rows of one
+    partition value meet in few tasks (few, large files), and adaptive
+    execution splits a value that holds too many rows.  The hint takes
+    columns; plain names would leave it unresolved and ignored."""
+    return df.hint("rebalance", *[F.col(c) for c in parts])
+
+
 def create_namespace(spark: SparkSession, db: str) -> None:
     """Create database ``db`` if it is absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
@@ -40,21 +49,21 @@ def append_partitioned(df: DataFrame, path: str, partition_by: list[str] = HOUR_
     few, large files instead of one small file per task and hour; adaptive
     execution splits an hour that holds too many rows across tasks.
     """
-    (df.hint("rebalance", *partition_by).write.mode("append")
+    (rebalanced(df, partition_by).write.mode("append")
      .partitionBy(*partition_by).parquet(path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] = HOUR_PARTS) -> None:
     """Replace only the hour partitions present in ``df``; other stored
     hours are untouched (dynamic partition overwrite by path)."""
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+    (rebalanced(df, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
 def overwrite_all(df: DataFrame, path: str, partition_by: list[str] | None = HOUR_PARTS) -> None:
     """Replace the whole stored table (every partition)."""
-    w = df.hint("rebalance", *partition_by) if partition_by else df
+    w = rebalanced(df, partition_by) if partition_by else df
     w = w.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -59,3 +59,9 @@ def test_band_join_refuses_oversized_band_table(spark):
     posts = spark.createDataFrame([(0.2,)], "sentiment_score float")
     with pytest.raises(ValueError):
         sentiment_band_join(posts, big)
+
+
+def test_partitioned_writes_rebalance_by_partition_columns(spark):
+    from postlake.sources.warehouse import rebalanced
+    df = spark.range(10).selectExpr("id", "id % 3 AS hour")
+    assert "REBALANCE_PARTITIONS_BY_COL" in _plan(rebalanced(df, ["hour"]))
