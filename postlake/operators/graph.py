@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.session import ensure_checkpoint_dir
+from postlake.session import Staged, ensure_checkpoint_dir
 
 
 def _partitions(df: DataFrame) -> int:
@@ -67,33 +67,53 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                     F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree")))
 
 
+#: Copies of the small side in ``join_spread``.
+SALTS = 32
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``table`` (one row per key) on ``key`` where one key
+    may hold most of ``rows``.  The key's rows are spread over ``SALTS`` join
+    keys by a hash of the whole row, and ``table`` is repeated for each."""
+    salts = F.explode(F.array(*map(F.lit, range(SALTS))))
+    return (rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+            .join(table.withColumn("_salt", salts), [key, "_salt"], how).drop("_salt"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Min-label propagation over undirected edges, with each node also
     jumping to its label's label (pointer jumping) so long chains collapse
     quickly.  Labels only decrease, so the loop ends exactly when no label
-    changes.  Returns node, component."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_parts = _partitions(edges)
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .where(F.col("a") != F.col("b")).distinct().repartition(n_parts, "a").checkpoint())
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct() \
-        .repartition(n_parts, "node").checkpoint()
+    changes.  Nodes without edges never enter the loop.  The jump spreads
+    equal labels over several join keys, because in a giant component nearly
+    every node carries the same label.  Each round's labels replace the previous round's files.
+
+    ``nodes``: column node; ``edges``: columns src, dst (NULL ends and
+    self-loops are ignored).  Returns node, component."""
+    staged = Staged(nodes.sparkSession, "components")
+    a, b = F.col("src"), F.col("dst")
+    links = edges.where(a.isNotNull() & b.isNotNull() & (a != b))
+    und = staged.put(links.select(a.alias("a"), b.alias("b"))
+                     .union(links.select(b.alias("a"), a.alias("b"))).distinct())
+    labels = staged.put(und.groupBy(F.col("a").alias("node"))
+                        .agg(F.min("b").alias("m"))
+                        .select("node", F.least("node", "m").alias("label")))
     while True:
         via_edges = (und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
-                     .groupBy("a").agg(F.min("lb").alias("m")))
-        step = (labels.join(via_edges.withColumnRenamed("a", "node"), "node", "left")
-                .select("node", F.least("label", F.coalesce("m", F.col("label"))).alias("label")))
-        # Pointer jumping: adopt the label of the current label.
-        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")),
-                            "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", F.col("label"))).alias("label")))
-        jumped = jumped.join(labels.select("node", F.col("label").alias("old")), "node") \
-            .repartition(n_parts, "node").checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+                     .groupBy(F.col("a").alias("node")).agg(F.min("lb").alias("m")))
+        step = (labels.join(via_edges, "node")
+                .select("node", F.col("label").alias("old"), F.least("label", "m").alias("label")))
+        jump = (labels.join(labels.select(F.col("label").alias("node")).distinct(), "node", "left_semi")
+                .select(F.col("node").alias("label"), F.col("label").alias("ll")))
+        new = staged.put(join_spread(step, jump, "label", "left")
+                         .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"),
+                                 "old"))
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        staged.drop(labels)
+        labels = new
+        if not changed:
+            staged.drop(und)
+            return (nodes.select("node").distinct().join(labels, "node", "left")
+                    .select("node", F.coalesce("label", "node").alias("component")))

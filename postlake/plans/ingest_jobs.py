@@ -21,11 +21,11 @@ from postlake.sources.tables import read_table, table_path
 
 
 def post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(POST_LINES).parquet(table_path(data_dir, "post_lines"))
+    return spark.read.schema(POST_LINES).parquet(table_path(spark, data_dir, "post_lines"))
 
 
 def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PG.read_pages(spark, table_path(data_dir, "search_pages"))
+    return PG.read_pages(spark, table_path(spark, data_dir, "search_pages"))
 
 
 # ------------------------------------------------------------ raw lines
@@ -99,7 +99,7 @@ def merge_post_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = new_work_dir(spark, "post_updates")
     path = f"{root}/table"
-    src = stream_lines(spark, table_path(data_dir, "post_lines"))
+    src = stream_lines(spark, table_path(spark, data_dir, "post_lines"))
     q = (src.writeStream.foreachBatch(lambda b, i: merge_updates(spark, b, path))
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     run_to_completion(q)

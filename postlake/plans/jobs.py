@@ -356,7 +356,7 @@ def hashtag_cooccurrence_components(spark, data_dir):
     """Communities of hashtags: connected components of the graph linking
     tags used in the same post (each post links its tags to its smallest
     tag, which keeps connectivity without emitting every pair)."""
-    from postlake.operators.graph import connected_components
+    from postlake.operators.graph import connected_components, join_spread
 
     tags = _posts(spark, data_dir).select(hashtags("text").alias("tags")) \
         .where(F.size("tags") > 0)
@@ -366,7 +366,7 @@ def hashtag_cooccurrence_components(spark, data_dir):
              .where(F.col("src") != F.col("dst")))
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comp.join(sizes, "component").select(F.col("node").alias("hashtag"), "component",
+    return join_spread(comp, sizes, "component").select(F.col("node").alias("hashtag"), "component",
                                                 "component_size")
 
 

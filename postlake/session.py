@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,14 +44,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one run of a job under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = root.rstrip("/") + f"/postlake-work/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    """A fresh folder for one run of a job under the checkpoint root, made by
+    the file system that the path belongs to."""
+    path = checkpoint_root(spark).rstrip("/") + f"/postlake-work/{label}-{uuid.uuid4().hex[:12]}"
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
     return path
 
 
+class Staged:
+    """Intermediate results of one job, written once as Parquet on the shared
+    file system.
+
+    A lost executor then costs a re-read and not a recomputation, and every
+    later step sees the same rows.  ``drop`` removes a result that this
+    object wrote itself."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = new_work_dir(spark, label)
+        self._paths: dict[int, str] = {}
+        self._n = 0
+
+    def put(self, df: DataFrame) -> DataFrame:
+        self._n += 1
+        path = f"{self.root}/{self._n}"
+        df.write.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(out)] = path
+        return out
+
+    def drop(self, df: DataFrame) -> None:
+        path = self._paths.pop(id(df), None)
+        if path:
+            p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 _SHIPPED: set = set()
 
 

@@ -8,19 +8,19 @@ the plan never depends on inference.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from postlake.session import path_exists
+
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     for cand in (f"{name}.parquet", name):
-        p = os.path.join(root, cand)
-        if "://" in root or os.path.exists(p):
-            return p
+        path = f"{root.rstrip('/')}/{cand}"
+        if path_exists(spark, path):
+            return path
     raise FileNotFoundError(f"no table {name!r} under {root}")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` of the dataset at ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from postlake.operators.graph import connected_components, pagerank
+from postlake.operators.graph import connected_components, join_spread, pagerank
 from postlake.plans import jobs
 
 
@@ -56,6 +56,24 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+def test_one_giant_component(spark):
+    """A chain with a star on one end: every node carries the same label."""
+    pairs = [(i, i + 1) for i in range(300)] + [(300, 1000 + i) for i in range(3000)]
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst"))
+    got = connected_components(nodes, edges).collect()
+    assert len(got) == 3301 and {r.component for r in got} == {0}
+
+
+def test_join_spread_uses_more_than_the_bare_key(spark):
+    rows = spark.range(1000).select(F.expr("id % 1 + 1").alias("k"), "id")
+    table = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    out = join_spread(rows, table.hint("merge"), "k")
+    assert out.count() == 1000 and set(out.columns) == {"k", "id", "v"}
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k" in plan and "_salt" in plan.split("hashpartitioning(k", 1)[1][:40]
+
+
 def test_hashtag_components_are_consistent(spark, odd_dir):
     rows = jobs.hashtag_cooccurrence_components(spark, odd_dir).collect()
     sizes = {}
