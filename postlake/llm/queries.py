@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import bpe, packing, shards, simhash
+from postlake.llm import bpe, packing, quality, shards, simhash
 from postlake.sources.tables import read_table
 
 
@@ -57,3 +57,10 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.balanced_shards(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality figures and verdict of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit_line_model(docs, read_table(spark, data_dir, "labels"))
+    return docs.select("doc_id", quality.judge(docs, model).alias("q")).select("doc_id", "q.*")
