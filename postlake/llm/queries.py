@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import bpe, packing, quality, shards, simhash
+from postlake.llm import bpe, packing, quality, shards, simhash, substrings
 from postlake.sources.tables import read_table
 
 
@@ -64,3 +64,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = quality.fit_line_model(docs, read_table(spark, data_dir, "labels"))
     return docs.select("doc_id", quality.judge(docs, model).alias("q")).select("doc_id", "q.*")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document after removing strings of 50 bytes that an
+    earlier document has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return substrings.remove_repeats(docs).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
