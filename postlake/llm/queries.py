@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import bpe, packing, quality, shards, simhash, substrings
+from postlake.llm import bpe, lines, packing, quality, shards, simhash, substrings
 from postlake.sources.tables import read_table
 
 
@@ -72,3 +72,10 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return substrings.remove_repeats(docs).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts of all documents without lines that the corpus has earlier."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs).select(
+        "doc_id", F.size("dropped_lines").alias("n_dropped"), "dropped_lines", "text")
