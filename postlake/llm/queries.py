@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import bpe, lines, packing, quality, shards, simhash, substrings
+from postlake.llm import bpe, katz, lines, packing, quality, shards, simhash, substrings, vectors
 from postlake.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _read(path: str) -> str:
+def read_file(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()
 
@@ -41,7 +41,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in windows of 2048 tokens."""
     packed = packing.pack_documents(read_table(spark, data_dir, "documents"),
-                                    _read(tokenizer_file("byte_bpe_50k.json")))
+                                    read_file(tokenizer_file("byte_bpe_50k.json")))
     return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
@@ -49,7 +49,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as packed binary id matrices."""
     return packing.token_matrices(read_table(spark, data_dir, "documents"),
-                                  _read(tokenizer_file("byte_bpe_50k.json")))
+                                  read_file(tokenizer_file("byte_bpe_50k.json")))
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +79,14 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return lines.drop_repeated_lines(docs).select(
         "doc_id", F.size("dropped_lines").alias("n_dropped"), "dropped_lines", "text")
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of all documents under a model learned from four fifths of them."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
+    return katz.score(read_table(spark, data_dir, "documents"), fold == 1)

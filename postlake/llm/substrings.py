@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from postlake.session import Staged, ship_package
 
@@ -269,3 +270,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 16 << 2
     kind = whole.schema["row"].dataType.simpleString()
     return (whole.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
         assemble, f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
+
+
+@F.arrow_udf(StringType())
+def as_text(data: pa.Array) -> pa.Array:
+    """UTF-8 bytes as text, without the remains of characters cut in two."""
+    return pa.array([None if b is None else b.decode(errors="ignore") for b in data.to_pylist()], pa.string())
