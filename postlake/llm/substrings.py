@@ -81,21 +81,23 @@ def equal_windows(text: np.ndarray, length: int) -> np.ndarray:
     n = len(text)
     ring = np.concatenate([text, np.resize(text, 8)])
     rank = np.ndarray((n,), dtype=">u8", buffer=ring.data, strides=(1,)).astype(np.uint64)
-    for shift in (8, 16, 32, 64):           # ranks by the first 8, 16, 32 and 64 bytes
+    for shift in (8, 16, 32):               # from the first 8 bytes to 16, 32 and 64
         rank = np.unique(rank, return_inverse=True)[1]
-        if shift < 64:
-            rank = rank * n + np.roll(rank, -shift)
-    order = np.argsort(rank, kind="stable")
+        rank = rank * n + np.roll(rank, -shift)
+    order = np.argsort(rank)
     before = text[order - 1]                # the Burrows-Wheeler transform
     source = np.argsort(before, kind="stable")
     cut = np.ones(n, dtype=bool)            # where neighbours share fewer bytes than reached so far
     cut[1:] = before[source[1:]] != before[source[:-1]]
+    whole = np.flatnonzero(~cut)
+    upper, lower = source[whole - 1], source[whole]
     for _ in range(1, length):
-        reached, whole = np.cumsum(cut), np.flatnonzero(~cut)
-        new = whole[reached[source[whole]] > reached[source[whole - 1]]]
-        if not len(new):
+        reached = np.cumsum(cut, dtype=np.int32)
+        new = reached[lower] > reached[upper]
+        if not new.any():
             break
-        cut[new] = True
+        cut[whole[new]] = True
+        whole, upper, lower = whole[~new], upper[~new], lower[~new]
     classes = np.empty(n, dtype=np.int64)
     classes[order] = np.cumsum(cut)
     return classes
@@ -152,7 +154,7 @@ def _covered(starts, ends, docs, counts, keys, data, length) -> tuple[np.ndarray
     return earliest[np.repeat(at[same], counts) + inner] < np.repeat(docs, counts), begin
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 16 << 20,
+def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also
     starts in a document with a smaller id.
