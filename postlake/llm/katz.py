@@ -170,7 +170,7 @@ def _pair_scores(block: Block, answers: list[bytes], alone: np.ndarray, tokens:
     return np.log10(np.where(total > 0, known, weight[h] * 10 ** alone[word]))
 
 
-def score(docs: DataFrame, held_out, block_bytes: int = 32 << 20, split: int = 2_000_000, id_col: str = "doc_id",
+def score(docs: DataFrame, held_out, block_bytes: int = 12 << 20, split: int = 2_000_000, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """Learn from the rows where ``held_out`` (a boolean column) is not true, and
     score all whole texts.
