@@ -97,7 +97,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
                       .select("_id", "_hash", "l.*"))
     # Documents are ordered by id (NULL last), then by text.
     place = F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_hash", "line_no").alias("place")
-    firsts = staged.put(rows.groupBy("line").agg(F.min(place).alias("place"), F.first("halves").alias("halves")))
+    firsts = staged.put(rows.groupBy("line").agg(F.min(place).alias("place"), F.first("halves").alias("halves"),
+                                                    (F.count(F.lit(1)) > 1).alias("again")))
     half = firsts.select("line", F.explode("halves").alias("half"))
     shared = (half.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b"))
               .where("a <> b").select("half"))
@@ -128,7 +129,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
     dropped = (pairs.join(text_of, "line")
                .join(text_of.toDF("like", "other"), "like")
                .where(close("words", "other")).select("line").distinct().withColumn("near", F.lit(True)))
-    fate = firsts.select("line", F.col("place").alias("first")).join(dropped, "line", "left")
+    fate = (firsts.select("line", F.col("place").alias("first"), "again").join(dropped, "line", "left")
+            .where("again OR near").drop("again"))
     lost = join_spread(rows.select("line", place), fate, "line").where("near OR place <> first")
     return lost.groupBy("place._id", "place._hash").agg(F.collect_set("place.line_no").alias("drop"))
 
