@@ -25,7 +25,7 @@ class Memo(dict):
     """A dict that starts afresh beyond ``limit`` entries; long chunks are not
     kept.  It bounds memory, never results."""
 
-    def __init__(self, limit: int = 500_000, longest: int = 200):
+    def __init__(self, limit: int = 1_000_000, longest: int = 200):
         super().__init__()
         self.limit, self.longest = limit, longest
 

@@ -11,6 +11,7 @@ document is moved and memory does not grow with the input.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,32 +20,31 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.llm.bpe import PATTERN
 from postlake.llm.chunks import Memo, chunks
 from postlake.session import ship_package
 
 
 class LibraryTokenizer:
-    """Ids of whole texts by the ``tokenizers`` library and a byte-level BPE
-    file.  Names of special tokens in a text count as ordinary text."""
+    """Ids of whole texts by the ``tiktoken`` library and a rank file.  Names of
+    special tokens in a text count as ordinary text."""
 
-    def __init__(self, json_text: str):
-        self.json_text, self._model = json_text, None
+    def __init__(self, tokens: list[bytes], pattern: str = PATTERN):
+        self.tokens, self.pattern, self._model = tokens, pattern, None
 
     def __getstate__(self):
-        return {"json_text": self.json_text, "_model": None}
+        return {"tokens": self.tokens, "pattern": self.pattern, "_model": None}
 
     def encode(self, text: str) -> bytes:
         if self._model is None:
-            from tokenizers import Tokenizer
-            self._model = Tokenizer.from_str(self.json_text)
-            self._model.encode_special_tokens = True
+            from tiktoken import Encoding
+            self._model = Encoding("ranks", pat_str=self.pattern, special_tokens={},
+                                   mergeable_ranks={t: i for i, t in enumerate(self.tokens)})
             self._memo = Memo()
-        parts, memo = chunks(text), self._memo
-        new = [c for c in set(parts) if c not in memo]
-        if not new:
+        parts, memo, one = chunks(text), self._memo, self._model.encode_ordinary
+        found = {c: array("i", one(c)).tobytes() for c in set(parts) if c not in memo}
+        if not found:
             return b"".join(map(memo.__getitem__, parts))
-        found = {c: np.array(e.ids, dtype="<i4").tobytes() for c, e in
-                 zip(new, self._model.encode_batch_fast(new, add_special_tokens=False))}
         out = b"".join([found[c] if c in found else memo[c] for c in parts])
         memo.keep(found)
         return out
@@ -127,7 +127,7 @@ def _groups(batches, encode: Callable[[str], bytes], end_id: int, group_tokens:
         yield ids, toks
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = 2048, end_id: int = 1,
+def pack_documents(docs: DataFrame, tokens: list[bytes], window: int = 2048, end_id: int = 1,
                    group_tokens: int = 8_000_000, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Pack every document's whole text into windows of at most ``window`` ids.
@@ -140,7 +140,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = 2048, end
     32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset``."""
     spark = docs.sparkSession
     ship_package(spark)
-    model = spark.sparkContext.broadcast(LibraryTokenizer(tokenizer_json))
+    model = spark.sparkContext.broadcast(LibraryTokenizer(tokens))
 
     def run(batches):
         first = TaskContext.get().partitionId() << 36
@@ -162,7 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = 2048, end
              "doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
-def token_matrices(docs: DataFrame, tokenizer_json: str, window: int = 2048, rows: int = 64,
+def token_matrices(docs: DataFrame, tokens: list[bytes], window: int = 2048, rows: int = 64,
                    end_id: int = 50256, group_tokens: int = 8_000_000, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Pack whole documents and return them as binary id matrices that a
@@ -182,7 +182,7 @@ def token_matrices(docs: DataFrame, tokenizer_json: str, window: int = 2048, row
     texts take one ``end_id``."""
     spark = docs.sparkSession
     ship_package(spark)
-    model = spark.sparkContext.broadcast(LibraryTokenizer(tokenizer_json))
+    model = spark.sparkContext.broadcast(LibraryTokenizer(tokens))
     names = ["matrix_id", "n_rows", "n_columns", "input_ids", "position_ids", "cu_seqlens",
              "doc_ids", "doc_starts"]
 

@@ -18,11 +18,6 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def read_file(path: str) -> str:
-    with open(path, encoding="utf-8") as f:
-        return f.read()
-
-
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by SimHash."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -41,7 +36,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in windows of 2048 tokens."""
     packed = packing.pack_documents(read_table(spark, data_dir, "documents"),
-                                    read_file(tokenizer_file("byte_bpe_50k.json")))
+                                    bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
     return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
@@ -49,7 +44,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as packed binary id matrices."""
     return packing.token_matrices(read_table(spark, data_dir, "documents"),
-                                  read_file(tokenizer_file("byte_bpe_50k.json")))
+                                  bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
