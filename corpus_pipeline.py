@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm import lines, packing, quality, simhash, substrings
-from postlake.llm.queries import read_file, tokenizer_file
+from postlake.llm.bpe import read_ranks
+from postlake.llm.queries import tokenizer_file
 from postlake.session import Staged
 from postlake.sources.tables import read_table
 
@@ -53,7 +54,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise and pack into windows of 2048 tokens."""
-    return packing.pack_documents(docs, read_file(tokenizer_file("byte_bpe_50k.json")))
+    return packing.pack_documents(docs, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
 STAGES = [
