@@ -41,31 +41,26 @@ def check_mode(mode: str) -> str:
     return mode
 
 
+def _constant_table(spark: SparkSession, rows: list[tuple], columns: dict[str, str]) -> DataFrame:
+    """A table written out in the query, so that Spark knows its size when it
+    plans a join."""
+    values = ", ".join("(" + ", ".join(map(repr, r)) + ")" for r in rows)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS t({', '.join(columns)})").select(
+        *[F.col(c).cast(kind) for c, kind in columns.items()])
+
+
 def sentiment_bands(spark: SparkSession) -> DataFrame:
     """The sentiment band table: sentiment_category, sentiment_score_Min,
     sentiment_score_Max (FLOAT)."""
-    return spark.createDataFrame(
-        SENTIMENT_BANDS,
-        "sentiment_category string, sentiment_score_Min float, sentiment_score_Max float")
+    return _constant_table(spark, SENTIMENT_BANDS, {
+        "sentiment_category": "string", "sentiment_score_Min": "float", "sentiment_score_Max": "float"})
 
 
 def influence_bands(spark: SparkSession) -> DataFrame:
     """The influencer tier table: followers_count_Min, followers_count_Max
     (INT), influential_category."""
-    return spark.createDataFrame(
-        INFLUENCE_TIERS,
-        "followers_count_Min int, followers_count_Max int, influential_category string")
-
-
-# Band tables are broadcast to every task of a range join; larger ones are
-# refused rather than silently shipped everywhere.
-MAX_BAND_ROWS = 1000
-
-
-def _small(bands: DataFrame) -> DataFrame:
-    if bands.limit(MAX_BAND_ROWS + 1).count() > MAX_BAND_ROWS:
-        raise ValueError(f"a band table may have at most {MAX_BAND_ROWS} rows")
-    return F.broadcast(bands)
+    return _constant_table(spark, INFLUENCE_TIERS, {
+        "followers_count_Min": "int", "followers_count_Max": "int", "influential_category": "string"})
 
 
 def sentiment_band_join(df: DataFrame, bands: DataFrame, score: str = "sentiment_score",
@@ -83,8 +78,7 @@ def sentiment_band_join(df: DataFrame, bands: DataFrame, score: str = "sentiment
     else:
         top = F.col("sentiment_score_Max") == F.lit(1.0)
         cond = (s >= lo) & ((s < hi) | (top & (s <= hi)))
-    return df.join(_small(bands.select("sentiment_category", "sentiment_score_Min",
-                                       "sentiment_score_Max")), cond) \
+    return df.join(bands.select("sentiment_category", "sentiment_score_Min", "sentiment_score_Max"), cond) \
         .drop("sentiment_score_Min", "sentiment_score_Max")
 
 
@@ -98,8 +92,7 @@ def influence_band_join(df: DataFrame, bands: DataFrame, followers: str = "user_
     else:
         top = hi == F.lit(max(t[1] for t in INFLUENCE_TIERS))
         cond = (f >= lo) & ((f <= hi) | top)
-    return df.join(_small(bands.select("followers_count_Min", "followers_count_Max",
-                                       "influential_category")), cond) \
+    return df.join(bands.select("followers_count_Min", "followers_count_Max", "influential_category"), cond) \
         .drop("followers_count_Min", "followers_count_Max")
 
 

@@ -14,6 +14,7 @@ from postlake.operators.bands import AS_WRITTEN, check_mode
 from postlake.operators.posts import dedupe_landing
 from postlake.operators.sentiment import score_sentiment
 from postlake.schemas import HOUR_PARTS
+from postlake.session import Staged
 
 
 def text_dimension(landing: DataFrame) -> DataFrame:
@@ -38,23 +39,22 @@ def global_row_number(df: DataFrame, order: list, out: str = "row_no") -> DataFr
 
     A global sort range-partitions the rows; within each sorted partition
     ``monotonically_increasing_id`` is the partition id in the upper bits
-    and the row's position in the lower 33 bits.  The row count of every
-    partition (a table with one row per partition, so its size is bounded by
-    the partition count) gives each partition's offset, which is broadcast
-    back.  Rows equal in every key take consecutive numbers in any order.
+    and the row's position in the lower 33 bits.  The sorted rows are stored
+    once, because a second run of the sort may cut the ranges elsewhere.  The
+    stored rows give each partition's count and so its offset (one row per
+    partition, so its size is bounded by the partition count).  Rows equal in
+    every key take consecutive numbers in any order.
     """
-    sorted_ = (df.withColumn("_in_id", F.monotonically_increasing_id())
-               .orderBy(*order, F.col("_in_id"))
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .withColumn("_pid", F.shiftright("_mid", 33)))
-    counts = sorted_.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).select("_pid", "_off")
-    local = F.col("_mid") - F.shiftleft(F.col("_pid"), 33)
-    return (sorted_.join(F.broadcast(offsets), "_pid")
-            .withColumn(out, F.col("_off") + local + 1)
-            .drop("_in_id", "_mid", "_pid", "_off"))
+    rows = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+    placed = Staged(df.sparkSession, "numbered").put(
+        df.orderBy(*order).select(rows, F.monotonically_increasing_id().alias("place")))
+    part = F.shiftright("place", 33)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+               .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
+    local = F.col("place") - F.shiftleft("part", 33)
+    return (placed.withColumn("part", part).join(F.broadcast(offsets), "part")
+            .select("row.*", (F.col("offset") + local + 1).alias(out)))
 
 
 def time_dimension(landing: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ profiles, and the filters that select posts by topic and time."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,7 +94,9 @@ def time_range_filter(df: DataFrame, start, end, prune_hours: bool = False) -> D
     are kept for the exact test.
     """
     s, e = _ts(start), _ts(end)
-    lo_txt, hi_txt = s.strftime("%Y-%m-%d %H:%M:%S"), e.strftime("%Y-%m-%d %H:%M:%S")
+    # Whole seconds as text; an end with a fraction is rounded up.
+    whole_end = e if not e.microsecond else e + timedelta(seconds=1)
+    lo_txt, hi_txt = s.strftime("%Y-%m-%d %H:%M:%S"), whole_end.strftime("%Y-%m-%d %H:%M:%S")
     ts = created_at_ntz("created_at")
     lo = F.lit(s.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     hi = F.lit(e.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

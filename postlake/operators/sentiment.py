@@ -15,15 +15,10 @@ Methods for Sentiment Analysis" (Computational Linguistics 37(2), 2011):
 Only English posts are scored: ``lang = 'en'``, or ``lang`` NULL and the
 function-word detector says English.
 
-Two execution paths give identical scores:
-
-* **inline** (the default for lexicons of a checked, bounded size): the
-  lexicon becomes literal maps inside one SQL expression evaluated per row
-  with higher-order array functions - no shuffle, no Python, and the same
-  expression is registered as a SQL function;
-* **join** (lexicons above the bound): tokens are exploded with their two
-  predecessors, joined to the lexicon, and the hits are averaged per
-  distinct text, then joined back.
+The word lists become literals of one SQL expression that Spark evaluates per
+row in the JVM: no shuffle and no Python.  Batch jobs, streams and the SQL
+function all use this expression.  A word list is a dictionary of its language,
+so its size does not follow the number of posts.
 """
 
 from dataclasses import dataclass
@@ -31,15 +26,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest lexicon / function-word list inlined into expressions.  Larger
-# inputs take the join path, so this bound caps what is ever collected.
-MAX_INLINE_WORDS = 5000
-
-
-class LexiconTooLarge(ValueError):
-    """The word list exceeds the bound for inlining."""
-
-
 def _q(s: str) -> str:
     """Quote a Python string as a Spark SQL string literal."""
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -49,13 +35,6 @@ def _d(x: float) -> str:
     return repr(float(x)) + "D"
 
 
-def _bounded_rows(df: DataFrame, cols: list[str], limit: int) -> list:
-    rows = df.select(*cols).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise LexiconTooLarge(f"more than {limit} rows")
-    return rows
-
-
 @dataclass(frozen=True)
 class Lexicon:
     """Sentiment lexicon: polarity weights, intensifier and negator
@@ -66,10 +45,10 @@ class Lexicon:
     negator: dict
 
     @classmethod
-    def from_df(cls, df: DataFrame, limit: int = MAX_INLINE_WORDS) -> "Lexicon":
-        """Read a (word, kind, weight) table of at most ``limit`` rows."""
+    def from_df(cls, df: DataFrame) -> "Lexicon":
+        """Read a (word, kind, weight) table."""
         kinds: dict = {"polarity": {}, "intensifier": {}, "negator": {}}
-        for r in _bounded_rows(df, ["word", "kind", "weight"], limit):
+        for r in df.select("word", "kind", "weight").collect():
             if r.word is None or r.kind not in kinds or r.weight is None:
                 continue
             kinds[r.kind][r.word.lower()] = float(r.weight)
@@ -83,9 +62,9 @@ class FunctionWords:
     words: dict  # lang -> frozenset of lower-case words
 
     @classmethod
-    def from_df(cls, df: DataFrame, limit: int = MAX_INLINE_WORDS) -> "FunctionWords":
+    def from_df(cls, df: DataFrame) -> "FunctionWords":
         out: dict = {}
-        for r in _bounded_rows(df, ["word", "lang"], limit):
+        for r in df.select("word", "lang").collect():
             if r.word is None or r.lang is None:
                 continue
             out.setdefault(r.lang, set()).add(r.word.lower())
@@ -231,69 +210,12 @@ def add_sentiment(df: DataFrame, lex: Lexicon, fw: FunctionWords, text: str = "t
     return scored.drop(det, tk, hits)
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input has
-    fewer partitions than cores (a few large row groups), so CPU-heavy text
-    work is not confined to a handful of tasks.  Inputs already split
-    finer than the parallelism - the normal case for large tables - are
-    left alone, so no shuffle is added at scale."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def score_sentiment(df: DataFrame, lexicon: DataFrame, function_words: DataFrame,
                     text: str = "text", lang: str = "lang",
-                    out: str = "sentiment_score", path: str = "auto") -> DataFrame:
-    """Add the FLOAT sentiment score of English rows as column ``out``.
-
-    ``path`` is 'inline', 'join' or 'auto' (inline when the lexicon has at
-    most ``MAX_INLINE_WORDS`` rows).
-    """
-    fw = FunctionWords.from_df(function_words)
-    df = spread_for_cpu(df)
-    if path in ("auto", "inline"):
-        try:
-            return add_sentiment(df, Lexicon.from_df(lexicon), fw, text, lang, out)
-        except LexiconTooLarge:
-            if path == "inline":
-                raise
-    return _score_by_join(df, lexicon, fw, text, lang, out)
-
-
-def _score_by_join(df: DataFrame, lexicon: DataFrame, fw: FunctionWords,
-                   text: str, lang: str, out: str) -> DataFrame:
-    """Join path for large lexicons: each distinct English text is scored
-    once by joining its tokens (with their two predecessors) to the lexicon,
-    then the scores are joined back by text."""
-    with_det, english, det = _english(df, fw, text, lang)
-    texts = with_det.where(F.col(text).isNotNull() & english) \
-        .select(F.col(text).alias("_text")).distinct()
-    toks = F.expr(sentiment_tokens_sql("_text"))
-    ctx = texts.select("_text", F.posexplode(F.transform(
-        toks, lambda x, i: F.struct(x.alias("t"), F.get(toks, i - 1).alias("p1"),
-                                    F.get(toks, i - 2).alias("p2")))).alias("_pos", "_c"))
-    ctx = ctx.select("_text", "_pos", "_c.t", "_c.p1", "_c.p2")
-    lex = lexicon.select(F.lower("word").alias("word"), "kind",
-                         F.col("weight").cast("double").alias("weight"))
-    pol = lex.where("kind = 'polarity'").select(F.col("word").alias("t"), F.col("weight").alias("w"))
-    inten = lex.where("kind = 'intensifier'").select(F.col("word").alias("p1"), F.col("weight").alias("m"))
-    neg1 = lex.where("kind = 'negator'").select(F.col("word").alias("p1"), F.col("weight").alias("n1"))
-    neg2 = lex.where("kind = 'negator'").select(F.col("word").alias("p2"), F.col("weight").alias("n2"))
-    hits = (ctx.join(pol, "t").join(inten, "p1", "left").join(neg1, "p1", "left")
-            .join(neg2, "p2", "left"))
-    neg = F.when(F.col("m").isNotNull(), F.col("n2")).otherwise(F.col("n1"))
-    hit = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("w") * F.coalesce("m", F.lit(1.0))
-                                          * F.coalesce(neg, F.lit(1.0))))
-    per_text = hits.groupBy("_text").agg(F.avg(hit).alias("_score"))
-    flag = _tmp(with_det, "_is_en")
-    scored = with_det.withColumn(flag, english)
-    scored = scored.join(per_text, scored[text] == per_text["_text"], "left")
-    score = F.when(F.col(text).isNull() | ~F.col(flag), F.lit(None).cast("float")) \
-        .otherwise(F.coalesce(F.col("_score"), F.lit(0.0)).cast("float"))
-    return scored.withColumn(out, score).drop("_text", "_score", det, flag)
+                    out: str = "sentiment_score") -> DataFrame:
+    """Add the FLOAT sentiment score of English rows as column ``out``."""
+    return add_sentiment(df, Lexicon.from_df(lexicon), FunctionWords.from_df(function_words),
+                         text, lang, out)
 
 
 def register_sentiment_sql(spark: SparkSession, lexicon: DataFrame, function_words: DataFrame,

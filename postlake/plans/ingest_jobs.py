@@ -13,7 +13,7 @@ from postlake.operators.posts import dedupe_landing, latest_profiles
 from postlake.plans import facts
 from postlake.plans import jobs
 from postlake.schemas import HOUR_PARTS, LANDING, POST_LINES
-from postlake.session import ensure_checkpoint_dir, new_work_dir, path_exists
+from postlake.session import Staged, ensure_checkpoint_dir, new_work_dir, path_exists
 from postlake.sources import lines as L
 from postlake.sources import pages as PG
 from postlake.sources import warehouse as wh
@@ -149,7 +149,8 @@ def register_landing_table(spark: SparkSession, data_dir: str, db: str = "postla
     root = new_work_dir(spark, "landing")
     wh.append_partitioned(jobs.landing(spark, data_dir), root)
     wh.create_namespace(spark, db)
-    name = f"{db}.{table}_{root.rsplit('-', 1)[-1]}"
+    name = f"{db}.{table}"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
     for _ in range(2):  # declaring and registering twice is harmless
         wh.external_table(spark, name, LANDING, root, HOUR_PARTS)
         wh.recover_partitions(spark, name)
@@ -191,7 +192,7 @@ def build_warehouse_tables(spark: SparkSession, landing: DataFrame, lexicon: Dat
     table.  The scored posts are materialised once and shared by every
     report that needs scores.  Returns (table_name, row_count)."""
     check_mode(mode)
-    ensure_checkpoint_dir(spark)
+    staged = Staged(spark, "shared-posts")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{root}/{db}.db'")
     written = []
 
@@ -210,7 +211,7 @@ def build_warehouse_tables(spark: SparkSession, landing: DataFrame, lexicon: Dat
     corrected = mode == CORRECTED
     # Corrected reports all start from the deduplicated posts: deduplicate
     # once and materialise it instead of once per report.
-    posts = dedupe_landing(landing).checkpoint() if corrected else landing
+    posts = staged.put(dedupe_landing(landing)) if corrected else landing
     store_dim("tweet_text_raw", dims.text_dimension(posts))
     store_dim("time_dim_raw", dims.time_dimension(posts), full=True)
     store_dim("users_raw", latest_profiles(posts) if corrected else dims.user_dimension(posts),
@@ -219,8 +220,7 @@ def build_warehouse_tables(spark: SparkSession, landing: DataFrame, lexicon: Dat
     store_dim("sentiment_dimension", sentiment_bands(spark), partitioned=False)
     store_dim("influential_categories_raw", influence_bands(spark), partitioned=False)
 
-    scored = facts.scored_posts(posts, lexicon, function_words, mode,
-                                deduplicated=corrected).checkpoint()
+    scored = staged.put(facts.scored_posts(posts, lexicon, function_words, mode, deduplicated=corrected))
     sb = spark.table(f"`{db}`.sentiment_dimension")
     ib = spark.table(f"`{db}`.influential_categories_raw")
     dd = dict(deduplicated=corrected)
@@ -248,5 +248,4 @@ def build_warehouse(spark: SparkSession, data_dir: str, mode: str = AS_WRITTEN,
     """Entry job: build and publish the warehouse from landing."""
     root = new_work_dir(spark, "warehouse")
     lex, fw = read_table(spark, data_dir, "lexicon"), read_table(spark, data_dir, "function_words")
-    return build_warehouse_tables(spark, jobs.landing(spark, data_dir), lex, fw, root,
-                                  f"{db}_{root.rsplit('-', 1)[-1]}", mode)
+    return build_warehouse_tables(spark, jobs.landing(spark, data_dir), lex, fw, root, db, mode)

@@ -101,7 +101,7 @@ def posts_in_time_range(spark: SparkSession, data_dir: str,
                         start: str = "2025-03-05 00:00:00",
                         end: str = "2025-03-06 00:00:00") -> DataFrame:
     """Landing rows created in [start, end) UTC."""
-    return time_range_filter(landing(spark, data_dir), start, end)
+    return time_range_filter(landing(spark, data_dir), start, end, prune_hours=True)
 
 
 def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:

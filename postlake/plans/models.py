@@ -71,10 +71,12 @@ def predict_likes(posts: DataFrame, split: str = "2025-03-10 00:00:00", bin_widt
     Returns tweet_id, predicted_likes (>= 0)."""
     base = posts.where(F.col("likes").isNotNull() & F.col("year").isNotNull()
                        & F.col("month").isNotNull() & F.col("day").isNotNull()
-                       & F.col("hour").isNotNull() & F.col("created_at").isNotNull())
+                       & F.col("hour").isNotNull())
+    # Posts without a creation time are placed by their hour.
+    time = F.coalesce("created_at", F.format_string("%04d-%02d-%02d %02d:00:00", "year", "month", "day", "hour"))
     f = F.col("user_followers_count")
     feats = base.select(
-        "tweet_id", "created_at", F.log1p(F.col("likes").cast("double")).alias("y"),
+        "tweet_id", time.alias("created_at"), F.log1p(F.col("likes").cast("double")).alias("y"),
         F.when(f.isNull() | (f < 0), F.lit(-1)).otherwise(
             F.floor(F.log1p(f.cast("double")) / F.lit(bin_width))).cast("bigint").alias("fbin"),
         F.coalesce(influence_category("user_followers_count", CORRECTED), F.lit("none")).alias("tier"))

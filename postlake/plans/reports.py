@@ -278,27 +278,28 @@ def duplicate_text_groups(posts: DataFrame, min_users: int = 3) -> DataFrame:
 # ------------------------------------------------------------ approximate
 
 
-def approx_unique_users_per_hour(landing: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_unique_users_per_hour(landing: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact rows and HyperLogLog++ distinct authors per hour partition."""
     return landing.groupBy(*HOUR_PARTS).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.approx_count_distinct("user_id", rsd).alias("approx_users"))
 
 
-def approx_distinct_hashtags_per_day(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_hashtags_per_day(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the distinct tags used per UTC day."""
     return (post_tags(posts.where(_parts_present(DAY))).groupBy(*DAY)
             .agg(F.approx_count_distinct("hashtag", rsd).alias("approx_tags")))
 
 
-def approx_top_hashtags(posts: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most used tags with their post counts.
+def approx_top_hashtags(posts: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most used tags with their approximate post counts.
 
-    Counting is a partially aggregated group-by (each task keeps one counter
-    per tag it sees and spills if needed), which is exact and therefore
-    within any error bound; only the k best rows reach the driver."""
-    counts = post_tags(posts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("approx_posts"))
-    return counts.orderBy(F.col("approx_posts").desc(), F.col("hashtag")).limit(k)
+    A heavy-hitters sketch keeps at most ``tracked`` tags per task, whatever
+    the number of distinct tags."""
+    top = post_tags(posts).agg(F.expr(f"approx_top_k(hashtag, {k}, {tracked})").alias("top"))
+    return (top.select(F.inline("top"))
+            .select(F.col("item").alias("hashtag"), F.col("count").alias("approx_posts"))
+            .orderBy(F.col("approx_posts").desc(), "hashtag"))
 
 
 def follower_quantiles_by_tier(posts: DataFrame, accuracy: int = 10000) -> DataFrame:

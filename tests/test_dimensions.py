@@ -1,5 +1,6 @@
 """Dimension tables: stored by hour, one row per landing row."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from postlake.plans import jobs
@@ -28,6 +29,22 @@ def test_global_row_number_spans_partitions(spark):
     assert [(r.k, r.id) for r in rows] == sorted((r.k, r.id) for r in rows)
 
 
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_time_dimension_keeps_every_row_of_a_larger_table(spark, data_root, coalesce):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, coalesce)
+    try:
+        land = jobs.landing(spark, f"{data_root}/sf0.1")
+        r = jobs.time_dimension(spark, f"{data_root}/sf0.1").agg(
+            F.count("*").alias("n"), F.countDistinct("time_id").alias("ids"), F.min("time_id").alias("lo"),
+            F.max("time_id").alias("hi"), F.countDistinct("tweet_id", "created_at").alias("posts")).first()
+        n = land.count()
+        assert (r.n, r.ids, r.lo, r.hi) == (n, n, 1, n)
+        assert r.posts == land.agg(F.countDistinct("tweet_id", "created_at")).first()[0]
+    finally:
+        spark.conf.unset(key)
+
+
 def test_overwrite_keeps_other_hours(spark, odd_dir):
     from postlake.operators.dimensions import text_dimension
     from postlake.session import new_work_dir

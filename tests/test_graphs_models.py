@@ -104,7 +104,8 @@ def test_likes_model_beats_tier_median_baseline(spark, data_root):
     d = f"{data_root}/sf0.01"
     posts = dedupe_landing(jobs.landing(spark, d)).where(
         "likes IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL "
-        "AND hour IS NOT NULL AND created_at IS NOT NULL")
+        "AND hour IS NOT NULL").withColumn("created_at", F.coalesce("created_at", F.format_string(
+            "%04d-%02d-%02d %02d:00:00", "year", "month", "day", "hour")))
     posts = posts.withColumn("tier", F.coalesce(influence_category("user_followers_count", CORRECTED),
                                                 F.lit("none")))
     train = posts.where("created_at < '2025-03-10 00:00:00'")

@@ -27,21 +27,32 @@ def test_hashtags_mentions_links(spark):
     assert r.l == ["x.test", "news.example"]
 
 
-def test_scorer_paths_agree_on_real_lexicon(spark, sf_small):
-    lex, fw = jobs._lex(spark, sf_small)
-    land = jobs.landing(spark, sf_small).select("tweet_id", "text", "lang")
-    inline = {(r.tweet_id, r.text): r.sentiment_score
-              for r in score_sentiment(land, lex, fw, path="inline").collect()}
-    joined = {(r.tweet_id, r.text): r.sentiment_score
-              for r in score_sentiment(land, lex, fw, path="join").collect()}
-    register_sentiment_sql(spark, lex, fw, name="score_sentiment_test")
-    land.createOrReplaceTempView("posts_for_sql")
-    via_sql = {(r.tweet_id, r.text): r.s for r in spark.sql(
-        "SELECT tweet_id, text, score_sentiment_test(text, lang) AS s FROM posts_for_sql").collect()}
-    assert inline.keys() == joined.keys() == via_sql.keys()
-    for k, v in inline.items():
-        for other in (joined[k], via_sql[k]):
-            assert (v is None and other is None) or abs(v - other) < 1e-6
+def _letters(i: int) -> str:
+    return "w" + "".join(chr(97 + int(d)) for d in str(i))
+
+
+def test_large_lexicon_scores_alike_everywhere(spark, tmp_path):
+    """6,000 made-up words, scored by a batch job, a stream and the SQL function."""
+    n = 6000
+    weight = lambda i: (i % 15 - 7) / 8
+    lex = spark.createDataFrame([(_letters(i), "polarity", weight(i)) for i in range(n)],
+                                "word string, kind string, weight float")
+    fw = spark.createDataFrame([("the", "en")] + [(_letters(i) + "x", "de") for i in range(n)],
+                               "word string, lang string")
+    rows = [(i, f"the {_letters(i)} and {_letters(n - 1 - i)}", None if i % 2 else "en") for i in range(0, n, 97)]
+    want = {i: (weight(i) + weight(n - 1 - i)) / 2 for i, _, _ in rows}
+    posts = spark.createDataFrame(rows, "id int, text string, lang string")
+    name = register_sentiment_sql(spark, lex, fw, name="score_large")
+    path = str(tmp_path / "posts")
+    posts.write.parquet(path)
+    live = score_sentiment(spark.readStream.schema(posts.schema).parquet(path), lex, fw)
+    query = live.writeStream.format("memory").queryName("large_scores").trigger(availableNow=True).start()
+    query.awaitTermination()
+    for got in (score_sentiment(posts, lex, fw), spark.table("large_scores"),
+                posts.selectExpr("*", f"{name}(text, lang) AS sentiment_score")):
+        scores = {r.id: r.sentiment_score for r in got.collect()}
+        assert scores.keys() == want.keys()
+        assert all(abs(scores[i] - want[i]) < 1e-6 for i in want)
 
 
 def test_json_export_round_trip(spark, odd_dir):

@@ -40,6 +40,15 @@ def test_register_landing_table_keeps_every_row(spark, odd_dir):
     assert sorted(map(tuple, df.collect()), key=key) == sorted(map(tuple, land.collect()), key=key)
 
 
+def test_published_names_are_stable(spark, sf_small):
+    for _ in range(2):
+        landed = ingest_jobs.register_landing_table(spark, sf_small).count()
+        counts = dict(ingest_jobs.build_warehouse(spark, sf_small).collect())
+    assert landed == spark.table("postlake_raw.landing_data").count() == jobs.landing(spark, sf_small).count()
+    assert len([d for d in spark.catalog.listDatabases() if d.name.startswith("postlake_warehouse")]) == 1
+    assert spark.table("postlake_warehouse.time_dim_raw").count() == counts["time_dim_raw"] == landed
+
+
 def test_overwrite_hour_partitions_equals_text_dimension(spark, odd_dir):
     from postlake.operators.dimensions import text_dimension
 
