@@ -72,18 +72,17 @@ class LineModel:
     def boilerplate(self, features: np.ndarray) -> np.ndarray:
         """The most likely label of every line, by Viterbi decoding."""
         (cc, cb), (bc, bb) = self.change.tolist()
-        content = boiler = 0.0
-        back = []
-        for score in (features @ self.weights).tolist():
-            from_b, to_b = content + cb <= boiler + bb, max(content + cb, boiler + bb)
-            stay_b, to_c = content + cc < boiler + bc, max(content + cc, boiler + bc)
-            back.append((stay_b, from_b))
-            content, boiler = to_c, to_b + score
-        labels = np.zeros(len(back), dtype=bool)
+        first, *scores = (features @ self.weights).tolist()
+        content, boiler, back = 0.0, first, []
+        for score in scores:    # best sums so far, and whether each comes from boilerplate
+            back.append((boiler + bc > content + cc, boiler + bb > content + cb))
+            content, boiler = max(content + cc, boiler + bc), max(content + cb, boiler + bb) + score
+        labels = np.zeros(len(features), dtype=bool)
         now = boiler > content
-        for i in range(len(back) - 1, -1, -1):
+        for i in range(len(back), 0, -1):
             labels[i] = now
-            now = back[i][now]
+            now = back[i - 1][now]
+        labels[0] = now
         return labels
 
     def content_share(self, text: str) -> float:
