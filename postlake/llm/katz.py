@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.llm.arrays import pack, unpack, unpack_rows
 from postlake.session import Staged, ship_package
 
 END, START, NOTHING = (np.uint64(xxhash.xxh64_intdigest(x, 7)) for x in (b"end", b"start", b"nothing"))
@@ -94,7 +95,7 @@ def _runs(h: np.ndarray) -> np.ndarray:
 
 
 def _column(table: pa.Table, name: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
+    return unpack_rows(table, name, kind)[0]
 
 
 def _rows(**columns) -> pa.Table:
@@ -110,8 +111,8 @@ def _answers(table: pa.Table, kind: str) -> list[bytes]:
 
 def _word_totals(block: Block, answers: pa.Table, buckets: int) -> np.ndarray:
     totals = np.empty(len(block.words), dtype=np.int64)
-    totals[np.argsort(_home(block.words, buckets), kind="stable")] = np.frombuffer(
-        b"".join(_answers(answers, "word")), dtype=np.int64)
+    totals[np.argsort(_home(block.words, buckets), kind="stable")] = np.concatenate(
+        [unpack(a, np.int64) for a in _answers(answers, "word")])
     return totals
 
 
@@ -122,7 +123,7 @@ def _bucket_pairs(table: pa.Table) -> tuple[list[bytes], list[int]]:
     An answer has the pairs' totals.  For each history with a pair that training
     lacks, it also has what the back-off weight needs: how many successors occur
     1 to TOP times, how many there are, and their summed word counts."""
-    h, w = _column(table, "histories", np.uint64), _column(table, "words", np.uint64)
+    h, (w, cut) = _column(table, "histories", np.uint64), unpack_rows(table, "words", np.uint64)
     h = np.repeat(h, _column(table, "lengths", np.uint32))
     count, word_total = _column(table, "counts", np.int64), _column(table, "word_totals", np.int64)
     _, one, same = np.unique((h ^ (h >> np.uint64(31))) * _STEP + w, return_index=True, return_inverse=True)
@@ -135,14 +136,12 @@ def _bucket_pairs(table: pa.Table) -> tuple[list[bytes], list[int]]:
     np.add.at(sums, (owner[low], total[seen][low] - 1), 1)
     np.add.at(sums[:, TOP], owner, 1)
     np.add.at(sums[:, TOP + 1], owner, word_total[one[seen]])
-    out, at = [], 0
-    for k in table.column("words").to_pylist():
-        part = slice(at, at + len(k) // 8)
-        totals, mine = total[same[part]], of[part]
+    out = []
+    for a, b in zip(cut, cut[1:]):
+        totals, mine = total[same[a:b]], of[a:b]
         first = _runs(mine)
         lacks = np.minimum.reduceat(totals, first) == 0
-        out.append(totals.tobytes() + sums[mine[first][lacks]].tobytes())
-        at = part.stop
+        out.append(pack(np.concatenate([totals, sums[mine[first][lacks]].ravel()])))
     return out, [int((total == r).sum()) for r in range(1, TOP + 2)]
 
 
@@ -154,10 +153,11 @@ def _pair_scores(block: Block, answers: list[bytes], alone: np.ndarray, tokens:
     sums = np.zeros((n + 1, TOP + 2), dtype=np.int64)
     for data, a, b in zip(answers, block.at, block.at[1:]):
         o = block.order[a:b]
-        total[o] = got = np.frombuffer(data, np.int64, b - a)
+        answer = unpack(data, np.int64)
+        total[o] = got = answer[:b - a]
         first = _runs(block.h[o])
         lacks = np.minimum.reduceat(got, first) == 0
-        np.add.at(sums, block.h[o[first[lacks]]], np.frombuffer(data, np.int64, offset=8 * (b - a)).reshape(-1, TOP + 2))
+        np.add.at(sums, block.h[o[first[lacks]]], answer[b - a:].reshape(-1, TOP + 2))
     size = len(block.order) - (block.w_name == NOTHING).sum()
     total, h = total[:size], block.h[:size]
     # Half an event is set aside, so that a history of frequent pairs alone can back off too.
@@ -201,16 +201,16 @@ def score(docs: DataFrame, held_out, block_bytes: int = 12 << 20, split: int = 2
         found, at = np.unique(home[order], return_index=True)
         cuts = list(zip(at, np.append(at, len(order))[1:]))
         return _rows(bucket=found.tolist(), block=[table.column("block")[0].as_py()] * len(found),
-                     words=[b.words[order[i:j]].tobytes() for i, j in cuts],
-                     counts=[count[order[i:j]].tobytes() for i, j in cuts])
+                     words=[pack(b.words[order[i:j]]) for i, j in cuts],
+                     counts=[pack(count[order[i:j]]) for i, j in cuts])
 
     def total_words(table: pa.Table) -> pa.Table:
-        _, same = np.unique(_column(table, "words", np.uint64), return_inverse=True)
+        words, cut = unpack_rows(table, "words", np.uint64)
+        same = np.unique(words, return_inverse=True)[1]
         total = np.bincount(same, _column(table, "counts", np.int64)).astype(np.int64)
-        cut = np.cumsum([0, *(len(k) // 8 for k in table.column("words").to_pylist())])
         rest = [0] * (table.num_rows - 1)
         return _rows(block=table.column("block").to_pylist(), bucket=table.column("bucket").to_pylist(),
-                     data=[total[same[i:j]].tobytes() for i, j in zip(cut, cut[1:])],
+                     data=[pack(total[same[i:j]]) for i, j in zip(cut, cut[1:])],
                      tokens=[int(total.sum()), *rest], types=[int((total > 0).sum()), *rest])
 
     def ask_pairs(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -222,7 +222,7 @@ def score(docs: DataFrame, held_out, block_bytes: int = 12 << 20, split: int = 2
             first = _runs(b.h[o])
             for k, v in zip(out, (b.h_name[o[first]], np.diff(first, append=len(o)).astype(np.uint32),
                                   b.w_name[o], b.count[o], b.w_total[o])):
-                out[k].append(v.tobytes())
+                out[k].append(pack(v))
         return _rows(bucket=b.found.tolist(), block=[table.column("block")[0].as_py()] * len(b.found), **out)
 
     def total_pairs(table: pa.Table) -> pa.Table:

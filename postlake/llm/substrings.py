@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from postlake.session import Staged, ship_package
+from postlake.llm.arrays import pack, unpack_rows
+from postlake.session import ship_package
 
 GRAM = 24
 _LONGEST_RUN = 64
@@ -120,7 +121,7 @@ def _deal(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _array(table: pa.Table, name: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
+    return unpack_rows(table, name, kind)[0]
 
 
 def _covered(starts, ends, docs, counts, keys, data, length) -> tuple[np.ndarray, np.ndarray]:
@@ -168,15 +169,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
         raise ValueError(f"length must lie between {GRAM + 1} and 64")
     spark = docs.sparkSession
     ship_package(spark)
-    staged = Staged(spark, "substrings")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n = max(1, -(-size // block_bytes))
     doc_id, digest = F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)), F.xxhash64(text)
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     block = F.pmod(F.xxhash64(doc_id, digest), F.lit(n)).alias("block")
-    base = [block, doc_id.alias("_id"), digest.alias("_hash"), text.alias("_text")]
-    blocks = docs.select(*base).groupBy("block")
+    whole = docs.select(block, doc_id.alias("_id"), digest.alias("_hash"), text.alias("_text"),
+                        F.struct(*rest).alias("row"))
+    blocks = whole.groupBy("block")     # all steps share one shuffle of the texts
 
     def anchors(table: pa.Table) -> pa.Table:
         number = table.column("block")[0].as_py()
@@ -191,18 +192,16 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
         keys = keys[begin]
         order, found, at = _deal(keys, n)
         return pa.table({"bucket": pa.array(found), "block": pa.array([number] * len(found), pa.int64()),
-                         "keys": pa.array([keys[order[a:b]].tobytes() for a, b in zip(at, at[1:])], pa.binary()),
-                         "many": pa.array([many[order[a:b]].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
+                         "keys": pa.array([pack(keys[order[a:b]]) for a, b in zip(at, at[1:])], pa.binary()),
+                         "many": pa.array([pack(many[order[a:b]]) for a, b in zip(at, at[1:])], pa.binary())})
 
     def repeated(table: pa.Table) -> pa.Table:
-        keys, many = _array(table, "keys", np.uint64), _array(table, "many", bool)
+        (keys, cut), many = unpack_rows(table, "keys", np.uint64), _array(table, "many", bool)
         _, same, counts = np.unique(keys, return_inverse=True, return_counts=True)
         again = counts > 1
         again[same[many]] = True
-        keep, at, out = again[same], 0, []
-        for k in table.column("keys").to_pylist():
-            out.append(keys[at:at + len(k) // 8][keep[at:at + len(k) // 8]].tobytes())
-            at += len(k) // 8
+        keep = again[same]
+        out = [pack(keys[a:b][keep[a:b]]) for a, b in zip(cut, cut[1:])]
         return pa.table({"block": table.column("block"), "keys": pa.array(out, pa.binary())})
 
     def contexts(table: pa.Table, known: pa.Table) -> pa.Table:
@@ -221,27 +220,27 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
         raw, rows = data.tobytes(), []
         for bucket, a, b in zip(found.tolist(), at, at[1:]):
             o = order[a:b]
-            rows.append((bucket, number, starts[o].astype(np.uint32).tobytes(), counts[o].astype(np.uint8).tobytes(),
-                         keys[o].tobytes(), owner[o].tobytes(),
-                         b"".join([raw[s:s + c] for s, c in zip(starts[o].tolist(), (counts[o] + length - 1).tolist())])))
+            rows.append((bucket, number, pack(starts[o].astype(np.uint32)), pack(counts[o].astype(np.uint8)),
+                         pack(keys[o]), pack(owner[o]), pack(np.frombuffer(b"".join(
+                             [raw[s:s + c] for s, c in zip(starts[o].tolist(), (counts[o] + length - 1).tolist())]), np.uint8))))
         return pa.table({c: pa.array([r[i] for r in rows], pa.int64() if i < 2 else pa.binary())
                          for i, c in enumerate(shape)})
 
     def compare(table: pa.Table) -> pa.Table:
-        counts = _array(table, "counts", np.uint8).astype(np.int64)
+        counts, rows = unpack_rows(table, "counts", np.uint8)
+        counts = counts.astype(np.int64)
         places, owner = _array(table, "starts", np.uint32).astype(np.int64), _array(table, "docs", np.int64)
         ends = np.cumsum(counts + length - 1)
         hit, begin = _covered(ends - counts - length + 1, ends, owner, counts, _array(table, "keys", np.uint64),
                               _array(table, "data", np.uint8), length)
         window = np.repeat(places - begin, counts) + np.arange(len(hit))
-        per_row = np.array([len(c) for c in table.column("counts").to_pylist()])
-        cut = np.append(begin, len(hit))[np.cumsum([0, *per_row])]
+        cut = np.append(begin, len(hit))[rows]
         out = []
         for a, b in zip(cut, cut[1:]):      # repeated window starts of each block, as runs
             w = np.sort(window[a:b][hit[a:b]])
             edge = np.flatnonzero(np.diff(w) != 1)
             first, last = np.append(w[:1], w[edge + 1]), np.append(w[edge], w[-1:])
-            out.append(np.stack([first, last + length]).T.astype(np.uint32).tobytes())
+            out.append(pack(np.stack([first, last + length]).T.astype(np.uint32).ravel()))
         return pa.table({"block": table.column("block"), "spans": pa.array(out, pa.binary())})
 
     def assemble(table: pa.Table, found: pa.Table) -> pa.Table:
@@ -265,13 +264,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
 
     keys = (blocks.applyInArrow(anchors, "bucket bigint, block bigint, keys binary, many binary")
             .groupBy("bucket").applyInArrow(repeated, "block bigint, keys binary"))
-    runs = staged.put(blocks.cogroup(keys.groupBy("block")).applyInArrow(
-        contexts, "bucket bigint, block bigint, starts binary, counts binary, keys binary, docs binary, data binary"))
+    runs = blocks.cogroup(keys.groupBy("block")).applyInArrow(
+        contexts, "bucket bigint, block bigint, starts binary, counts binary, keys binary, docs binary, data binary")
     spans = runs.groupBy("bucket").applyInArrow(compare, "block bigint, spans binary")
-    whole = docs.select(*base, F.struct(*rest).alias("row"))
     kind = whole.schema["row"].dataType.simpleString()
-    return (whole.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
-        assemble, f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
+    return blocks.cogroup(spans.groupBy("block")).applyInArrow(
+        assemble, f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 @F.arrow_udf(StringType())
