@@ -51,20 +51,29 @@ def one_word_apart(a: list[str], b: list[str]) -> bool:
     return a[i + (len(a) >= len(b)):] == b[i + (len(b) >= len(a)):]
 
 
-def _line_rows(text: str, min_words: int) -> list[dict]:
-    """Every line with a word: number, 128-bit hash of its words, and hashes of
-    its halves.  Lines one word apart share the first or the last half."""
-    rows = []
-    for i, line in enumerate(text.split("\n")):
-        words, halves = line.encode().split(), []
-        n = len(words)
-        if n >= min_words:
-            for k in {(n - 1) // 2, n // 2}:
-                halves += [xxhash.xxh64_intdigest(b" ".join(part), seed * 2 ** 32 + k) - 2 ** 63
-                           for seed, part in ((1, words[:k]), (2, words[n - k:]))]
-        if n:
-            rows.append({"line_no": i, "line": xxhash.xxh3_128_digest(b" ".join(words)), "halves": halves})
-    return rows
+def _line_rows(texts: list[str], min_words: int) -> pa.ListArray:
+    """Every text's lines with a word: number, 128-bit hash of the words, and hashes
+    of the halves.  Lines one word apart share the first or the last half."""
+    numbers, lines, halves, half_ends, ends = [], [], [], [0], [0]
+    for text in texts:
+        for i, line in enumerate(text.encode().split(b"\n")):
+            words = line.split()
+            n = len(words)
+            if not n:
+                continue
+            numbers.append(i)
+            lines.append(xxhash.xxh3_128_digest(b" ".join(words)))
+            if n >= min_words:
+                for k in {(n - 1) // 2, n // 2}:
+                    halves.append(xxhash.xxh3_64_intdigest(b" ".join(words[:k]), 2 * k))
+                    halves.append(xxhash.xxh3_64_intdigest(b" ".join(words[n - k:]), 2 * k + 1))
+            half_ends.append(len(halves))
+        ends.append(len(numbers))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+        [pa.array(numbers, pa.int32()), pa.array(lines, pa.binary()),
+         pa.ListArray.from_arrays(pa.array(half_ends, pa.int32()),
+                                  pa.array(np.array(halves, dtype=np.uint64).view(np.int64)))],
+        names=["line_no", "line", "halves"]))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
@@ -80,8 +89,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
 
     @F.arrow_udf("array<struct<line_no: int, line: binary, halves: array<bigint>>>")
     def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([_line_rows(t.as_py(), min_words) for t in texts], pa.list_(pa.struct([
-            ("line_no", pa.int32()), ("line", pa.binary()), ("halves", pa.list_(pa.int64()))])))
+        return _line_rows(texts.to_pylist(), min_words)
 
     @F.arrow_udf("struct<whole: bigint, left_out: array<bigint>>")
     def vary(lines: pa.Array) -> pa.Array:
@@ -99,35 +107,35 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
     place = F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_hash", "line_no").alias("place")
     firsts = staged.put(rows.groupBy("line").agg(F.min(place).alias("place"), F.first("halves").alias("halves"),
                                                     (F.count(F.lit(1)) > 1).alias("again")))
-    half = firsts.select("line", F.explode("halves").alias("half"))
-    shared = (half.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b"))
-              .where("a <> b").select("half"))
-    near = half.join(shared, "half", "left_semi").select("line").distinct()
-    # The words of candidate lines come from the one document where each is first.
-    wanted = (firsts.join(near, "line", "left_semi").select("place.*", "line")
-              .groupBy("_id", "_hash").agg(F.collect_list(F.struct("line_no", "line")).alias("lines")))
-    texts = base.dropDuplicates(["_id", "_hash"]).withColumnsRenamed({"_id": "i", "_hash": "h"})
-    words = staged.put(
-        wanted.join(texts, F.col("_id").eqNullSafe(F.col("i")) & (F.col("_hash") == F.col("h")))
-        .select("_id", "_hash", F.split("_text", "\n").alias("all"), F.explode("lines").alias("l"))
-        .select(F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_hash", "l.line_no").alias("place"),
-                "l.line", F.element_at("all", F.col("l.line_no") + 1).alias("words")))
-    keys = staged.put(words.select("place", "line", vary("words").alias("v")))
-    who = F.struct("place", "line")
-    one_less = keys.select(who.alias("who"), F.posexplode("v.left_out").alias("at", "key"))
-    whole = keys.select(who.alias("who"), F.col("v.whole").alias("key"))
+    # A 64-bit key is enough to find candidates: two lines with one key only add some.
+    key = F.xxhash64("line").alias("key")
+    half = firsts.select(key, F.explode("halves").alias("half"))
+    shared = half.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b").select("half")
+    near = half.join(shared, "half", "left_semi").select("key").distinct()
+    # The words of candidate lines come from the document where each is first.
+    wanted = (firsts.select("line", "place", key).join(near, "key", "left_semi").select("place.*", "line")
+              .groupBy("_id", "_hash").agg(F.collect_list(F.struct("line_no", "line")).alias("lines"))
+              .withColumnsRenamed({"_id": "i", "_hash": "h"}))
+    found = (base.join(wanted, F.col("_id").eqNullSafe(F.col("i")) & (F.col("_hash") == F.col("h")))
+             .select("_id", "_hash", F.split("_text", "\n").alias("all"), F.explode("lines").alias("l"))
+             .select(F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_hash", "l.line_no").alias("place"),
+                     "l.line", F.element_at("all", F.col("l.line_no") + 1).alias("words"))
+             .dropDuplicates(["line"]))
+    # Numbers in the order of places.  They are stored, so every later step sees the same ones.
+    words = staged.put(found.orderBy("place").select(F.monotonically_increasing_id().alias("who"), "line", "words"))
+    keys = staged.put(words.select("who", vary("words").alias("v")))
+    one_less = keys.select("who", F.posexplode("v.left_out").alias("at", "key"))
+    whole = keys.select(F.col("who").alias("short"), F.col("v.whole").alias("key"))
     # Replaced word: the same variant with the same word left out.  All lines of such a
     # group are one word apart, so each is compared with the earliest alone.
     groups = one_less.groupBy("key", "at").agg(F.min("who").alias("first"), F.max("who").alias("last")) \
         .where("first <> last").drop("last")
     replaced = one_less.join(groups, ["key", "at"]).where("first < who").select("who", "first")
     # Added word: one line is the other's variant.
-    longer = one_less.join(whole.withColumnRenamed("who", "short"), "key").where("who <> short")
+    longer = one_less.join(whole, "key").where("who <> short")
     added = longer.select(F.greatest("who", "short").alias("who"), F.least("who", "short").alias("first"))
-    pairs = replaced.union(added).select(F.col("who.line").alias("line"), F.col("first.line").alias("like")).distinct()
-    text_of = words.select("line", "words")
-    dropped = (pairs.join(text_of, "line")
-               .join(text_of.toDF("like", "other"), "like")
+    dropped = (replaced.union(added).distinct().join(words, "who")
+               .join(words.select(F.col("who").alias("first"), F.col("words").alias("other")), "first")
                .where(close("words", "other")).select("line").distinct().withColumn("near", F.lit(True)))
     fate = (firsts.select("line", F.col("place").alias("first"), "again").join(dropped, "line", "left")
             .where("again OR near").drop("again"))

@@ -96,6 +96,26 @@ def test_repeated_lines(spark):
                           (4, None, []), (5, "", []), (None, "new line", [0]), (6, "same", [1]), (6, "same", [1])], key=str)
 
 
+def test_lines_one_word_apart_match_brute_force(spark):
+    rng = random.Random(3)
+    texts = ["\n".join(" ".join(rng.choices("abc", k=rng.randint(3, 7))) for _ in range(rng.randint(1, 4)))
+             for _ in range(60)]
+    seen, want = [], {}
+    for i, text in enumerate(texts):
+        want[i] = []
+        for n, line in enumerate(text.split("\n")):
+            words = line.split()
+            if any(words == old or min(len(words), len(old)) >= 5 and lines.one_word_apart(words, old) for old in seen):
+                want[i].append(n)
+            seen.append(words)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.dropped_lines for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == want
+    # One word apart: at most one word is inserted, deleted or replaced.
+    assert lines.one_word_apart(list("abcde"), list("abxde")) and lines.one_word_apart(list("abcde"), list("abde"))
+    assert not lines.one_word_apart(list("abcde"), list("bacde"))
+
+
 def test_quality_figures_and_labels(spark):
     clean = [(i, "The river runs past the old mill and the children play there all day %d.\n"
                  "Nobody knows who built the mill or why it was left." % i) for i in range(40)]
