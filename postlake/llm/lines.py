@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.llm.arrays import pack, unpack
 from postlake.operators.graph import join_spread
 from postlake.session import Staged, ship_package
 
@@ -96,6 +97,18 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
         return pa.array([dict(zip(("whole", "left_out"), variants(x.as_py()))) for x in lines],
                         pa.struct([("whole", pa.int64()), ("left_out", pa.list_(pa.int64()))]))
 
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        return pa.array([pack(np.frombuffer(t.encode(), dtype=np.uint8)) for t in texts.to_pylist()], pa.binary())
+
+    @F.arrow_udf("array<string>")
+    def pick(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        out = []
+        for t, wanted in zip(texts.to_pylist(), numbers.to_pylist()):
+            all_lines = unpack(t, np.uint8).tobytes().decode().split("\n")
+            out.append([all_lines[i] for i in wanted])
+        return pa.array(out, pa.list_(pa.string()))
+
     @F.arrow_udf("boolean")
     def close(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([one_word_apart(x.as_py().encode().split(), y.as_py().encode().split())
@@ -112,14 +125,17 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
     half = firsts.select(key, F.explode("halves").alias("half"))
     shared = half.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b").select("half")
     near = half.join(shared, "half", "left_semi").select("key").distinct()
-    # The words of candidate lines come from the document where each is first.
+    # The words of candidate lines come from the document where each is first.  Texts
+    # are compressed one by one, which makes the shuffle a third smaller.
     wanted = (firsts.select("line", "place", key).join(near, "key", "left_semi").select("place.*", "line")
               .groupBy("_id", "_hash").agg(F.collect_list(F.struct("line_no", "line")).alias("lines"))
               .withColumnsRenamed({"_id": "i", "_hash": "h"}))
-    found = (base.join(wanted, F.col("_id").eqNullSafe(F.col("i")) & (F.col("_hash") == F.col("h")))
-             .select("_id", "_hash", F.split("_text", "\n").alias("all"), F.explode("lines").alias("l"))
-             .select(F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_hash", "l.line_no").alias("place"),
-                     "l.line", F.element_at("all", F.col("l.line_no") + 1).alias("words"))
+    found = (base.select("_id", "_hash", compress("_text").alias("packed"))
+             .join(wanted, F.col("_id").eqNullSafe(F.col("i")) & (F.col("_hash") == F.col("h")))
+             .select("_id", "_hash", "lines", pick("packed", "lines.line_no").alias("words"))
+             .select("_id", "_hash", F.explode(F.arrays_zip("lines", "words")).alias("l"))
+             .select(F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_hash", "l.lines.line_no").alias("place"),
+                     "l.lines.line", "l.words")
              .dropDuplicates(["line"]))
     # Numbers in the order of places.  They are stored, so every later step sees the same ones.
     words = staged.put(found.orderBy("place").select(F.monotonically_increasing_id().alias("who"), "line", "words"))
@@ -159,7 +175,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_
     drop = repeated_lines(docs, min_words, id_col, text_col)
     text = F.col(text_col).cast("string")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("i"),
-                       F.xxhash64(F.coalesce(text, F.lit(""))).alias("h"), text.alias("text"))
+                       F.xxhash64(F.coalesce(text, F.lit(""))).alias("h"))
     joined = rows.join(drop, F.col("i").eqNullSafe(F.col("_id")) & (F.col("h") == F.col("_hash")), "left")
     gone = F.coalesce("drop", F.array().cast("array<int>"))
 
@@ -173,6 +189,6 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_
             out.append(t)
         return pa.array(out, pa.string())
 
-    return joined.select("row", without("text", gone).alias("new"), F.array_sort(gone).alias("dropped_lines")).select(
+    return joined.select("row", without(F.col(f"row.`{text_col}`").cast("string"), gone).alias("new"), F.array_sort(gone).alias("dropped_lines")).select(
         *[F.col("new").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns],
         "dropped_lines")
