@@ -82,6 +82,7 @@ class Staged:
 
 
 _SHIPPED: set = set()
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -90,9 +91,15 @@ def ship_package(spark: SparkSession) -> None:
 
     The zip is built in memory on the driver, written to a fresh folder under
     the shared checkpoint root and distributed by Spark itself, so it also
-    works when the package was put on the driver's path in-process."""
+    works when the package was put on the driver's path in-process.
+
+    Rows go to Python workers in batches of 10,000, which is too much for
+    long texts.  So batches are also bounded to 8 MB, unless the application
+    was started with a bound of its own."""
     sc = spark.sparkContext
     key = sc.applicationId
+    if not sc.getConf().contains(_BATCH_BYTES):
+        spark.conf.set(_BATCH_BYTES, "8m")
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
