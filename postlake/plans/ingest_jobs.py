@@ -13,11 +13,14 @@ from postlake.operators.posts import dedupe_landing, latest_profiles
 from postlake.plans import facts
 from postlake.plans import jobs
 from postlake.schemas import HOUR_PARTS, LANDING, POST_LINES
-from postlake.session import Staged, ensure_checkpoint_dir, new_work_dir, path_exists
+from postlake.session import Staged, new_work_dir
 from postlake.sources import lines as L
 from postlake.sources import pages as PG
 from postlake.sources import warehouse as wh
 from postlake.sources.tables import read_table, table_path
+from postlake.streaming.ingest import stream_lines
+from postlake.streaming.rollups import run_to_completion
+from postlake.streaming.runs import MergedRuns
 
 
 def post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,61 +52,25 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.late_arrival_report(post_lines(spark, data_dir))
 
 
-MERGE_BUCKETS = 32
-
-
-def merge_updates(spark: SparkSession, batch: DataFrame, path: str, buckets: int = MERGE_BUCKETS) -> None:
-    """Upsert delivered lines into the post table at ``path``.
-
-    The table is partitioned by a hash bucket of the post id; only buckets
-    the batch touches are read and rewritten.  A line counts only if its
-    line_id is above the stored one, so replaying lines changes nothing."""
-    ensure_checkpoint_dir(spark)
-    bucket = F.pmod(F.xxhash64("tweet_id"), F.lit(buckets)).cast("int")
-    v = L.valid_posts(batch, require_time=False).withColumn("tweet_id", F.col("_post.id")) \
-        .withColumn("bucket", bucket)
-    touched = [r[0] for r in v.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    old = spark.read.parquet(path).where(F.col("bucket").isin(touched)) \
-        if path_exists(spark, path) else None
-    if old is not None:
-        known = old.select("tweet_id", F.col("line_id").alias("_old_line"))
-        v = v.join(known, "tweet_id", "left") \
-            .where(F.col("_old_line").isNull() | (F.col("line_id") > F.col("_old_line")))
-    new = L.latest_delivery_per_post(v.drop("tweet_id", "bucket", "_old_line", "_post"))
-    new = new.withColumn("bucket", bucket)
-    if old is None:
-        merged = new
-    else:
-        n = new.select([F.col(c).alias(f"n_{c}") for c in new.columns])
-        j = old.join(n, old["tweet_id"] == n["n_tweet_id"], "full")
-        pick = lambda c: F.when(F.col("n_tweet_id").isNotNull(), F.col(f"n_{c}")).otherwise(F.col(c))
-        cols = ["tweet_id", "line_id", "received_at", "likes", "retweet_count",
-                "impression_count", "user_followers_count"]
-        merged = j.select(*[pick(c).alias(c) for c in cols],
-                          (F.coalesce("deliveries", F.lit(0))
-                           + F.coalesce("n_deliveries", F.lit(0))).alias("deliveries"),
-                          F.coalesce("bucket", "n_bucket").alias("bucket"))
-    # Materialise before overwriting the partitions it was read from.
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+def post_updates(spark: SparkSession, path: str) -> MergedRuns:
+    """The stored deliveries under ``path``, from which the post table is read.
+
+    A batch only adds its own deliveries, so a small one does not rewrite the
+    table.  A line applied twice is one delivery, in whatever batch it comes."""
+    schema = L.deliveries(spark.createDataFrame([], POST_LINES)).schema
+    return MergedRuns(spark, path, schema, lambda rows: rows.dropDuplicates(["tweet_id", "line_id"]))
 
 
 def merge_post_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream delivered lines into an upserted post table (one row per post
     id, from its delivery with the largest line_id) and return the table."""
-    from postlake.streaming.ingest import stream_lines
-    from postlake.streaming.rollups import run_to_completion
-
     root = new_work_dir(spark, "post_updates")
-    path = f"{root}/table"
+    stored = post_updates(spark, f"{root}/table")
     src = stream_lines(spark, table_path(spark, data_dir, "post_lines"))
-    q = (src.writeStream.foreachBatch(lambda b, i: merge_updates(spark, b, path))
+    q = (src.writeStream.foreachBatch(lambda lines, i: stored.add(L.deliveries(lines), i))
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     run_to_completion(q)
-    return spark.read.parquet(path).drop("bucket")
+    return L.latest_per_post(stored.read())
 
 
 # ------------------------------------------------------------ search pages

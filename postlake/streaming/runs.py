@@ -1,0 +1,77 @@
+"""A stored table that micro-batches add to without rewriting it.
+
+Each micro-batch appends its own rows as one run.  Readers merge the runs, and
+whenever ``fan_in`` runs of one size are complete, they are merged into one
+larger run.  So a batch costs what its own rows cost, and a table of n batches
+is read from about ``fan_in * log(n)`` runs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from postlake.session import path_exists
+
+
+class MergedRuns:
+    """The table under ``path``, which must belong to one stream checkpoint.
+
+    ``merge`` turns rows of several runs into fewer rows of the same columns.
+    Merging merged rows again must give the same result as merging all rows
+    at once, as it does for sums, minima and distinct rows.
+
+    Batches are told apart by their ids, so a batch that is replayed after a
+    failure replaces its own run and counts once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType,
+                 merge: Callable[[DataFrame], DataFrame], fan_in: int = 16):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.merge, self.fan_in = merge, fan_in
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one micro-batch, then merge the runs it completes."""
+        self._write(rows, batch_id, batch_id)
+        span = self.fan_in
+        while (batch_id + 1) % span == 0:
+            first = batch_id + 1 - span
+            self._write(self._read(first, batch_id, narrower_than=span), first, batch_id)
+            span *= self.fan_in
+
+    def read(self) -> DataFrame:
+        """All rows, merged."""
+        return self._read(0, None)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{first}-{last}")
+
+    def _read(self, first: int, last: int | None, narrower_than: int | None = None) -> DataFrame:
+        paths = self._cover(first, last, narrower_than)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(self.spark.read.schema(self.schema).parquet(*paths))
+
+    def _cover(self, first: int, last: int | None, narrower_than: int | None) -> list[str]:
+        """The widest complete runs that hold each batch of the range once."""
+        widest: dict[int, int] = {}
+        for start, end in self._runs():
+            fits = start >= first and (last is None or end <= last)
+            if fits and (narrower_than is None or end - start + 1 < narrower_than):
+                widest[start] = max(end, widest.get(start, end))
+        found, covered = [], first - 1
+        for start in sorted(widest):
+            if start > covered:
+                covered = widest[start]
+                found.append(f"{self.path}/{start}-{covered}")
+        return found
+
+    def _runs(self) -> list[tuple[int, int]]:
+        if not path_exists(self.spark, self.path):
+            return []
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return [tuple(int(n) for n in name.split("-")) for name in names
+                if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS")]

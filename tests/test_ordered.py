@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postlake.operators.ordered import previous_row, running_sum
-from postlake.streaming.rollups import sessions
+from postlake.streaming.rollups import user_sessions
 
 
 def test_chunked_scan_equals_window(spark):
@@ -34,7 +34,7 @@ def test_sessions_equal_python(spark):
     rows += [("u2", "s1", base), ("u2", "s2", base + timedelta(minutes=30)),
              ("u2", "s3", base + timedelta(minutes=30))]
     df = spark.createDataFrame(rows, "user_id string, tweet_id string, created_ts timestamp_ntz")
-    out = sessions(df).select("user_id", F.col("session_start").cast("timestamp_ntz"),
+    out = user_sessions().of(df).select("user_id", F.col("session_start").cast("timestamp_ntz"),
                               F.col("session_end").cast("timestamp_ntz"), "posts")
     got = sorted(map(tuple, out.collect()))
     want = []

@@ -58,21 +58,32 @@ def test_overwrite_hour_partitions_equals_text_dimension(spark, odd_dir):
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
 
 
-def test_merge_post_updates_is_idempotent(spark, odd_dir):
+def test_post_updates_survive_replays_and_merging(spark, odd_dir):
     from postlake.session import new_work_dir
+    from postlake.sources.lines import deliveries, latest_per_post
 
     lines = ingest_jobs.post_lines(spark, odd_dir)
-    path = new_work_dir(spark, "merge-test") + "/t"
+    stored = ingest_jobs.post_updates(spark, new_work_dir(spark, "merge-test") + "/t")
+    stored.fan_in = 2
     mid = lines.approxQuantile("line_id", [0.5], 0.0)[0]
-    # Deliveries apply in line_id order: an earlier part, then the rest
-    # (the overlap is a replay), then everything replayed once more.
-    ingest_jobs.merge_updates(spark, lines.where(f"line_id <= {mid}"), path)
-    ingest_jobs.merge_updates(spark, lines.where(f"line_id > {mid / 2}"), path)
-    ingest_jobs.merge_updates(spark, lines, path)
-    got = spark.read.parquet(path).drop("bucket")
-    from postlake.sources.lines import latest_delivery_per_post
-    want = latest_delivery_per_post(lines)
+    # An earlier part, then the rest (the overlap is a replay), then everything
+    # once more, and the last batch again as after a failure.
+    parts = [lines.where(f"line_id <= {mid}"), lines.where(f"line_id > {mid / 2}"), lines, lines.limit(0)]
+    for i, part in [*enumerate(parts), (3, parts[3])]:
+        stored.add(deliveries(part), i)
+    assert stored._cover(0, None, None) == [f"{stored.path}/0-3"]
+    got, want = latest_per_post(stored.read()), latest_per_post(deliveries(lines))
     key = lambda r: tuple((x is None, str(x)) for x in r)
-    cols = want.columns
-    assert sorted(map(tuple, got.select(*cols).collect()), key=key) == \
-        sorted(map(tuple, want.collect()), key=key)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_a_small_batch_leaves_stored_updates_alone(spark, odd_dir):
+    from postlake.session import new_work_dir
+    from postlake.sources.lines import deliveries
+
+    lines = ingest_jobs.post_lines(spark, odd_dir)
+    stored = ingest_jobs.post_updates(spark, new_work_dir(spark, "merge-test") + "/t")
+    stored.add(deliveries(lines), 0)
+    before = set(spark.read.parquet(f"{stored.path}/0-0").inputFiles())
+    stored.add(deliveries(lines.limit(3)), 1)
+    assert set(spark.read.parquet(f"{stored.path}/0-0").inputFiles()) == before
