@@ -77,6 +77,16 @@ def _line_rows(texts: list[str], min_words: int) -> pa.ListArray:
         names=["line_no", "line", "halves"]))
 
 
+def _pack_texts(texts: pa.Array) -> pa.Array:
+    """Texts compressed one by one, which makes their shuffle a third smaller."""
+    return pa.array([None if t is None else pack(np.frombuffer(t.encode(), dtype=np.uint8))
+                     for t in texts.to_pylist()], pa.binary())
+
+
+def _unpack_text(packed: bytes) -> str:
+    return unpack(packed, np.uint8).tobytes().decode()
+
+
 def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Line numbers (from 0) that ``drop_repeated_lines`` removes, for every
@@ -97,15 +107,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
         return pa.array([dict(zip(("whole", "left_out"), variants(x.as_py()))) for x in lines],
                         pa.struct([("whole", pa.int64()), ("left_out", pa.list_(pa.int64()))]))
 
-    @F.arrow_udf("binary")
-    def compress(texts: pa.Array) -> pa.Array:
-        return pa.array([pack(np.frombuffer(t.encode(), dtype=np.uint8)) for t in texts.to_pylist()], pa.binary())
-
     @F.arrow_udf("array<string>")
     def pick(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         out = []
         for t, wanted in zip(texts.to_pylist(), numbers.to_pylist()):
-            all_lines = unpack(t, np.uint8).tobytes().decode().split("\n")
+            all_lines = _unpack_text(t).split("\n")
             out.append([all_lines[i] for i in wanted])
         return pa.array(out, pa.list_(pa.string()))
 
@@ -125,12 +131,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
     half = firsts.select(key, F.explode("halves").alias("half"))
     shared = half.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b").select("half")
     near = half.join(shared, "half", "left_semi").select("key").distinct()
-    # The words of candidate lines come from the document where each is first.  Texts
-    # are compressed one by one, which makes the shuffle a third smaller.
+    # The words of candidate lines come from the document where each is first.
     wanted = (firsts.select("line", "place", key).join(near, "key", "left_semi").select("place.*", "line")
               .groupBy("_id", "_hash").agg(F.collect_list(F.struct("line_no", "line")).alias("lines"))
               .withColumnsRenamed({"_id": "i", "_hash": "h"}))
-    found = (base.select("_id", "_hash", compress("_text").alias("packed"))
+    found = (base.select("_id", "_hash", F.arrow_udf(_pack_texts, "binary")("_text").alias("packed"))
              .join(wanted, F.col("_id").eqNullSafe(F.col("i")) & (F.col("_hash") == F.col("h")))
              .select("_id", "_hash", "lines", pick("packed", "lines.line_no").alias("words"))
              .select("_id", "_hash", F.explode(F.arrays_zip("lines", "words")).alias("l"))
@@ -174,21 +179,23 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_
     numbers, from 0)."""
     drop = repeated_lines(docs, min_words, id_col, text_col)
     text = F.col(text_col).cast("string")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("i"),
-                       F.xxhash64(F.coalesce(text, F.lit(""))).alias("h"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    rows = docs.select(F.struct(*others).alias("row"), F.arrow_udf(_pack_texts, "binary")(text).alias("packed"),
+                       F.col(id_col).cast("long").alias("i"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("h"))
     joined = rows.join(drop, F.col("i").eqNullSafe(F.col("_id")) & (F.col("h") == F.col("_hash")), "left")
     gone = F.coalesce("drop", F.array().cast("array<int>"))
 
     @F.arrow_udf("string")
-    def without(texts: pa.Array, drops: pa.Array) -> pa.Array:
+    def without(packed: pa.Array, drops: pa.Array) -> pa.Array:
         out = []
-        for t, d in zip(texts.to_pylist(), drops.to_pylist()):
+        for p, d in zip(packed.to_pylist(), drops.to_pylist()):
+            t = None if p is None else _unpack_text(p)
             if t and d:
                 d = set(d)
                 t = "\n".join([x for i, x in enumerate(t.split("\n")) if i not in d])
             out.append(t)
         return pa.array(out, pa.string())
 
-    return joined.select("row", without(F.col(f"row.`{text_col}`").cast("string"), gone).alias("new"), F.array_sort(gone).alias("dropped_lines")).select(
+    return joined.select("row", without("packed", gone).alias("new"), F.array_sort(gone).alias("dropped_lines")).select(
         *[F.col("new").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns],
         "dropped_lines")
