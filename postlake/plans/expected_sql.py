@@ -314,6 +314,22 @@ SELECT t.hashtag, count(*) AS posts, count(s.sentiment_score) AS scored_posts,
        avg(s.sentiment_score) AS avg_sentiment_score
 FROM tags t JOIN scored s ON s.tweet_id = t.tweet_id GROUP BY ALL"""
 
+HASHTAG_SENTIMENT_DAILY_SQL = f"""
+WITH {_DEDUP}, {_TAGS}, {_scored('dedup')}
+SELECT t.hashtag, s.year, s.month, s.day, count(*) AS posts, count(s.sentiment_score) AS scored_posts,
+       avg(s.sentiment_score) AS avg_sentiment_score,
+       count(*) FILTER (WHERE s.sentiment_score < 0) AS negative,
+       count(*) FILTER (WHERE s.sentiment_score >= 0 AND s.sentiment_score < 0.5) AS neutral,
+       count(*) FILTER (WHERE s.sentiment_score >= 0.5) AS positive
+FROM tags t JOIN scored s ON s.tweet_id = t.tweet_id
+WHERE s.year IS NOT NULL AND s.month IS NOT NULL AND s.day IS NOT NULL GROUP BY ALL"""
+
+VERIFIED_VS_UNVERIFIED_ACTIVITY_SQL = f"""
+WITH {_DEDUP}, {_scored('dedup')}
+SELECT year, month, day, user_verified, count(*) AS posts, CAST(sum(likes) AS BIGINT) AS total_likes,
+       avg(sentiment_score) AS avg_sentiment_score
+FROM scored GROUP BY ALL"""
+
 HASHTAG_FIRST_USE_SQL = f"""
 WITH {_DEDUP}, {_TAGS},
 j AS (SELECT t.hashtag, d.created_at, d.tweet_id, d.user_id FROM tags t JOIN dedup d USING (tweet_id)),

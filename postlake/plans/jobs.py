@@ -265,6 +265,14 @@ def hashtag_sentiment(spark, data_dir):
     return reports.hashtag_sentiment(_scored(spark, data_dir, CORRECTED))
 
 
+def hashtag_sentiment_daily(spark, data_dir):
+    return reports.hashtag_sentiment_daily(_scored(spark, data_dir, CORRECTED))
+
+
+def verified_vs_unverified_activity(spark, data_dir):
+    return reports.verified_vs_unverified_activity(_scored(spark, data_dir, CORRECTED))
+
+
 def hashtag_first_use(spark, data_dir):
     return reports.hashtag_first_use(_posts(spark, data_dir))
 

@@ -58,16 +58,18 @@ def country_post_volume(posts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("users")))
 
 
+def _tone() -> list[F.Column]:
+    """Posts, scored posts, mean score and posts per band of a group."""
+    band = sentiment_category("sentiment_score", CORRECTED)
+    return [F.count(F.lit(1)).alias("posts"), F.count("sentiment_score").alias("scored_posts"),
+            F.avg("sentiment_score").alias("avg_sentiment_score"),
+            *[F.count(F.when(band == name, F.lit(1))).alias(name.lower())
+              for name in ("Negative", "Neutral", "Positive")]]
+
+
 def sentiment_by_country(scored: DataFrame) -> DataFrame:
     """Posts, scored posts, mean score and posts per band, per country."""
-    cat = sentiment_category("sentiment_score", CORRECTED)
-    return (scored.where(F.col("country_code").isNotNull()).groupBy("country_code").agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.count("sentiment_score").alias("scored_posts"),
-        F.avg("sentiment_score").alias("avg_sentiment_score"),
-        F.count(F.when(cat == "Negative", F.lit(1))).alias("negative"),
-        F.count(F.when(cat == "Neutral", F.lit(1))).alias("neutral"),
-        F.count(F.when(cat == "Positive", F.lit(1))).alias("positive")))
+    return scored.where(F.col("country_code").isNotNull()).groupBy("country_code").agg(*_tone())
 
 
 # ------------------------------------------------------------ hashtags
@@ -80,6 +82,19 @@ def hashtag_sentiment(scored: DataFrame) -> DataFrame:
         F.avg("sentiment_score").alias("avg_sentiment_score")))
 
 
+def hashtag_sentiment_daily(scored: DataFrame) -> DataFrame:
+    """Tone of the posts carrying each tag per UTC day, to see when it turns."""
+    return post_tags(scored.where(_parts_present(DAY))).groupBy("hashtag", *DAY).agg(*_tone())
+
+
+def verified_vs_unverified_activity(scored: DataFrame) -> DataFrame:
+    """Posts, likes and mean score per UTC day of verified authors, of others
+    and of those whose verification is unknown (NULL)."""
+    return scored.groupBy(*DAY, "user_verified").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("likes").alias("total_likes"),
+        F.avg("sentiment_score").alias("avg_sentiment_score"))
+
+
 def hashtag_first_use(posts: DataFrame) -> DataFrame:
     """Earliest post of each tag (ties to the smallest tweet_id) and the
     tag's total posts."""
