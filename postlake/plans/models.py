@@ -95,24 +95,26 @@ def predict_likes(posts: DataFrame, split: str = "2025-03-10 00:00:00", bin_widt
 
 
 def topic_clusters(posts: DataFrame, stop_words: list[str], k: int = 8, top_terms: int = 6,
-                   seed: int = 5) -> DataFrame:
+                   seed: int = 5, rounds: int = 30) -> DataFrame:
     """Cluster posts into ``k`` topics with k-means on L2-normalised TF-IDF
     of their content words (function words and short tokens removed), and
     name each topic by its most frequent words.
 
-    Returns tweet_id, topic, topic_terms."""
+    Returns tweet_id, topic, topic_terms; the latter two are NULL for posts
+    without a content word."""
     stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))]) if stop_words \
         else F.array().cast("array<string>")
     words = F.filter(word_tokens(strip_urls("text")),
                      lambda w: (F.length(w) >= 3) & ~F.array_contains(stops, w)
                      & ~w.rlike(r"^\d+$"))
-    docs = posts.where(has_letter("text")).select("tweet_id", words.alias("words")) \
-        .where(F.size("words") > 0)
+    every = posts.select("tweet_id", words.alias("words"))
+    has_words = F.coalesce(F.size("words") > 0, F.lit(False))
+    docs = every.where(has_words)
     pipe = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         Normalizer(inputCol="tfidf", outputCol="features"),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic", maxIter=30),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic", maxIter=rounds),
     ])
     docs = docs.cache()
     model = pipe.fit(docs)
@@ -125,4 +127,4 @@ def topic_clusters(posts: DataFrame, stop_words: list[str], k: int = 8, top_term
             F.array_sort(F.collect_list(F.struct("r", "w"))), lambda s: s["w"]), " ")
             .alias("topic_terms"))
     out = assigned.join(F.broadcast(terms), "topic").select("tweet_id", "topic", "topic_terms")
-    return out
+    return out.unionByName(every.where(~has_words).select("tweet_id"), allowMissingColumns=True)

@@ -118,3 +118,13 @@ def test_likes_model_beats_tier_median_baseline(spark, data_root):
     model_err = sum(abs(math.log1p(pred[r.tweet_id]) - math.log1p(r.likes)) for r in rows) / len(rows)
     base_err = sum(abs(med.get(r.tier, 0.0) - math.log1p(r.likes)) for r in rows) / len(rows)
     assert model_err < base_err
+
+
+def test_every_post_has_a_topic_row(spark):
+    from postlake.plans.models import topic_clusters
+
+    texts = ["peace talks today", "peace talks again", "football match tonight", "football match won", "", None, "42"]
+    posts = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "tweet_id string, text string")
+    topic = {r.tweet_id: r.topic for r in topic_clusters(posts, ["today"], k=2).collect()}
+    assert len(topic) == len(texts) and topic["4"] is topic["5"] is topic["6"] is None
+    assert None not in [topic[str(i)] for i in range(4)]
