@@ -1,9 +1,10 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosines.
 
 Every vector has a home cell.  It is compared with the vectors at home there and
-in every other cell whose centre is almost as near, so that neighbours on two
-sides of a border still meet.  Cells are compared in blocks of bounded size, and a
-block reports link counts and a spanning forest, never all pairs.
+with those of every cell whose border lies within the angle of a link, so that
+neighbours on two sides of a border always meet.  Cells are compared in blocks of
+bounded size, and a pair of blocks reports link counts and a spanning forest,
+never all pairs.
 """
 
 from __future__ import annotations
@@ -46,11 +47,27 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(rows), dtype=np.float64).reshape(len(rows), -1)
 
 
-def _forest(i: np.ndarray, j: np.ndarray, left: np.ndarray, right: np.ndarray):
-    """Smallest node that each end of the links (left[i], right[j]) reaches
+def cells_in_reach(x: np.ndarray, centres: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Home cell of each unit row of ``x``, and for each cell whether a vector at
+    home there can have a cosine of ``min_cosine`` or more with the row.
+
+    Cells h and c meet in the plane through the origin across h - c.  From a row at
+    home in h, the sine of the angle to that plane is its product with h - c over
+    the length of h - c.  A link reaches across if its own angle is no smaller."""
+    near = x @ centres.T
+    home = near.argmax(axis=1)
+    square = (centres * centres).sum(axis=1)
+    apart = np.sqrt(np.maximum(square[:, None] + square - 2 * centres @ centres.T, 0))
+    reach = np.sqrt(max(0.0, 1 - max(0.0, min_cosine) ** 2))
+    gap = near[np.arange(len(x)), home][:, None] - near
+    return home, gap <= reach * apart[home] + 1e-7      # more than rounding can add
+
+
+def _forest(left: np.ndarray, right: np.ndarray):
+    """Smallest node that each end of the links (left, right) reaches
     through them: nodes and labels."""
-    nodes, at = np.unique(np.concatenate([left[i], right[j]]), return_inverse=True)
-    a, b = at[:len(i)], at[len(i):]
+    nodes, at = np.unique(np.concatenate([left, right]), return_inverse=True)
+    a, b = at[:len(left)], at[len(left):]
     label = np.arange(len(nodes))
     while True:
         low = np.minimum(label[a], label[b])
@@ -63,15 +80,16 @@ def _forest(i: np.ndarray, j: np.ndarray, left: np.ndarray, right: np.ndarray):
         label = new
 
 
-def near_vectors(vectors: DataFrame, min_cosine: float = 0.9, margin: float = 0.15, sample: int = 20_000,
+def near_vectors(vectors: DataFrame, min_cosine: float = 0.9, sample: int = 20_000,
                  cell_size: int = 2000, block: int = 2048, id_col: str = "vec_id",
                  vector_col: str = "embedding") -> DataFrame:
     """Link counts and groups of all vectors with a cosine of ``min_cosine`` or more.
 
     Cell centres are fitted on ``sample`` distinct vectors at most (those with the
-    smallest hashes); every vector is then filed and looked up.  A vector also looks into
-    cells whose centre is at most ``margin`` (in cosine) less near than its own.
-    A link across a wider gap is missed; a wider margin trades time for recall.
+    smallest hashes); every vector is then filed and compared.  No link is missed,
+    whatever the centres.  They only decide how many comparisons are spared: many among
+    vectors in tight groups, few among vectors spread evenly, where the work
+    grows with the square of their number.
 
     Vectors that are NULL, zero, or hold NULL or non-finite components, and those of
     another length than most, link with nothing.  Rows with equal vectors link with each other.
@@ -103,47 +121,46 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.9, margin: float = 0.
 
     @F.arrow_udf("array<int>")
     def cells(column: pa.Array) -> pa.Array:
-        near = _matrix(column) @ centres.value.T
-        best = near.argmax(axis=1)
-        return pa.array([[int(b), *(int(c) for c in np.flatnonzero(row >= row[b] - margin) if c != b)]
-                         for b, row in zip(best, near)], pa.list_(pa.int32()))
-
-    filed = staged.put(nodes.select("node", "unit", "copies", cells("unit").alias("cells")))
-    homes = filed.withColumn("cell", F.element_at("cells", 1)).drop("cells")
-    visits = filed.withColumn("cell", F.explode("cells")).drop("cells")
-    # One row per cell: into how many blocks its residents and its visitors are dealt.
-    blocks = F.broadcast(homes.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("h"))
-                         .join(visits.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("v")),
-                               "cell"))
-
-    def part(n: str):
-        return F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-
-    def every(n: str):
-        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-
-    left = visits.join(blocks, "cell").select("cell", part("v").alias("i"), every("h").alias("j"), "node", "unit")
-    right = homes.join(blocks, "cell").select("cell", every("v").alias("i"), part("h").alias("j"),
-                                               *(F.col(c).alias(c) for c in ("node", "unit", "copies")))
-
-    def compare(a: pa.Table, b: pa.Table) -> pa.Table:
+        home, near = cells_in_reach(_matrix(column), centres.value, min_cosine)
+        return pa.array([[int(h), *(int(c) for c in np.flatnonzero(row) if c != h)]
+                         for h, row in zip(home, near)], pa.list_(pa.int32()))
+
+    filed = staged.put(nodes.select("node", "unit", "copies", cells("unit").alias("cells"))
+                       .withColumn("cell", F.element_at("cells", 1)))
+    # One row per cell: into how many blocks its vectors are dealt.
+    parts = F.broadcast(filed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts")))
+
+    def number(part):
+        return F.col("cell").cast("long") * (1 << 32) + part
+
+    own = filed.join(parts, "cell").withColumn("own", number(F.pmod(F.xxhash64("node"), F.col("parts"))))
+    sent = (own.select("node", "unit", "copies", "own", F.explode("cells").alias("cell")).join(parts, "cell")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("other", number(F.col("part")))
+            .select(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
+                    "own", "node", "unit", "copies"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        own, node, copies = (table.column(c).to_numpy() for c in ("own", "node", "copies"))
+        a, b = table.column("a")[0].as_py(), table.column("b")[0].as_py()
+        left, right = np.flatnonzero(own == a), np.flatnonzero(own == b)
         out = {"node": [], "links": [], "label": []}
-        if a.num_rows and b.num_rows:
-            left_node, right_node = a.column("node").to_numpy(), b.column("node").to_numpy()
-            i, j = np.nonzero(_matrix(a.column("unit")) @ _matrix(b.column("unit")).T >= min_cosine)
-            other = left_node[i] != right_node[j]
-            i, j = i[other], j[other]
+        if len(left) and len(right):
+            x = _matrix(table.column("unit"))
+            i, j = np.nonzero(x[left] @ x[right].T >= min_cosine)
+            if a == b:
+                i, j = i[i < j], j[i < j]
+            i, j = left[i], right[j]
             if len(i):
-                links = np.bincount(i, b.column("copies").to_numpy()[j], minlength=a.num_rows).astype(np.int64)
-                found, label = _forest(i, j, left_node, right_node)
+                links = (np.bincount(i, copies[j], len(node)) + np.bincount(j, copies[i], len(node))).astype(np.int64)
+                found, label = _forest(node[i], node[j])
                 some = np.flatnonzero(links)
-                out = {"node": np.concatenate([left_node[some], found]),
+                out = {"node": np.concatenate([node[some], found]),
                        "links": np.concatenate([links[some], np.zeros(len(found), np.int64)]),
-                       "label": np.concatenate([left_node[some], label])}
+                       "label": np.concatenate([node[some], label])}
         return pa.table({c: pa.array(v, pa.int64()) for c, v in out.items()})
 
-    found = staged.put(left.groupBy("cell", "i", "j").cogroup(right.groupBy("cell", "i", "j")).applyInArrow(
-        compare, "node bigint, links bigint, label bigint"))
+    found = staged.put(sent.groupBy("a", "b").applyInArrow(compare, "node bigint, links bigint, label bigint"))
     groups = connected_components(nodes.select("node"), found.select(F.col("node").alias("src"), F.col("label").alias("dst")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = staged.put(nodes.join(groups, "node").join(counts, "node", "left")

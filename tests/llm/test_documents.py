@@ -173,6 +173,28 @@ def test_near_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(302, 307))
 
 
+def near_groups(x, ids):
+    """Links and smallest reachable id of every row of ``x``, by comparing all pairs."""
+    m = x / np.linalg.norm(x, axis=1, keepdims=True)
+    link = m @ m.T >= 0.9
+    group = np.array(ids)
+    while (low := np.where(link, group, group.max()).min(axis=1)).tolist() != group.tolist():
+        group = low
+    return {i: (int(n) - 1, int(g)) for i, n, g in zip(ids, link.sum(axis=1), group)}
+
+
+def test_vectors_meet_across_cell_borders(spark):
+    r = np.random.default_rng(3)
+    x = [np.eye(16)[i % 16] + r.normal(size=16) * 0.02 for i in range(640)]
+    near, far = np.cos(np.pi / 4 - 0.22), np.sin(np.pi / 4 - 0.22)      # 0.44 apart: a cosine of 0.905
+    for i in range(16):
+        for j in range(i):
+            x += [near * np.eye(16)[i] + far * np.eye(16)[j], far * np.eye(16)[i] + near * np.eye(16)[j]]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = vectors.near_vectors(df, cell_size=25, block=16).collect()
+    assert {g.vec_id: (g.n_links, g.component_id) for g in got} == near_groups(np.array(x), range(len(x)))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for out in (simhash.near_duplicates(docs), simhash.drop_near_duplicates(docs), substrings.remove_repeats(docs),
