@@ -14,6 +14,9 @@ Finding equal strings takes two steps.
 
 Documents are dealt into blocks and anchors into buckets, both of bounded size
 however large the input is.  They exchange arrays, not a row for each position.
+A block sends equal text around an anchor once, for its earliest document.  An
+anchor so common that its surroundings could fill a bucket is not used as a key:
+each window that has it is filed under a hash of the whole window.
 """
 
 from __future__ import annotations
@@ -76,6 +79,16 @@ def anchor_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nda
     return starts + nth * _LONGEST_RUN, np.minimum(left - nth * _LONGEST_RUN, _LONGEST_RUN), keys
 
 
+def window_keys(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the whole window at each of ``starts``."""
+    words, key = _words(data, 0, len(data) - 8), np.zeros(len(starts), dtype=np.uint64)
+    for at in (*range(0, length - 8, 8), length - 8):
+        key ^= key >> np.uint64(29)
+        key += words[starts + at]
+        key *= _STEP
+    return key ^ key >> np.uint64(32)
+
+
 def equal_windows(text: np.ndarray, length: int) -> np.ndarray:
     """For every position, the class of its window of ``length`` bytes (at
     most 64).  ``text`` counts as a ring."""
@@ -172,6 +185,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n = max(1, -(-size // block_bytes))
+    most = max(1, block_bytes // (_LONGEST_RUN + length))      # pieces of text that a bucket has room for
     doc_id, digest = F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)), F.xxhash64(text)
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     block = F.pmod(F.xxhash64(doc_id, digest), F.lit(n)).alias("block")
@@ -188,12 +202,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
         keys, owner = keys[order], owner[order]
         new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
         begin = np.flatnonzero(new)
+        runs = np.diff(begin, append=len(keys)).astype(np.uint32)
         many = (np.minimum.reduceat(owner, begin) < np.maximum.reduceat(owner, begin)) if len(keys) else new
         keys = keys[begin]
         order, found, at = _deal(keys, n)
         return pa.table({"bucket": pa.array(found), "block": pa.array([number] * len(found), pa.int64()),
                          "keys": pa.array([pack(keys[order[a:b]]) for a, b in zip(at, at[1:])], pa.binary()),
-                         "many": pa.array([pack(many[order[a:b]]) for a, b in zip(at, at[1:])], pa.binary())})
+                         "many": pa.array([pack(many[order[a:b]]) for a, b in zip(at, at[1:])], pa.binary()),
+                         "runs": pa.array([pack(runs[order[a:b]]) for a, b in zip(at, at[1:])], pa.binary())})
 
     def repeated(table: pa.Table) -> pa.Table:
         (keys, cut), many = unpack_rows(table, "keys", np.uint64), _array(table, "many", bool)
@@ -201,8 +217,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
         again = counts > 1
         again[same[many]] = True
         keep = again[same]
-        out = [pack(keys[a:b][keep[a:b]]) for a, b in zip(cut, cut[1:])]
-        return pa.table({"block": table.column("block"), "keys": pa.array(out, pa.binary())})
+        common = keep & (np.bincount(same, _array(table, "runs", np.uint32), len(counts)) > most)[same]
+        return pa.table({"block": table.column("block")} | {
+            name: pa.array([pack(keys[a:b][which[a:b]]) for a, b in zip(cut, cut[1:])], pa.binary())
+            for name, which in (("keys", keep), ("common", common))})
 
     def contexts(table: pa.Table, known: pa.Table) -> pa.Table:
         shape = ("bucket", "block", "starts", "counts", "keys", "docs", "data")
@@ -214,10 +232,31 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
         pick = np.isin(keys, _array(known, "keys", np.uint64))
         starts, counts, keys = starts[pick], counts[pick], keys[pick]
         owner = ids[np.searchsorted(ends, starts, side="right")]
-        by_key = np.argsort(keys, kind="stable")    # equal pieces side by side compress well
-        starts, counts, keys, owner = (x[by_key] for x in (starts, counts, keys, owner))
+        raw, copies = data.tobytes(), []
+
+        def distinct(starts, counts, keys, owner):
+            """One of each piece of text, in its earliest document; the others are noted as copies."""
+            order = np.lexsort((owner, keys))       # similar pieces side by side compress well
+            starts, counts, keys, owner = (x[order] for x in (starts, counts, keys, owner))
+            seen = {}
+            of = np.fromiter((seen.setdefault(raw[s:s + c], i) for i, (s, c) in enumerate(
+                zip(starts.tolist(), (counts + length - 1).tolist()))), np.int64, len(starts))
+            one = of == np.arange(len(of))
+            copies.append(np.stack([starts, starts[of], counts])[:, ~one])
+            return starts[one], counts[one], keys[one], owner[one]
+
+        pieces = distinct(starts, counts, keys, owner)
+        common = np.isin(pieces[2], _array(known, "common", np.uint64))
+        if common.any():
+            starts, counts, _, owner = (x[common] for x in pieces)
+            single = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            windows = distinct(single, np.ones_like(single), window_keys(data, single, length), np.repeat(owner, counts))
+            pieces = [np.concatenate([x[~common], y]) for x, y in zip(pieces, windows)]
+        starts, counts, keys, owner = pieces
         order, found, at = _deal(keys, n)
-        raw, rows = data.tobytes(), []
+        none = pack(np.zeros(0, np.uint8))
+        # Copies stay with their block: they pass by the buckets in one of their own.
+        rows = [(n + number, number, none, none, none, none, pack(np.hstack(copies).astype(np.uint32).ravel()))]
         for bucket, a, b in zip(found.tolist(), at, at[1:]):
             o = order[a:b]
             rows.append((bucket, number, pack(starts[o].astype(np.uint32)), pack(counts[o].astype(np.uint8)),
@@ -227,6 +266,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
                          for i, c in enumerate(shape)})
 
     def compare(table: pa.Table) -> pa.Table:
+        none = pack(np.zeros(0, np.uint32))
+        if table.column("bucket")[0].as_py() >= n:
+            return pa.table({"block": table.column("block"), "windows": pa.array([none] * table.num_rows, pa.binary()),
+                             "copies": table.column("data")})
         counts, rows = unpack_rows(table, "counts", np.uint8)
         counts = counts.astype(np.int64)
         places, owner = _array(table, "starts", np.uint32).astype(np.int64), _array(table, "docs", np.int64)
@@ -240,16 +283,26 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
             w = np.sort(window[a:b][hit[a:b]])
             edge = np.flatnonzero(np.diff(w) != 1)
             first, last = np.append(w[:1], w[edge + 1]), np.append(w[edge], w[-1:])
-            out.append(pack(np.stack([first, last + length]).T.astype(np.uint32).ravel()))
-        return pa.table({"block": table.column("block"), "spans": pa.array(out, pa.binary())})
+            out.append(pack(np.stack([first, last + 1]).T.astype(np.uint32).ravel()))
+        return pa.table({"block": table.column("block"), "windows": pa.array(out, pa.binary()),
+                         "copies": pa.array([none] * len(out), pa.binary())})
 
     def assemble(table: pa.Table, found: pa.Table) -> pa.Table:
-        table, data, ends, _ = _block(table)
-        spans = _array(found, "spans", np.uint32).reshape(-1, 2).astype(np.int64)
+        table, data, ends, ids = _block(table)
+        runs = _array(found, "windows", np.uint32).reshape(-1, 2).astype(np.int64)
         depth = np.zeros(len(data) + 1, dtype=np.int32)
-        np.add.at(depth, spans[:, 0], 1)
-        np.add.at(depth, spans[:, 1], -1)
-        gone = np.cumsum(depth)[:-1] > 0
+        np.add.at(depth, runs[:, 0], 1)
+        np.add.at(depth, runs[:, 1], -1)
+        hit = np.cumsum(depth, dtype=np.int32)[:-1] > 0
+        starts, of, counts = _array(found, "copies", np.uint32).reshape(3, -1).astype(np.int64)
+        late = ids[np.searchsorted(ends, starts, side="right")] > ids[np.searchsorted(ends, of, side="right")]
+        for _ in range(2):      # a piece may be a copy of one whose windows are copies themselves
+            for k in range(counts.max(initial=0)):
+                on = counts > k
+                hit[starts[on] + k] = hit[of[on] + k] | late[on]
+        depth = np.cumsum(hit, dtype=np.int32)
+        depth[length:] -= depth[:-length].copy()
+        gone = depth > 0
         kept, removed, runs, begin = [], [], [], 0
         for end in ends.tolist():
             g = gone[begin:end]
@@ -262,13 +315,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
                          "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()),
                          "kept": pa.array(kept, pa.binary())})
 
-    keys = (blocks.applyInArrow(anchors, "bucket bigint, block bigint, keys binary, many binary")
-            .groupBy("bucket").applyInArrow(repeated, "block bigint, keys binary"))
+    keys = (blocks.applyInArrow(anchors, "bucket bigint, block bigint, keys binary, many binary, runs binary")
+            .groupBy("bucket").applyInArrow(repeated, "block bigint, keys binary, common binary"))
     runs = blocks.cogroup(keys.groupBy("block")).applyInArrow(
         contexts, "bucket bigint, block bigint, starts binary, counts binary, keys binary, docs binary, data binary")
-    spans = runs.groupBy("bucket").applyInArrow(compare, "block bigint, spans binary")
+    windows = runs.groupBy("bucket").applyInArrow(compare, "block bigint, windows binary, copies binary")
     kind = whole.schema["row"].dataType.simpleString()
-    return blocks.cogroup(spans.groupBy("block")).applyInArrow(
+    return blocks.cogroup(windows.groupBy("block")).applyInArrow(
         assemble, f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

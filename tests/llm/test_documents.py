@@ -61,9 +61,8 @@ def test_every_close_fingerprint_is_found(spark, bits):
     assert {frozenset(p) for p in zip(signed[:40], signed[40:])} <= found
 
 
-def test_removed_bytes(spark):
-    rows = corpus()
-    got = substrings.remove_repeats(spark.createDataFrame(rows, SCHEMA), block_bytes=2000).select(
+def check_removed_bytes(spark, rows, block_bytes):
+    got = substrings.remove_repeats(spark.createDataFrame(rows, SCHEMA), block_bytes=block_bytes).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)).collect()
     last = 1 << 62
     data = [((r[0] if r[0] is not None else last), (r[1] or "").encode()) for r in rows]
@@ -83,6 +82,29 @@ def test_removed_bytes(spark):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
+def test_removed_bytes(spark):
+    check_removed_bytes(spark, corpus(), 2000)
+
+
+@pytest.mark.parametrize("what", ["passage", "rule"])
+def test_common_text_does_not_fill_a_bucket(spark, monkeypatch, what):
+    r, real = random.Random(8), substrings._covered
+
+    def prose(n):
+        return "".join(r.choices("abcdefgh", k=n))
+
+    passage = prose(70)
+    texts = ([prose(200) + passage + prose(200) for _ in range(3000)] if what == "passage" else
+             ["-" * 100_000, "x" + "-" * 200_000, "-" * 60, *(prose(200) for _ in range(100))])
+
+    def bounded(starts, ends, docs, counts, keys, data, length):
+        assert len(data) < 100_000, f"{len(data)} bytes in one bucket"
+        return real(starts, ends, docs, counts, keys, data, length)
+
+    monkeypatch.setattr(substrings, "_covered", bounded)
+    check_removed_bytes(spark, [(i, t, "x", "y", "z", 1) for i, t in enumerate(texts)], 20_000)
+
+
 def test_repeated_lines(spark):
     rows = [(1, "the quick brown fox jumps over it\nshort one\n\nkeep this"),
             (2, "the quick red fox jumps over it\nshort two\n\nshort one"),   # one word replaced
