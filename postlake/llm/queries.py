@@ -6,10 +6,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.llm import bpe, katz, lines, packing, quality, shards, simhash, substrings, vectors
+from postlake.llm import (bpe, centroids, infilling, katz, lines, packing, quality, secrets, shards, simhash,
+                          substrings, vectors)
+from postlake.session import Staged
 from postlake.sources.tables import read_table
 
 
@@ -85,3 +87,40 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents under a model learned from four fifths of them."""
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
     return katz.score(read_table(spark, data_dir, "documents"), fold == 1)
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of all documents rewritten for infilling, and of the texts restored from them."""
+    done = infilling.fill_in_middle(read_table(spark, data_dir, "documents"))
+    back = infilling.restore(F.col("form"), F.col("output"))
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the inertia of the cluster and of all."""
+    found = Staged(spark, "clusters").put(centroids.cluster_vectors(read_table(spark, data_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256).alias("centroid_sha256")))
+    of_cluster = found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("own"))
+    inertia = of_cluster.select("cluster", F.col("own").try_cast("long").alias("cluster_inertia"),
+                                F.sum("own").over(Window.partitionBy()).try_cast("long").alias("inertia"))
+    return found.join(F.broadcast(inertia), "cluster").select(   # one row for each of the 16 clusters
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    base = [rule.kind for rule in secrets.BASE_RULES]
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(listed(of(*base)).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
