@@ -113,8 +113,9 @@ def trigram_index(docs: DataFrame, trigrams: list[str], text_col: str = "text")
     text = F.col(text_col).cast("string")
     texts = docs.select(F.xxhash64(text).alias("text_key"), F.lower(text).alias("folded"))
     held = F.array_compact(F.array(*[F.when(F.contains("folded", F.lit(t)), F.lit(t)) for t in trigrams]))
-    return (texts.select("text_key", held.alias("held")).where(F.size("held") > 0)
-            .groupBy("text_key", "held").agg(F.lit(1)).select("text_key", F.explode("held").alias("trigram")))
+    # A plain explode would have Spark filter by the array first, and fold the text anew for each trigram.
+    return (texts.select("text_key", held.alias("held")).groupBy("text_key", "held").agg(F.lit(1))
+            .select("text_key", F.explode_outer("held").alias("trigram")).where("trigram IS NOT NULL"))
 
 
 def candidates(index: DataFrame, queries: dict[str, list[list[list[str]]]]) -> DataFrame:
