@@ -20,14 +20,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.bpe import PATTERN
+from postlake.llm.bpe import PATTERN, ByteBPE
 from postlake.llm.chunks import Memo, chunks
 from postlake.session import ship_package
 
 
+_LONG = 50_000      # the library's pattern matcher runs out of stack on much longer white space
+
+
 class LibraryTokenizer:
     """Ids of whole texts by the ``tiktoken`` library and a rank file.  Names of
-    special tokens in a text count as ordinary text."""
+    special tokens in a text count as ordinary text.  Very long stretches without
+    a word after a space are left to this package's own encoder, which gives the
+    same ids."""
 
     def __init__(self, tokens: list[bytes], pattern: str = PATTERN):
         self.tokens, self.pattern, self._model = tokens, pattern, None
@@ -40,15 +45,21 @@ class LibraryTokenizer:
             from tiktoken import Encoding
             self._model = Encoding("ranks", pat_str=self.pattern, special_tokens={},
                                    mergeable_ranks={t: i for i, t in enumerate(self.tokens)})
-            self._memo = Memo()
+            self._memo, self._own = Memo(), None
         parts, memo, one = chunks(text), self._memo, self._model.encode_ordinary
-        found = {c: array("i", one(c)).tobytes() for c in set(parts) if c not in memo}
+        found = {c: array("i", one(c)).tobytes() if len(c) <= _LONG else self._long(c)
+                 for c in set(parts) if c not in memo}
         if not found:
             return b"".join(map(memo.__getitem__, parts))
         out = b"".join([found[c] if c in found else memo[c] for c in parts])
         memo.keep(found)
         return out
 
+    def _long(self, chunk: str) -> bytes:
+        if self._own is None:
+            self._own = ByteBPE(self.tokens, self.pattern)
+        return self._own.encode(chunk)
+
 
 class OpenWindows:
     """Open windows by remaining room, in a segment tree of counts."""

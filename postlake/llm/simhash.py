@@ -95,15 +95,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """Keep one row of every near-duplicate group, with all its columns: that
-    with the smallest id, and among equal or missing ids the smallest text."""
+    with the smallest id (NULL comes last), and among equal ids that with the
+    smallest hash.
+
+    Ids, fingerprints and hashes decide which rows stay, so texts are read twice
+    but at most moved once."""
     ship_package(docs.sparkSession)
     staged = Staged(docs.sparkSession, "simhash")
-    doc_id, text = F.col(id_col).cast("long"), F.col(text_col).cast("string")
-    print_of = _signer(shingle)(text)
-    groups = staged.put(_groups(staged.put(docs.select(doc_id.alias("doc_id"), print_of.alias("fp"))),
-                                staged, max_bits))
-    rows = docs.select(doc_id.alias("doc_id"), text.alias("text"), F.struct("*").alias("row"),
-                       print_of.alias("fp"))
-    first = join_spread(rows, groups, "fp").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return (first.groupBy("component").agg(F.min_by("row", F.struct("text", F.hash("row"))).alias("row"))
-            .select("row.*"))
+    key = [F.col(id_col).cast("long").alias("_id"), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("_digest")]
+    rows = staged.put(docs.select(*key, _signer(shingle)(F.col(text_col).cast("string")).alias("fp"))
+                      .groupBy("fp", "_id", "_digest").agg(F.count(F.lit(1)).alias("copies")))
+    first = F.min(F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_digest", "copies"))
+    prints = staged.put(rows.groupBy("fp").agg(first.alias("first")))
+    groups = connected_components(prints.select(F.col("fp").alias("node")), _links(prints, max_bits))
+    kept = staged.put(prints.join(groups.withColumnRenamed("node", "fp"), "fp").groupBy("component")
+                      .agg(F.min("first").alias("first")).select("first._id", "first._digest", "first.copies"))
+
+    def look_up(keys: DataFrame) -> DataFrame:
+        keys = keys.select(F.col("_id").alias("k"), F.col("_digest").alias("d"))
+        return docs.select(F.struct("*").alias("row"), *key).join(
+            keys, F.col("_id").eqNullSafe(F.col("k")) & (F.col("_digest") == F.col("d")), "left_semi")
+
+    single = look_up(kept.where("copies = 1")).select("row.*")
+    # Rows that are equal in every column share a key; one of them stays.
+    repeated = look_up(staged.put(kept.where("copies > 1"))).groupBy("_id", "_digest").agg(F.first("row").alias("row"))
+    return single.union(repeated.select("row.*"))

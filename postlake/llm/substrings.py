@@ -32,6 +32,7 @@ from postlake.session import ship_package
 
 GRAM = 24
 _LONGEST_RUN = 64
+_SORTED_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -153,7 +154,12 @@ def _covered(starts, ends, docs, counts, keys, data, length) -> tuple[np.ndarray
     earliest = np.repeat(first, width)
     key, forms = np.unique(keys[one], return_inverse=True, return_counts=True)[1:]
     various = np.flatnonzero(forms[key] > 1)    # anchors seen in one form only need no comparing
-    if len(various):
+    various = various[np.argsort(key[various], kind="stable")]
+    sizes = np.cumsum(ends[one[various]] - starts[one[various]])
+    # Windows of different anchors differ, so a part of the anchors at a time bounds the memory for sorting.
+    edge = np.flatnonzero(np.diff(key[various], prepend=-1))
+    part = np.unique((sizes[edge] - 1) // _SORTED_BYTES, return_index=True)[1] if len(edge) else edge
+    for various in np.split(various, edge[part][1:]) if len(edge) else ():
         pieces = [raw[a:b] for a, b in zip(starts[one[various]].tolist(), ends[one[various]].tolist())]
         place = np.cumsum([0, *map(len, pieces)])[:-1]
         classes = equal_windows(np.frombuffer(b"".join(pieces), dtype=np.uint8), length)

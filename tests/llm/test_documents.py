@@ -49,6 +49,7 @@ def test_simhash_groups(spark):
     assert sorted(map(tuple, simhash.near_duplicates(docs).collect()), key=str) == want
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes and kept.count() == len(set(group))
+    assert simhash.drop_near_duplicates(docs.union(docs)).count() == len(set(group))
 
 
 @pytest.mark.parametrize("bits", [1, 2, 3])

@@ -95,3 +95,16 @@ def test_empty_tables(spark):
     tokens = [bytes([i]) for i in range(256)]
     assert packing.pack_documents(docs, tokens).count() == packing.token_matrices(docs, tokens).count() == 0
     assert bpe.encode_documents(docs, tokens).count() == 0
+
+
+def test_long_white_space_packs_and_restores(spark):
+    import tiktoken
+
+    tokens = bpe.read_ranks(vocabulary("byte_bpe_50k.tiktoken"))
+    text = "a" + "\n" * 2_000_000 + " b"
+    packed = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), tokens).orderBy("start")
+    ids = np.frombuffer(b"".join(r.token_ids for r in packed.collect()), dtype="<i4")
+    assert b"".join(tokens[i] for i in ids[:-1]).decode() == text
+    short = "a" + "\n" * 60_000 + " b"
+    library = tiktoken.Encoding("ranks", pat_str=bpe.PATTERN, special_tokens={}, mergeable_ranks={t: i for i, t in enumerate(tokens)})
+    assert np.frombuffer(packing.LibraryTokenizer(tokens).encode(short), "<i4").tolist() == library.encode_ordinary(short)
