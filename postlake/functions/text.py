@@ -17,7 +17,7 @@ FIRST_HASHTAG = r"#(\w+)"
 # A link as the cleaning rules see it: 'http' and the rest of the word.
 LINK = r"http\S+"
 # A mention as the corrected rules see it: '@' not glued to a preceding word.
-MENTION = r"(?<![A-Za-z0-9_])@(\w+)"
+MENTION = r"(?<![\p{L}\p{N}_])@(\w+)"
 
 
 def _c(col) -> Column:
@@ -43,7 +43,7 @@ def strip_mentions(text, corrected: bool = False) -> Column:
     As written this also cuts into e-mail addresses ('a@b.com' -> 'a.com');
     the corrected form keeps an '@' that directly follows a word character.
     """
-    pattern = r"(?<![A-Za-z0-9_])@\w+" if corrected else r"@\w+"
+    pattern = MENTION if corrected else r"@\w+"
     return F.regexp_replace(_c(text), pattern, "")
 
 

@@ -5,7 +5,7 @@ UTC wall-clock time, so year/month/day/hour are UTC parts whatever the
 session time zone is.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.schemas import HOUR_PARTS
@@ -80,5 +80,16 @@ def hour_key(year="year", month="month", day="day", hour="hour") -> Column:
             + _c(day) * 100 + _c(hour))
 
 
+def within_hours(hours: DataFrame) -> Column:
+    """A condition on the hour parts: true for the hours in ``hours``.
+
+    It holds literals only, so a scan skips all other hour partitions.  Rows
+    without complete hour parts count as one more hour.  ``hours`` is reduced to
+    distinct hours first, of which a century has fewer than a million."""
+    key = F.coalesce(hour_key(), F.lit(-1))
+    found = [r[0] for r in hours.select(key.cast("bigint")).distinct().collect()]
+    return key.isin(found) if found else F.lit(False)
+
+
 __all__ = ["HOUR_PARTS", "parse_iso_utc", "render_utc", "hour_parts",
-           "created_at_ntz", "hour_start", "hour_key", "instant_to_utc_ntz"]
+           "created_at_ntz", "hour_start", "hour_key", "instant_to_utc_ntz", "within_hours"]

@@ -43,11 +43,15 @@ def global_row_number(df: DataFrame, order: list, out: str = "row_no") -> DataFr
     once, because a second run of the sort may cut the ranges elsewhere.  The
     stored rows give each partition's count and so its offset (one row per
     partition, so its size is bounded by the partition count).  Rows equal in
-    every key take consecutive numbers in any order.
+    every key take consecutive numbers in any order.  So the stretch of input
+    that a row comes from is the last sort key, and many equal rows, such as
+    those that could not be parsed, are sorted by many tasks.
     """
+    stretch = F.shiftright(F.monotonically_increasing_id(), 14)
     rows = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
     placed = Staged(df.sparkSession, "numbered").put(
-        df.orderBy(*order).select(rows, F.monotonically_increasing_id().alias("place")))
+        df.withColumn("_stretch", stretch).orderBy(*order, "_stretch")
+        .select(rows, F.monotonically_increasing_id().alias("place")))
     part = F.shiftright("place", 33)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))

@@ -99,7 +99,7 @@ _LANDING_COLS = ("created_at, text, likes, retweet_count, impression_count, twee
 _CLEAN_AS_WRITTEN = (r"regexp_replace(regexp_replace(regexp_replace(text, 'http\S+', '', 'g'),"
                      r" '@\w+', '', 'g'), '[ \t\n\x0B\f\r]+', ' ', 'g')")
 _CLEAN_CORRECTED = (r"trim(regexp_replace(regexp_replace(regexp_replace(text, 'http\S+', '', 'g'),"
-                    r" '(^|[^A-Za-z0-9_])@\w+', '\1', 'g'), '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ')")
+                    r" '(^|[^\p{L}\p{N}_])@\w+', '\1', 'g'), '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ')")
 
 DEDUPE_LANDING_SQL = f"WITH {_DEDUP} SELECT {_LANDING_COLS} FROM dedup"
 
@@ -441,7 +441,7 @@ FROM landing_posts GROUP BY ALL"""
 MOST_MENTIONED_ACCOUNTS_SQL = rf"""
 WITH {_DEDUP},
 m AS (SELECT DISTINCT tweet_id, user_id, lower(h) AS handle FROM (
-        SELECT tweet_id, user_id, unnest(regexp_extract_all(text, '(?:^|[^A-Za-z0-9_])@(\w+)', 1)) AS h
+        SELECT tweet_id, user_id, unnest(regexp_extract_all(text, '(?:^|[^\p{{L}}\p{{N}}_])@(\w+)', 1)) AS h
         FROM dedup WHERE text IS NOT NULL)),
 k AS (SELECT DISTINCT lower(user_name) AS handle FROM landing_posts WHERE user_name IS NOT NULL)
 SELECT m.handle, count(*) AS posts, count(DISTINCT m.user_id) AS authors,
@@ -674,3 +674,63 @@ n AS (SELECT *, sum(nw) OVER (PARTITION BY author_id ORDER BY created_utc
 SELECT author_id AS user_id, timezone('UTC', min(created_utc)) AS session_start,
        timezone('UTC', max(created_utc)) AS session_end, count(*) AS posts
 FROM n GROUP BY author_id, sid"""
+
+# ------------------------------------------------------------ surges and accounts
+
+EVENT_HOURS_SQL = f"""
+WITH {_DEDUP}, {_scored('dedup')}, {_TAGS},
+p AS (SELECT tweet_id, sentiment_score, make_timestamp(year, month, day, hour, 0, 0) AS ts FROM scored
+      WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND hour IS NOT NULL),
+cal AS (SELECT unnest(generate_series((SELECT min(ts) FROM p), (SELECT max(ts) FROM p), INTERVAL 1 HOUR)) AS ts),
+c AS (SELECT cal.ts, count(p.ts) AS posts FROM cal LEFT JOIN p ON p.ts = cal.ts GROUP BY cal.ts),
+w AS (SELECT ts, posts, avg(posts) OVER b AS m, stddev_pop(posts) OVER b AS s, count(*) OVER b AS n FROM c
+      WINDOW b AS (ORDER BY ts ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)),
+e AS (SELECT * FROM w WHERE n = 24 AND posts > m + 3 * s + 1e-9),
+tag AS (SELECT e.ts, t.hashtag, sum(CASE WHEN p.ts = e.ts THEN 24 ELSE -1 END) AS rise, bool_or(p.ts = e.ts) AS used
+        FROM e JOIN p ON p.ts <= e.ts AND p.ts >= e.ts - INTERVAL 24 HOUR JOIN tags t ON t.tweet_id = p.tweet_id
+        GROUP BY ALL)
+SELECT CAST(year(e.ts) AS INTEGER) AS year, CAST(month(e.ts) AS INTEGER) AS month, CAST(day(e.ts) AS INTEGER) AS day,
+       CAST(hour(e.ts) AS INTEGER) AS hour, e.posts, e.m AS expected_posts,
+       (SELECT first(hashtag ORDER BY rise DESC, hashtag) FROM tag WHERE tag.ts = e.ts AND used) AS driving_hashtag,
+       (SELECT avg(sentiment_score) FROM p WHERE p.ts = e.ts) AS avg_sentiment_score,
+       (SELECT avg(sentiment_score) FROM p WHERE p.ts < e.ts AND p.ts >= e.ts - INTERVAL 24 HOUR) AS prior_sentiment_score
+FROM e"""
+
+HASHTAG_SPREADERS_SQL = rf"""
+WITH {_DEDUP}, {_TAGS},
+first_use AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT lower(user_name) AS account, hashtag, created_at, text, row_number() OVER (
+    PARTITION BY lower(user_name), hashtag ORDER BY created_at, tweet_id) AS rn
+  FROM dedup JOIN tags USING (tweet_id) WHERE user_name IS NOT NULL AND created_at IS NOT NULL) WHERE rn = 1),
+m AS (SELECT DISTINCT account, hashtag, created_at, lower(h) AS handle FROM (
+  SELECT *, unnest(regexp_extract_all(text, '(?:^|[^\p{{L}}\p{{N}}_])@(\w+)', 1)) AS h FROM first_use))
+SELECT m.handle, count(*) AS adoptions, count(DISTINCT m.hashtag) AS hashtags
+FROM m JOIN first_use o ON o.account = m.handle AND o.hashtag = m.hashtag AND o.created_at < m.created_at
+WHERE m.account <> m.handle GROUP BY m.handle"""
+
+AUTOMATION_SIGNALS_SQL = rf"""
+WITH {_DEDUP},
+p AS (SELECT user_id, tweet_id, CAST(created_at AS TIMESTAMP) AS ts, text, nullif(lower({_CLEAN_CORRECTED}), '') AS form
+      FROM dedup WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+q AS (SELECT *, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY user_id ORDER BY ts)) / 1e6 AS gap,
+             count(*) OVER (PARTITION BY user_id, form) AS copies FROM p)
+SELECT user_id, count(*) AS posts, CAST(count(DISTINCT hour(ts)) AS INTEGER) AS hours_of_day,
+       count(*) FILTER (WHERE form IS NOT NULL AND copies > 1) AS repeated_posts,
+       count(*) FILTER (WHERE regexp_matches(text, '(?i)https?://[^\s/?#:]')) AS link_posts,
+       avg(gap) AS mean_gap_seconds, stddev_pop(gap) AS gap_stddev_seconds
+FROM q GROUP BY user_id"""
+
+AUTHOR_COUNTRIES_SQL = rf"""
+WITH {_DEDUP}, {_LATEST},
+n AS (SELECT country_code, unnest([country_name, city, split_part(city, ',', 1)]) AS name FROM dedup
+      WHERE country_code IS NOT NULL),
+norm AS (SELECT country_code, trim(regexp_replace(lower(name), '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ') AS name FROM n),
+known AS (SELECT name, min(country_code) AS country_code FROM norm WHERE name <> '' GROUP BY name
+          HAVING count(DISTINCT country_code) = 1),
+placed AS (SELECT user_id, first(country_code ORDER BY c DESC, country_code) AS country_code FROM (
+  SELECT user_id, country_code, count(*) AS c FROM dedup WHERE country_code IS NOT NULL GROUP BY ALL) GROUP BY user_id)
+SELECT l.user_id, (SELECT count(*) FROM dedup d WHERE d.user_id = l.user_id) AS posts,
+       coalesce(p.country_code, k.country_code) AS country_code,
+       CASE WHEN p.country_code IS NOT NULL THEN 'place' WHEN k.country_code IS NOT NULL THEN 'profile' END AS basis
+FROM latest l LEFT JOIN placed p ON p.user_id = l.user_id
+LEFT JOIN known k ON k.name = trim(regexp_replace(lower(l.user_location), '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ')"""

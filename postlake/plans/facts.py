@@ -129,19 +129,24 @@ def top_influencers(landing: DataFrame, mode: str = AS_WRITTEN, k: int = 10,
                             "user_location", "user_followers_count").distinct())
         counts = (landing.where(F.col("user_id").isNotNull() & F.col("tweet_id").isNotNull())
                   .groupBy("user_id").agg(F.count_distinct("tweet_id").alias("tweet_count")))
-        ties = ["user_id", "Full_UserName", "user_location", "user_followers_count"]
     else:
         posts = _posts(landing, deduplicated)
         profiles = latest_profiles(posts).where(F.col("user_followers_count") >= min_followers) \
             .select("user_id", "Full_UserName", "user_location", "user_followers_count")
         counts = posts.where(F.col("user_id").isNotNull()).groupBy("user_id") \
             .agg(F.count(F.lit(1)).alias("tweet_count"))
-        ties = ["user_id"]
     ranked = profiles.join(counts, "user_id", "left") \
         .withColumn("tweet_count", F.coalesce("tweet_count", F.lit(0)).cast("bigint"))
-    return (ranked.orderBy(F.col("tweet_count").desc(), *[F.col(c).asc_nulls_first() for c in ties])
-            .limit(k).select("user_id", "Full_UserName", "user_location",
-                             "user_followers_count", "tweet_count"))
+    return top_authors(ranked, k, min_followers)
+
+
+def top_authors(authors: DataFrame, k: int = 10, min_followers: int = 10000) -> DataFrame:
+    """The ``k`` author profiles with the most posts among those with at least
+    ``min_followers``; ``authors`` holds a ``tweet_count`` for each profile."""
+    columns = ["user_id", "Full_UserName", "user_location", "user_followers_count"]
+    return (authors.where(F.col("user_followers_count") >= min_followers)
+            .orderBy(F.col("tweet_count").desc(), *[F.col(c).asc_nulls_first() for c in columns])
+            .limit(k).select(*columns, "tweet_count"))
 
 
 # ------------------------------------------------------------------ F5

@@ -12,6 +12,7 @@ from postlake.operators.bands import AS_WRITTEN, CORRECTED, check_mode, influenc
 from postlake.operators.posts import dedupe_landing, latest_profiles
 from postlake.plans import facts
 from postlake.plans import jobs
+from postlake.plans.refresh import store_state
 from postlake.schemas import HOUR_PARTS, LANDING, POST_LINES
 from postlake.session import Staged, new_work_dir
 from postlake.sources import lines as L
@@ -157,7 +158,8 @@ def build_warehouse_tables(spark: SparkSession, landing: DataFrame, lexicon: Dat
     dimension and the latest-profile user table are rebuilt whole), band
     tables are replaced, and each report is replaced as a whole managed
     table.  The scored posts are materialised once and shared by every
-    report that needs scores.  Returns (table_name, row_count)."""
+    report that needs scores.  A corrected build also stores what
+    :mod:`postlake.plans.refresh` needs.  Returns (table_name, row_count)."""
     check_mode(mode)
     staged = Staged(spark, "shared-posts")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{root}/{db}.db'")
@@ -188,6 +190,8 @@ def build_warehouse_tables(spark: SparkSession, landing: DataFrame, lexicon: Dat
     store_dim("influential_categories_raw", influence_bands(spark), partitioned=False)
 
     scored = staged.put(facts.scored_posts(posts, lexicon, function_words, mode, deduplicated=corrected))
+    if corrected:
+        store_state(scored, root)
     sb = spark.table(f"`{db}`.sentiment_dimension")
     ib = spark.table(f"`{db}`.influential_categories_raw")
     dd = dict(deduplicated=corrected)

@@ -20,7 +20,7 @@ from postlake.operators.sentiment import apply_custom_scorer as _custom
 from postlake.operators.sentiment import detect_language as _detect
 from postlake.operators.sentiment import register_sentiment_sql
 from postlake.operators.sentiment import score_sentiment as _score
-from postlake.plans import facts, reports
+from postlake.plans import accounts, facts, reports, surges
 from postlake.schemas import HOUR_PARTS
 from postlake.session import new_work_dir
 from postlake.sources import warehouse as wh
@@ -401,3 +401,26 @@ def post_topic_clusters(spark, data_dir, k: int = 8):
     fw = FunctionWords.from_df(read_table(spark, data_dir, "function_words"))
     stops = sorted(set().union(*fw.words.values())) if fw.words else []
     return topic_clusters(_posts(spark, data_dir), stops, k=k)
+
+
+# ------------------------------------------------------------ surges and accounts
+
+
+def event_hours(spark, data_dir, deviations: float = 3.0):
+    """Hours in which posting surged, the hashtag behind each, and the change of tone."""
+    return surges.event_hours(_posts(spark, data_dir), *_lex(spark, data_dir), deviations)
+
+
+def hashtag_spreaders(spark, data_dir):
+    """Accounts that others mention when they take up a hashtag the account used first."""
+    return accounts.hashtag_spreaders(_posts(spark, data_dir))
+
+
+def automation_signals(spark, data_dir):
+    """Regularity, hours, repeated texts and links of each author's posting."""
+    return accounts.automation_signals(_posts(spark, data_dir))
+
+
+def author_countries(spark, data_dir):
+    """Country of each author, from places on posts or the profile location."""
+    return accounts.author_countries(_posts(spark, data_dir))

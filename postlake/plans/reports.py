@@ -42,7 +42,7 @@ def hour_index(year="year", month="month", day="day", hour="hour") -> F.Column:
     return F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def _hour_parts_of_index(idx: F.Column) -> list:
+def hour_parts_of_index(idx: F.Column) -> list:
     ts = F.timestamp_add("HOUR", idx, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return [F.year(ts).cast("int").alias("year"), F.month(ts).cast("int").alias("month"),
             F.dayofmonth(ts).cast("int").alias("day"), F.hour(ts).cast("int").alias("hour")]
@@ -230,7 +230,7 @@ def rolling_24h_volume(posts: DataFrame) -> DataFrame:
                                                  lambda k: F.col("_h") + k)).alias("_h"),
                            "posts").groupBy("_h").agg(F.sum("posts").alias("posts_24h"))
     return (calendar.join(counts, "_h", "left").join(spread, "_h", "left")
-            .select(*_hour_parts_of_index(F.col("_h")),
+            .select(*hour_parts_of_index(F.col("_h")),
                     F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"),
                     F.coalesce("posts_24h", F.lit(0)).cast("bigint").alias("posts_24h")))
 

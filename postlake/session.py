@@ -36,11 +36,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and the file system it belongs to (local, HDFS, object store)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether ``path`` exists."""
+    p, fs = _located(spark, path)
+    return fs.exists(p)
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a file, not a folder."""
+    p, fs = _located(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of some data file at or under ``path``, if there is one."""
+    p, fs = _located(spark, path)
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+    return None
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:

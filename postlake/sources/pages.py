@@ -13,18 +13,31 @@ from pyspark.sql import functions as F
 
 from postlake.functions.timeparse import hour_parts, parse_iso_utc, render_utc
 from postlake.schemas import SEARCH_PAGE
+from postlake.session import first_data_file
+
+
+def _is_json(name: str | None) -> bool:
+    return bool(name) and name.removesuffix(".gz").endswith((".json", ".jsonl"))
 
 
 def read_pages(spark, path: str, streaming: bool = False, files_per_trigger: int = 4) -> DataFrame:
-    """Read pages (Parquet or JSON lines) with the fixed nested schema."""
-    fmt = "json" if path.endswith((".json", ".jsonl")) else "parquet"
+    """Read pages (Parquet or JSON lines) with the fixed nested schema.  ``path`` is
+    a file or folder on any storage; its data files tell the format."""
+    fmt = "json" if _is_json(path) or _is_json(first_data_file(spark, path)) else "parquet"
     if streaming:
         from postlake.streaming.ingest import stream_path
         return (spark.readStream.schema(SEARCH_PAGE).option("maxFilesPerTrigger", files_per_trigger)
-                .format(fmt).load(stream_path(path)))
+                .format(fmt).load(stream_path(spark, path)))
     return spark.read.schema(SEARCH_PAGE).format(fmt).load(path)
 
 
+def read_responses(spark, folder: str) -> DataFrame:
+    """Read a folder of archived search responses, one JSON object to a file,
+    on one line or many.  Fields that a response lacks are NULL."""
+    return (spark.read.schema(SEARCH_PAGE).option("multiLine", True).option("recursiveFileLookup", True)
+            .option("pathGlobFilter", "*.json*").json(folder))
+
+
 def _first_match(arr: str, key: str, value) -> F.Column:
     return F.try_element_at(F.filter(F.col(arr), lambda x: x[key] == value), F.lit(1))
 

@@ -4,7 +4,7 @@ report tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,26 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] = HOU
      .partitionBy(*partition_by).parquet(path))
 
 
+def _partition_folder(path: str, values: dict) -> str:
+    return "/".join([path.rstrip("/"), *(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
+                                         for c, v in values.items())])
+
+
+def replace_partitions(df: DataFrame, path: str, touched: Column, partition_by: list[str] = HOUR_PARTS) -> None:
+    """Put ``df`` in the place of all stored partitions that fulfil ``touched``, a
+    condition on the partition columns; no other partition is written.
+
+    ``df`` must not read from ``path``.  Partitions that ``df`` has no rows for are
+    overwritten by an empty file, so nothing of their old rows stays behind."""
+    spark = df.sparkSession
+    stored = spark.read.schema(df.schema).parquet(path).where(touched).select(*partition_by)
+    emptied = stored.distinct().subtract(df.select(*partition_by)).collect()     # partition values only
+    overwrite_partitions(df, path, partition_by)
+    nothing = spark.createDataFrame([], df.drop(*partition_by).schema)
+    for row in emptied:
+        nothing.write.mode("overwrite").parquet(_partition_folder(path, row.asDict()))
+
+
 def overwrite_all(df: DataFrame, path: str, partition_by: list[str] | None = HOUR_PARTS) -> None:
     """Replace the whole stored table (every partition)."""
     w = rebalanced(df, partition_by) if partition_by else df
