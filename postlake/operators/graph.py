@@ -80,6 +80,24 @@ def join_spread(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
             .join(table.withColumn("_salt", salts), [key, "_salt"], how).drop("_salt"))
 
 
+def join_weighted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", most: int = 200_000) -> DataFrame:
+    """Join ``rows`` with ``table`` (one row per key) on ``key`` where one key
+    may hold most of ``rows``.
+
+    Keys with more than ``most`` rows are spread over several join keys, and only
+    these rows of ``table`` are repeated.  There is at most one such key for every
+    ``most`` rows, so the list of them is small.  ``rows`` is read twice."""
+    heavy = F.broadcast(rows.groupBy(F.col(key).alias("_heavy")).count().where(F.col("count") > most)
+                        .select("_heavy", F.ceil(F.col("count") / most).cast("int").alias("_parts")))
+    parts, mix = F.coalesce("_parts", F.lit(1)), F.hash(*rows.columns)
+    left = (rows.join(heavy, F.col(key) == F.col("_heavy"), "left")
+            .withColumn("_salt", F.pmod(mix, F.when(F.col(key).isNull(), F.lit(1024)).otherwise(parts)))
+            .drop("_heavy", "_parts"))
+    right = (table.join(heavy, F.col(key) == F.col("_heavy"), "left")
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_heavy", "_parts"))
+    return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 

@@ -128,3 +128,16 @@ def test_every_post_has_a_topic_row(spark):
     topic = {r.tweet_id: r.topic for r in topic_clusters(posts, ["today"], k=2).collect()}
     assert len(topic) == len(texts) and topic["4"] is topic["5"] is topic["6"] is None
     assert None not in [topic[str(i)] for i in range(4)]
+
+
+def test_heavy_keys_join_like_others(spark):
+    from pyspark.sql import functions as F
+
+    from postlake.operators.graph import join_weighted
+
+    rows = spark.range(5000).select("id", F.when(F.col("id") % 10 != 9, F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50)).alias("k"))
+    table = spark.range(0, 50, 3).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    for how in ("inner", "left"):
+        got = join_weighted(rows, table, "k", how, most=100)
+        assert got.exceptAll(rows.join(table, "k", how)).count() == 0
+        assert got.count() == rows.join(table, "k", how).count()
