@@ -144,16 +144,23 @@ def train(texts: list[np.ndarray], good: list[bool], rounds: int = 150) -> LineM
     return LineModel(params[:-4], params[-4:].reshape(2, 2))
 
 
+def spread_lines(lines: np.ndarray, most: int, run: int = 8) -> np.ndarray:
+    """At most ``most`` rows: runs of neighbours at even distances, from the first to the last."""
+    if len(lines) <= most:
+        return lines
+    starts = np.linspace(0, len(lines) - run, most // run).astype(int)
+    return lines[(starts[:, None] + np.arange(run)).ravel()]
+
+
 def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 2000,
                    max_lines: int = 64) -> LineModel:
     """Fit the labeller to a bounded sample: the ``max_documents`` labelled
     documents (half good, half bad) with the smallest hashed ids, and
-    ``max_lines`` lines of each.
+    ``max_lines`` lines of each, taken from all over the document.
 
     ``labels`` has doc_id and quality (1 good, 0 bad, NULL ignored).  If either
     kind is missing, every line counts as content."""
     ship_package(docs.sparkSession)
-    order = F.xxhash64(F.col("doc_id").cast("long"))
     known = labels.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("_id")).agg(
         F.min("quality").alias("_good"))
     pick = [known.where(F.col("_good") == q).orderBy(F.xxhash64("_id"), "_id").limit(max_documents // 2)
@@ -162,7 +169,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 2000
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
-        return pa.array([line_features(t.as_py() or "")[0][:max_lines].ravel().tolist() for t in texts],
+        return pa.array([spread_lines(line_features(t.as_py() or "")[0], max_lines).ravel().tolist() for t in texts],
                         pa.list_(pa.float64()))
 
     rows = (docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").cast("string").alias("_text"))

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.graph import connected_components, join_spread
+from postlake.operators.graph import connected_components, join_weighted
 from postlake.session import Staged, ship_package
 
 _HALF = 0xFFFFFFFF
@@ -72,7 +72,7 @@ def _groups(rows: DataFrame, staged: Staged, max_bits: int) -> DataFrame:
     groups = connected_components(prints.select(F.col("fp").alias("node")), _links(prints, max_bits))
     named = staged.put(prints.join(groups.withColumnRenamed("node", "fp"), "fp").select("fp", "component", "first"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return join_spread(named.drop("first"), names, "component")
+    return join_weighted(named.drop("first"), names, "component")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
@@ -88,7 +88,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col
     staged = Staged(docs.sparkSession, "simhash")
     rows = staged.put(docs.select(F.col(id_col).cast("long").alias("doc_id"),
                                   _signer(shingle)(F.col(text_col).cast("string")).alias("fp")))
-    return join_spread(rows, _groups(rows, staged, max_bits), "fp").select(
+    return join_weighted(rows, _groups(rows, staged, max_bits), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 

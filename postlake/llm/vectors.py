@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.graph import connected_components, join_spread
+from postlake.operators.graph import connected_components, join_weighted
 from postlake.session import Staged, ship_package
 
 
@@ -91,8 +91,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.9, sample: int = 20_0
     vectors in tight groups, few among vectors spread evenly, where the work
     grows with the square of their number.
 
-    Vectors that are NULL, zero, or hold NULL or non-finite components, and those of
-    another length than most, link with nothing.  Rows with equal vectors link with each other.
+    Vectors that are NULL, zero, or hold NULL or non-finite components link with
+    nothing.  Vectors of different lengths never link; each length has cells of its
+    own.  Rows with equal vectors link with each other.
     Returns one row per input row: ``vec_id``, ``n_links``, ``component_id``
     (smallest id reachable) and ``kept`` (whether the row's id is that id)."""
     spark = vectors.sparkSession
@@ -103,27 +104,33 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.9, sample: int = 20_0
     def units(column: pa.Array) -> pa.Array:
         return pa.array([unit(v) for v in column.to_pylist()], pa.binary())
 
-    rows = staged.put(vectors.select(F.col(id_col).cast("long").alias("vec_id"), units(vector_col).alias("unit")))
-    alone = F.struct(F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    length = (rows.where("unit IS NOT NULL").groupBy(F.octet_length("unit").alias("n")).count()
-              .orderBy(F.desc("count"), "n").first())
-    if length is None:
-        return rows.select("vec_id", alone.alias("r")).select("vec_id", "r.*", F.lit(True).alias("kept"))
-    sound = F.coalesce(F.octet_length("unit") == length["n"], F.lit(False))
-    distinct = staged.put(rows.where(sound).groupBy("unit").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first")))
+    rows = staged.put(vectors.select(F.col(id_col).cast("long").alias("vec_id"), units(vector_col).alias("unit"))
+                      .withColumn("key", F.unhex(F.md5("unit"))))
+    distinct = staged.put(rows.where("unit IS NOT NULL").groupBy("key").agg(
+        F.first("unit").alias("unit"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first")))
     nodes = staged.put(distinct.withColumn("node", F.monotonically_increasing_id()))
-    total = nodes.count()
-    fit = [r["unit"] for r in nodes.select("unit").orderBy(F.xxhash64("unit"), "unit").limit(sample).collect()]
-    k = min(max(1, -(-total // cell_size)), max(1, len(fit) // 20))
-    centres = spark.sparkContext.broadcast(spherical_kmeans(
-        np.frombuffer(b"".join(fit), dtype=np.float64).reshape(len(fit), -1), k))
+    totals = {r["n"]: r["count"] for r in nodes.groupBy(F.octet_length("unit").alias("n")).count().collect()}
+    fit: dict[int, list[bytes]] = {n: [] for n in sorted(totals)}      # a row for each length
+    for r in nodes.select("unit").orderBy(F.xxhash64("unit"), "unit").limit(sample).collect():
+        fit[len(r["unit"])].append(r["unit"])
+    centres_of, n_cells = {}, 0
+    for n, found in fit.items():
+        k = min(-(-totals[n] // cell_size), max(1, len(found) // 20))
+        x = np.frombuffer(b"".join(found), dtype=np.float64).reshape(len(found), -1) if found else np.zeros((1, n // 8))
+        centres_of[n] = n_cells, spherical_kmeans(x, k)
+        n_cells += k
+    centres = spark.sparkContext.broadcast(centres_of)
 
     @F.arrow_udf("array<int>")
     def cells(column: pa.Array) -> pa.Array:
-        home, near = cells_in_reach(_matrix(column), centres.value, min_cosine)
-        return pa.array([[int(h), *(int(c) for c in np.flatnonzero(row) if c != h)]
-                         for h, row in zip(home, near)], pa.list_(pa.int32()))
+        found, out = column.to_pylist(), [None] * len(column)
+        for n in set(map(len, found)):
+            at = [i for i, v in enumerate(found) if len(v) == n]
+            first, own = centres.value[n]
+            x = np.frombuffer(b"".join([found[i] for i in at]), dtype=np.float64).reshape(len(at), -1)
+            for i, h, row in zip(at, *cells_in_reach(x, own, min_cosine)):
+                out[i] = [first + int(h), *(first + int(c) for c in np.flatnonzero(row) if c != h)]
+        return pa.array(out, pa.list_(pa.int32()))
 
     filed = staged.put(nodes.select("node", "unit", "copies", cells("unit").alias("cells"))
                        .withColumn("cell", F.element_at("cells", 1)))
@@ -164,11 +171,12 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.9, sample: int = 20_0
     groups = connected_components(nodes.select("node"), found.select(F.col("node").alias("src"), F.col("label").alias("dst")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = staged.put(nodes.join(groups, "node").join(counts, "node", "left")
-                       .select("unit", "component", "first",
+                       .select("key", "component", "first",
                                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     names = known.groupBy("component").agg(F.min("first").alias("component_id"))
-    by_vector = join_spread(known.drop("first"), names, "component").select(
-        "unit", F.struct("n_links", "component_id").alias("r"))
-    return (join_spread(rows, by_vector, "unit", "left")
+    by_vector = join_weighted(known.drop("first"), names, "component").select(
+        "key", F.struct("n_links", "component_id").alias("r"))
+    alone = F.struct(F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return (join_weighted(rows.select("vec_id", "key"), by_vector, "key", "left")
             .select("vec_id", F.coalesce("r", alone).alias("r")).select("vec_id", "r.*")
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

@@ -218,6 +218,28 @@ def test_vectors_meet_across_cell_borders(spark):
     assert {g.vec_id: (g.n_links, g.component_id) for g in got} == near_groups(np.array(x), range(len(x)))
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    r = np.random.default_rng(6)
+    spots = {n: r.normal(size=(7, n)) for n in (3, 8, 20)}
+    x = [(i, spots[n][r.integers(7)] + r.normal(size=n) * 0.05) for i, n in enumerate(r.choice([3, 8, 8, 8, 20], 200))]
+    x += [(200, np.ones(5)), (201, np.ones(5)), (202, np.ones(6))]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in x] + [(300, None), (301, [0.0, 0.0])], "vec_id long, embedding array<double>")
+    got = {g.vec_id: (g.n_links, g.component_id) for g in vectors.near_vectors(df, cell_size=20, block=16).collect()}
+    want = {300: (0, 300), 301: (0, 301)}
+    for n in {len(v) for _, v in x}:
+        ids = [i for i, v in x if len(v) == n]
+        want |= near_groups(np.array([v for _, v in x if len(v) == n]), ids)
+    assert got == want and got[201] == (1, 200)
+
+
+def test_line_samples_reach_the_end():
+    lines = np.arange(1000)[:, None]
+    some = quality.spread_lines(lines, 64)[:, 0]
+    assert len(some) == len(set(some)) == 64 and some[0] == 0 and some[-1] == 999
+    assert (quality.spread_lines(lines[:64], 64) == lines[:64]).all()
+    assert len(set(quality.spread_lines(lines[:65], 64)[:, 0])) == 64
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for out in (simhash.near_duplicates(docs), simhash.drop_near_duplicates(docs), substrings.remove_repeats(docs),
