@@ -21,7 +21,6 @@ from postlake.sources import warehouse as wh
 from postlake.sources.tables import read_table, table_path
 from postlake.streaming.ingest import stream_lines
 from postlake.streaming.rollups import run_to_completion
-from postlake.streaming.runs import MergedRuns
 
 
 def post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,25 +52,16 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.late_arrival_report(post_lines(spark, data_dir))
 
 
-def post_updates(spark: SparkSession, path: str) -> MergedRuns:
-    """The stored deliveries under ``path``, from which the post table is read.
-
-    A batch only adds its own deliveries, so a small one does not rewrite the
-    table.  A line applied twice is one delivery, in whatever batch it comes."""
-    schema = L.deliveries(spark.createDataFrame([], POST_LINES)).schema
-    return MergedRuns(spark, path, schema, lambda rows: rows.dropDuplicates(["tweet_id", "line_id"]))
-
-
 def merge_post_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream delivered lines into an upserted post table (one row per post
     id, from its delivery with the largest line_id) and return the table."""
     root = new_work_dir(spark, "post_updates")
-    stored = post_updates(spark, f"{root}/table")
+    table = f"{root}/table"
     src = stream_lines(spark, table_path(spark, data_dir, "post_lines"))
-    q = (src.writeStream.foreachBatch(lambda lines, i: stored.add(L.deliveries(lines), i))
+    q = (src.writeStream.foreachBatch(lambda lines, _: L.upsert_posts(L.deliveries(lines), table))
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     run_to_completion(q)
-    return L.latest_per_post(stored.read())
+    return L.upserted_posts(spark, table)
 
 
 # ------------------------------------------------------------ search pages

@@ -58,32 +58,30 @@ def test_overwrite_hour_partitions_equals_text_dimension(spark, odd_dir):
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
 
 
-def test_post_updates_survive_replays_and_merging(spark, odd_dir):
+def test_post_updates_survive_replays(spark, odd_dir):
     from postlake.session import new_work_dir
-    from postlake.sources.lines import deliveries, latest_per_post
+    from postlake.sources.lines import deliveries, latest_per_post, upsert_posts, upserted_posts
 
-    lines = ingest_jobs.post_lines(spark, odd_dir)
-    stored = ingest_jobs.post_updates(spark, new_work_dir(spark, "merge-test") + "/t")
-    stored.fan_in = 2
+    lines, table = ingest_jobs.post_lines(spark, odd_dir), new_work_dir(spark, "upsert-test") + "/t"
     mid = lines.approxQuantile("line_id", [0.5], 0.0)[0]
-    # An earlier part, then the rest (the overlap is a replay), then everything
-    # once more, and the last batch again as after a failure.
-    parts = [lines.where(f"line_id <= {mid}"), lines.where(f"line_id > {mid / 2}"), lines, lines.limit(0)]
-    for i, part in [*enumerate(parts), (3, parts[3])]:
-        stored.add(deliveries(part), i)
-    assert stored._cover(0, None, None) == [f"{stored.path}/0-3"]
-    got, want = latest_per_post(stored.read()), latest_per_post(deliveries(lines))
+    # An earlier part, then the rest (the overlap is a replay), then everything once more, then nothing.
+    for part in (lines.where(f"line_id <= {mid}"), lines.where(f"line_id > {mid / 2}"), lines, lines.limit(0)):
+        upsert_posts(deliveries(part), table)
+    want = latest_per_post(deliveries(lines).dropDuplicates(["tweet_id", "line_id"]))
     key = lambda r: tuple((x is None, str(x)) for x in r)
-    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+    assert sorted(map(tuple, upserted_posts(spark, table).collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
 
 
-def test_a_small_batch_leaves_stored_updates_alone(spark, odd_dir):
+def test_an_update_leaves_posts_of_other_times_alone(spark):
     from postlake.session import new_work_dir
-    from postlake.sources.lines import deliveries
-
-    lines = ingest_jobs.post_lines(spark, odd_dir)
-    stored = ingest_jobs.post_updates(spark, new_work_dir(spark, "merge-test") + "/t")
-    stored.add(deliveries(lines), 0)
-    before = set(spark.read.parquet(f"{stored.path}/0-0").inputFiles())
-    stored.add(deliveries(lines.limit(3)), 1)
-    assert set(spark.read.parquet(f"{stored.path}/0-0").inputFiles()) == before
+    from postlake.sources.lines import deliveries, upsert_posts, upserted_posts
+
+    lines = spark.createDataFrame([(i, None, '{"id": "%d"}' % (1_890_000_000_000_000_000 + i * 10 ** 14)) for i in range(300)],
+                                  "line_id long, received_at timestamp, value string")
+    table = new_work_dir(spark, "upsert-test") + "/t"
+    upsert_posts(deliveries(lines), table)
+    before = set(upserted_posts(spark, table).inputFiles())
+    upsert_posts(deliveries(lines.where("line_id = 7").selectExpr("line_id + 1000 AS line_id", "received_at", "value")), table)
+    after = upserted_posts(spark, table)
+    assert len(before - set(after.inputFiles())) == 1
+    assert after.count() == 300 and after.where("deliveries = 2 AND line_id = 1007").count() == 1
