@@ -176,7 +176,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_
     id and text are one document: all of them keep the same lines.
 
     Returns all columns with the new text, and ``dropped_lines`` (array of line
-    numbers, from 0)."""
+    numbers, from 0), unless ``docs`` has a column of that name, which then stays."""
     drop = repeated_lines(docs, min_words, id_col, text_col)
     text = F.col(text_col).cast("string")
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
@@ -196,6 +196,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_
             out.append(t)
         return pa.array(out, pa.string())
 
-    return joined.select("row", without("packed", gone).alias("new"), F.array_sort(gone).alias("dropped_lines")).select(
+    numbers = [] if "dropped_lines" in docs.columns else [F.array_sort(gone).alias("dropped_lines")]
+    return joined.select("row", without("packed", gone).alias("new"), *numbers).select(
         *[F.col("new").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns],
-        "dropped_lines")
+        *["dropped_lines" for _ in numbers])

@@ -10,24 +10,24 @@ from postlake.session import Staged
 
 def balanced_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """Give every row a shard, so that shards are runs of the stored order and
-    their byte sizes differ by less than one row.
+    """Give every row a shard, so that shards are runs of the rows in the order of
+    their ids and their byte sizes differ by less than one row.
 
-    A row's size is the UTF-8 length of its text (NULL: none) plus one.  One
-    pass notes each row's size and place.  The totals of the input's
+    A row's size is the UTF-8 length of its text (NULL: none) plus one.  Sizes are
+    sorted by id (NULL first; rows with equal ids by checksum and size), so neither files nor
+    the number of cores decide where a row goes.  The totals of the sorted
     partitions (one row for each) give every partition its start in the global
     byte order, and a running sum inside the partition does the rest: a row
     belongs to the shard in whose equal stretch of bytes its middle lies.  Only
-    sizes are shuffled, never texts, and no key decides where a row goes, so
-    equal ids or texts cannot pile up.
+    sizes are shuffled, never texts.
 
     Returns the id column, ``size``, ``text_crc32`` (NULL text: that of no
     bytes), ``shard`` and ``slot`` (place in the shard, from 0)."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    place = F.monotonically_increasing_id()
-    rows = Staged(docs.sparkSession, "shards").put(docs.select(
-        F.col(id_col), (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), place.alias("_place")))
+    sizes = docs.select(F.col(id_col), (F.octet_length(text) + 1).cast("long").alias("size"),
+                        F.crc32(text.cast("binary")).alias("text_crc32"))
+    rows = Staged(docs.sparkSession, "shards").put(
+        sizes.orderBy(id_col, "text_crc32", "size").withColumn("_place", F.monotonically_increasing_id()))
     part = F.shiftright("_place", 33).alias("_part")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy(part).agg(F.sum("size").alias("_bytes"))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -168,14 +169,19 @@ def test_viterbi_finds_the_best_labels():
         assert score(model.boilerplate(x).astype(int)) == pytest.approx(score(best))
 
 
-def test_shards_are_even_and_contiguous(spark):
+def test_shards_follow_ids_whatever_the_partitions(spark):
     rows = corpus()
-    got = shards.balanced_shards(spark.createDataFrame(rows, SCHEMA).repartition(7), shards=4).collect()
-    assert len(got) == len(rows)
-    sizes = [sum(r.size for r in got if r.shard == s) for s in range(4)]
-    assert max(sizes) - min(sizes) <= 2 * max(r.size for r in got)
-    for s in range(4):
-        assert sorted(r.slot for r in got if r.shard == s) == list(range(sum(r.shard == s for r in got)))
+    sized = sorted((((-1 if i is None else i), zlib.crc32((t or "").encode()), len((t or "").encode()) + 1) for i, t, *_ in rows))
+    total, at, want = sum(size for *_, size in sized), 0, {s: [] for s in range(4)}
+    for i, crc, size in sized:
+        want[min(3, int((at + size / 2) * 4 // total))].append((i, crc, size))
+        at += size
+    for n in (1, 7):
+        got = shards.balanced_shards(spark.createDataFrame(rows, SCHEMA).repartition(n), shards=4).collect()
+        for s in want:
+            mine = sorted((r for r in got if r.shard == s), key=lambda r: r.slot)
+            assert [r.slot for r in mine] == list(range(len(want[s])))
+            assert [(-1 if r.doc_id is None else r.doc_id, r.text_crc32, r.size) for r in mine] == want[s]
 
 
 def test_near_vectors(spark):
@@ -240,6 +246,11 @@ def test_line_samples_reach_the_end():
     assert len(set(quality.spread_lines(lines[:65], 64)[:, 0])) == 64
 
 
+def test_a_clashing_column_stays(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f\na b c d e f", 5)], "doc_id long, text string, dropped_lines int")
+    assert [tuple(r) for r in lines.drop_repeated_lines(docs).collect()] == [(1, "a b c d e f", 5)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for out in (simhash.near_duplicates(docs), simhash.drop_near_duplicates(docs), substrings.remove_repeats(docs),
