@@ -1,17 +1,22 @@
 """Katz back-off language model over words: counting, and scoring every text.
 
-A word pair seen in training has its Good-Turing discounted share of its first
-word's count.  The mass that discounting frees goes to the words that never
-followed, in proportion to their probability alone, by a weight that makes
-every history's probabilities sum to one.
-
-Documents are dealt into blocks and counts into buckets.  A block asks each bucket
-for the totals of its distinct words or pairs, and gets them back in the same
-order.  The buckets are the model: tables partitioned by word and by history.
+An n-gram seen in training has its Good-Turing discounted share of its history's
+count.  The mass that discounting frees goes to the words that never followed, in
+proportion to their probability after the history without its first word, by a
+weight that makes every history's probabilities sum to one.  That probability is
+found the same way, down to words alone.
+
+Documents are dealt into blocks and counts into buckets, once for each length of
+n-gram.  A block asks each bucket for the totals of its distinct n-grams, and gets
+them back in the same order.  The answers also number the n-grams, so that the next
+length names its histories by numbers.  The buckets are the model: tables
+partitioned by word and by history.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,14 +26,33 @@ from pyspark.sql import functions as F
 from postlake.llm.arrays import pack, unpack, unpack_rows
 from postlake.session import Staged, ship_package
 
-END, START, NOTHING = (np.uint64(xxhash.xxh64_intdigest(x, 7)) for x in (b"end", b"start", b"nothing"))
+END, START = (np.uint64(xxhash.xxh64_intdigest(x, 7)) for x in (b"end", b"start"))
 TOP = 5                     # counts above this are taken as they are
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
+_STATE = {"ids": pa.list_(pa.int64()), "held": pa.list_(pa.bool_()), "sizes": pa.list_(pa.int32()),
+          "names": pa.binary(), "tokens": pa.binary()}
+_WORDS = {"bucket": pa.int64(), "block": pa.int64(), "words": pa.binary(), "counts": pa.binary(), **_STATE}
+_GRAMS = {"bucket": pa.int64(), "block": pa.int64(), "histories": pa.binary(), "lengths": pa.binary(),
+          "words": pa.binary(), "counts": pa.binary(), "lower": pa.binary()}
+_ANSWER = {"block": pa.int64(), "level": pa.int64(), "bucket": pa.int64(), "totals": pa.binary(),
+           "numbers": pa.binary(), "sums": pa.binary()}
+_TALLY = {f"n{r}": pa.int64() for r in range(1, TOP + 2)}
+_SPARK = {pa.int64(): "bigint", pa.binary(): "binary", pa.list_(pa.int64()): "array<bigint>",
+          pa.list_(pa.bool_()): "array<boolean>", pa.list_(pa.int32()): "array<int>"}
+
+
+def _ddl(columns: dict) -> str:
+    return ", ".join(f"{name} {_SPARK[kind]}" for name, kind in columns.items())
+
+
+def _table(rows: list[dict], columns: dict) -> pa.Table:
+    return pa.Table.from_pylist(rows, schema=pa.schema(list(columns.items())))
+
 
 def discounts(counts: list[int]) -> np.ndarray:
     """Good-Turing factors for counts 1 to TOP (index 0 unused), from the
-    numbers of pairs that occur 1 to TOP + 1 times.  Where these are too
+    numbers of n-grams that occur 1 to TOP + 1 times.  Where these are too
     sparse to give a factor between 0 and 1, half a count is taken off."""
     n = [0, *counts]
     d = np.ones(TOP + 1)
@@ -40,145 +64,232 @@ def discounts(counts: list[int]) -> np.ndarray:
     return d
 
 
-class Block:
-    """The tokens of a block of documents, its distinct words and pairs."""
-
-    def __init__(self, table: pa.Table):
-        self.ids, self.held_out = table.column("_id"), table.column("_held").to_numpy()
-        hashes, sizes = [], []
-        for text in table.column("_text"):
-            words = text.as_py().encode().lower().split()
-            h = np.empty(len(words) + 1, dtype=np.uint64)
-            h[:-1] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-            h[-1] = END
-            hashes.append(h)
-            sizes.append(len(h))
-        self.sizes = np.array(sizes)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.words, self.word = np.unique(np.concatenate(hashes), return_inverse=True)
-        self.training = np.repeat(~self.held_out, self.sizes)
-
-    def pairs(self, totals: np.ndarray, buckets: int, split: int) -> None:
-        """Distinct pairs, in the order in which they are dealt to buckets.  A
-        history is dealt to one bucket for every ``split`` occurrences."""
-        n = len(self.words)
-        history = np.roll(self.word, 1)
-        history[self.starts] = n
-        code, self.pair = np.unique(history * n + self.word, return_inverse=True)
-        h, w = code // n, code % n
-        # A document's start is followed as often as a document ends.
-        self.seen_before = np.append(totals, totals[np.searchsorted(self.words, END)])
-        names, parts = np.append(self.words, START), 1 + self.seen_before // split
-        part = (self.words[w] >> np.uint64(40)).astype(np.int64) % parts[h]
-        count = np.bincount(self.pair, self.training, len(code)).astype(np.int64)
-        # Every part of a split history is asked for its share of the history's sums.
-        hot = np.flatnonzero(parts > 1)
-        extra = np.repeat(hot, parts[hot])
-        nth = np.arange(len(extra)) - np.repeat(np.cumsum(parts[hot]) - parts[hot], parts[hot])
-        self.h = np.concatenate([h, extra])
-        self.w_name = np.concatenate([self.words[w], np.full(len(extra), NOTHING)])
-        self.w_total = np.concatenate([totals[w], np.zeros(len(extra), np.int64)])
-        self.count = np.concatenate([count, np.zeros(len(extra), np.int64)])
-        self.h_name = names[self.h]
-        home = _home(self.h_name + np.concatenate([part, nth]).astype(np.uint64) * _STEP, buckets)
-        self.order = np.lexsort((self.h, home))
-        self.found, self.at = np.unique(home[self.order], return_index=True)
-        self.at = np.append(self.at, len(self.order))
+def _discounted(totals: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    return np.where(totals <= TOP, factor[np.minimum(totals, TOP)], 1.0) * totals
 
 
 def _home(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys * _STEP) >> np.uint64(33)).astype(np.int64) % buckets
+    return ((keys.astype(np.uint64) * _STEP) >> np.uint64(33)).astype(np.int64) % buckets
 
 
 def _runs(h: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, h[1:] != h[:-1])[:len(h)])
 
 
-def _column(table: pa.Table, name: str, kind) -> np.ndarray:
-    return unpack_rows(table, name, kind)[0]
-
-
-def _rows(**columns) -> pa.Table:
-    return pa.table({k: pa.array(v, pa.binary() if v and isinstance(v[0], bytes) else pa.int64())
-                     for k, v in columns.items()})
-
-
-def _answers(table: pa.Table, kind: str) -> list[bytes]:
-    """A block's answers of one kind, by bucket."""
-    rows = [r for r in table.select(["kind", "bucket", "data"]).to_pylist() if r["kind"] == kind]
-    return [r["data"] for r in sorted(rows, key=lambda r: r["bucket"])]
+def _steps(values: np.ndarray) -> bytes:
+    """Pack nearly ascending numbers by their differences."""
+    return pack(np.diff(values, prepend=0))
+
+
+def tokenise(table: pa.Table, buckets: int) -> pa.Table:
+    """A block of documents as token numbers, and its questions about words."""
+    held = table.column("_held").to_numpy()
+    hashes, sizes = [], []
+    for text in table.column("_text"):
+        words = text.as_py().encode().lower().split()
+        h = np.empty(len(words) + 1, dtype=np.uint64)
+        h[:-1] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        h[-1] = END
+        hashes.append(h)
+        sizes.append(len(h))
+    names, token = np.unique(np.concatenate([*hashes, [START]]), return_inverse=True)
+    frequent = np.argsort(-np.bincount(token), kind="stable")   # small numbers for these compress well
+    place = np.argsort(frequent)
+    names, token = names[frequent], place[token]
+    # A document's start is followed as often as there are documents.
+    count = np.bincount(token[:-1][np.repeat(~held, sizes)], minlength=len(names))
+    count[token[-1]] = (~held).sum()
+    home = _home(names, buckets)
+    order = np.argsort(home, kind="stable")
+    found, at = np.unique(home[order], return_index=True)
+    block = table.column("block")[0].as_py()
+    state = {"block": block, "ids": table.column("_id").to_pylist(), "held": held.tolist(), "sizes": sizes,
+             "names": pack(names), "tokens": pack(token.astype(np.int32))}
+    return _table([state] + [
+        {"bucket": b, "block": block, "words": pack(names[o]), "counts": pack(count[o])}
+        for b, o in zip(found.tolist(), np.split(order, at[1:]))], _WORDS)
+
+
+def total_words(table: pa.Table, buckets: int) -> pa.Table:
+    """A bucket's answers about words, and its numbers of tokens and types."""
+    bucket = table.column("bucket")[0].as_py()
+    words, cut = unpack_rows(table, "words", np.uint64)
+    names, same = np.unique(words, return_inverse=True)
+    total = np.bincount(same, unpack_rows(table, "counts", np.int64)[0]).astype(np.int64)
+    number = np.empty(len(names), dtype=np.int64)
+    number[np.argsort(-total, kind="stable")] = np.arange(len(names)) * buckets + bucket + 1
+    rows = [{"block": b, "level": 1, "bucket": bucket, "totals": pack(total[same[i:j]]),
+             "numbers": _steps(number[same[i:j]]), "tokens": 0, "types": 0}
+            for b, i, j in zip(table.column("block").to_pylist(), cut, cut[1:])]
+    real = total[names != START]
+    rows[0] |= {"tokens": int(real.sum()), "types": int((real > 0).sum())}
+    return _table(rows, _ANSWER | {"tokens": pa.int64(), "types": pa.int64()})
+
+
+class Grams(NamedTuple):
+    """A block's distinct n-grams of one length, in the order of their numbers."""
+
+    of: np.ndarray          # for every token, the n-gram that ends with it, or -1
+    number: np.ndarray
+    total: np.ndarray       # occurrences in training
+
+
+def _by_number(of: np.ndarray, number: np.ndarray, total: np.ndarray) -> Grams:
+    order = np.argsort(number)
+    place = np.full(len(order) + 1, -1)
+    place[order] = np.arange(len(order))
+    return Grams(place[of], number[order], total[order])
+
+
+class Model(NamedTuple):
+    """What is known of the whole corpus."""
+
+    buckets: int
+    split: int              # a history has a part for every so many occurrences
+    tokens: int
+    types: int
+    factors: list           # discounts of pairs, of triples and so on
 
 
-def _word_totals(block: Block, answers: pa.Table, buckets: int) -> np.ndarray:
-    totals = np.empty(len(block.words), dtype=np.int64)
-    totals[np.argsort(_home(block.words, buckets), kind="stable")] = np.concatenate(
-        [unpack(a, np.int64) for a in _answers(answers, "word")])
-    return totals
-
-
-def _bucket_pairs(table: pa.Table) -> tuple[list[bytes], list[int]]:
-    """Answers to every block that asks a bucket, and the bucket's numbers of
-    pairs by count.
-
-    An answer has the pairs' totals.  For each history with a pair that training
-    lacks, it also has what the back-off weight needs: how many successors occur
-    1 to TOP times, how many there are, and their summed word counts."""
-    h, (w, cut) = _column(table, "histories", np.uint64), unpack_rows(table, "words", np.uint64)
-    h = np.repeat(h, _column(table, "lengths", np.uint32))
-    count, word_total = _column(table, "counts", np.int64), _column(table, "word_totals", np.int64)
-    _, one, same = np.unique((h ^ (h >> np.uint64(31))) * _STEP + w, return_index=True, return_inverse=True)
-    total = np.bincount(same, count, len(one)).astype(np.int64)
-    seen = np.flatnonzero(total)
+class Block:
+    """A block's tokens with their probabilities, by the longest n-grams that
+    ``answers`` tell of."""
+
+    def __init__(self, state: pa.Table, answers: pa.Table, model: Model):
+        row, self.model = state.slice(0, 1), model
+        self.ids, self.held, self.sizes = (row.column(c).combine_chunks().values for c in ("ids", "held", "sizes"))
+        sizes = self.sizes.to_numpy()
+        self.begins = np.cumsum(sizes) - sizes
+        self.training = np.repeat(~self.held.to_numpy(zero_copy_only=False), sizes)
+        levels = {}
+        for a in sorted(answers.to_pylist(), key=lambda a: a["bucket"]):
+            levels.setdefault(a["level"], []).append(a)
+        names = unpack(row.column("names")[0].as_py(), np.uint64)
+        order = np.argsort(_home(names, model.buckets), kind="stable")
+        total, number = np.empty((2, len(names)), dtype=np.int64)
+        total[order] = np.concatenate([unpack(a["totals"], np.int64) for a in levels[1]])
+        number[order] = np.concatenate([np.cumsum(unpack(a["numbers"], np.int64)) for a in levels[1]])
+        words = _by_number(unpack(row.column("tokens")[0].as_py(), np.int32), number, total)
+        self.first = words.of[-1]               # what stands before a document's first word
+        self.words = self.last = words._replace(of=words.of[:-1])
+        self.known = total_of(words, self.words.of) > 0
+        self.scale = np.full(len(self.known), model.tokens + 0.5 * (model.types + 1))
+        self.alone = self.chance = (total_of(words, self.words.of) + 0.5) / self.scale
+        for level, factor in enumerate(model.factors, 2):
+            self._extend(levels.get(level, []), factor)
+
+    def ask(self) -> None:
+        """Find the distinct n-grams that are one word longer, and the order in
+        which they are dealt to buckets.  None is longer than a history that
+        training lacks, as such a history says nothing."""
+        before, words, split = self.last, self.words, self.model.split
+        self.history = np.roll(before.of, 1)
+        self.history[self.begins] = self.first
+        at = np.flatnonzero(total_of(before, self.history) > 0)
+        code, same = np.unique(self.history[at] * len(words.total) + words.of[at], return_inverse=True)
+        self.of = np.full(len(self.history), -1)
+        self.of[at] = same
+        h, w = np.divmod(code, len(words.total))
+        lower = np.empty(len(code), dtype=np.int64)
+        lower[same] = before.of[at]
+        count = np.bincount(same[self.training[at]], minlength=len(code))
+        parts = 1 + before.total // split
+        part = (words.number[w].astype(np.uint64) * _STEP >> np.uint64(40)).astype(np.int64) % parts[h]
+        # Every part of a split history is asked for its share of the history's sums.
+        hot = np.unique(h[parts[h] > 1])
+        extra = np.repeat(hot, parts[hot])
+        nth = np.arange(len(extra)) - np.repeat(np.cumsum(parts[hot]) - parts[hot], parts[hot])
+        none = np.zeros(len(extra), dtype=np.int64)
+        self.h = np.concatenate([h, extra])
+        self.columns = {"words": np.append(words.number[w], none), "counts": np.append(count, none),
+                        "lower": np.append(before.total[lower], none)}
+        home = _home(before.number[self.h].astype(np.uint64)
+                     + np.append(part, nth).astype(np.uint64) * _STEP, self.model.buckets)
+        self.order = np.lexsort((self.h, home))
+        self.found, cut = np.unique(home[self.order], return_index=True)
+        self.cut = np.append(cut, len(self.order))
+
+    def questions(self, block: int) -> pa.Table:
+        self.ask()
+        rows = []
+        for bucket, i, j in zip(self.found.tolist(), self.cut, self.cut[1:]):
+            o = self.order[i:j]
+            first = _runs(self.h[o])
+            rows.append({"bucket": bucket, "block": block, "histories": _steps(self.last.number[self.h[o[first]]]),
+                         "lengths": pack(np.diff(first, append=len(o))),
+                         **{k: pack(v[o]) for k, v in self.columns.items()}})
+        return _table(rows, _GRAMS)
+
+    def _extend(self, answers: list[dict], factor: np.ndarray) -> None:
+        """Take in the answers about n-grams that are one word longer."""
+        self.ask()
+        before, size = self.last, self.of.max(initial=-1) + 1
+        total, number = np.zeros((2, len(self.order)), dtype=np.int64)
+        sums = np.zeros((len(before.total), TOP + 1))
+        for a, i, j in zip(answers, self.cut, self.cut[1:]):
+            o = self.order[i:j]
+            total[o] = got = unpack(a["totals"], np.int64)
+            number[o] = np.cumsum(unpack(a["numbers"], np.int64))
+            first = _runs(self.h[o])
+            lacks = np.minimum.reduceat(got, first) == 0
+            sums[self.h[o[first[lacks]]]] += unpack(a["sums"], np.float64).reshape(-1, TOP + 1)
+        # Half an event is set aside, so that a history of frequent n-grams alone can back off too.
+        at = np.flatnonzero(self.of >= 0)
+        h, seen = self.history[at], total[self.of[at]]
+        events = before.total[h] + 0.5
+        freed = 0.5 + sums[:, :TOP] @ ((1 - factor[1:]) * np.arange(1, TOP + 1))
+        others = 1 - sums[h, TOP] / self.scale[at]
+        self.chance = self.chance.copy()
+        self.chance[at] = np.where(seen > 0, _discounted(seen, factor) / events,
+                                   freed[h] / events / others * self.chance[at])
+        self.scale[at] = events
+        self.last, self.first = _by_number(self.of, number[:size], total[:size]), -1
+
+
+def total_of(grams: Grams, which: np.ndarray) -> np.ndarray:
+    """Totals of n-grams; -1 has none."""
+    return np.append(grams.total, 0)[which]
+
+
+def total_grams(table: pa.Table, level: int, model: Model) -> pa.Table:
+    """A bucket's answers to every block, and its numbers of n-grams by count.
+
+    For each history with an n-gram that training lacks, an answer also has what the
+    back-off weight needs: how many successors occur 1 to TOP times, and the summed
+    counts, as far as they enter probabilities, of all successors after the shorter history."""
+    bucket = table.column("bucket")[0].as_py()
+    h = np.concatenate([np.cumsum(unpack(x, np.int64)) for x in table.column("histories").to_pylist()])
+    h = np.repeat(h, unpack_rows(table, "lengths", np.int64)[0])
+    w, cut = unpack_rows(table, "words", np.int64)
     names, of = np.unique(h, return_inverse=True)
-    sums = np.zeros((len(names), TOP + 2), dtype=np.int64)
-    owner = of[one[seen]]
-    low = total[seen] <= TOP
-    np.add.at(sums, (owner[low], total[seen][low] - 1), 1)
-    np.add.at(sums[:, TOP], owner, 1)
-    np.add.at(sums[:, TOP + 1], owner, word_total[one[seen]])
-    out = []
-    for a, b in zip(cut, cut[1:]):
-        totals, mine = total[same[a:b]], of[a:b]
+    _, one, same = np.unique(of * (w.max() + 1) + w, return_index=True, return_inverse=True)
+    total = np.bincount(same, unpack_rows(table, "counts", np.int64)[0]).astype(np.int64)
+    seen = total > 0
+    owner, lower = of[one], unpack_rows(table, "lower", np.int64)[0][one]
+    amount = lower + 0.5 if level == 2 else _discounted(lower, model.factors[level - 3])
+    sums = np.stack([np.bincount(owner[total == r], minlength=len(names)) for r in range(1, TOP + 1)]
+                    + [np.bincount(owner[seen], amount[seen], len(names))], axis=1)
+    rows = []
+    for block, i, j in zip(table.column("block").to_pylist(), cut, cut[1:]):
+        totals, mine = total[same[i:j]], of[i:j]
         first = _runs(mine)
         lacks = np.minimum.reduceat(totals, first) == 0
-        out.append(pack(np.concatenate([totals, sums[mine[first][lacks]].ravel()])))
-    return out, [int((total == r).sum()) for r in range(1, TOP + 2)]
-
-
-def _pair_scores(block: Block, answers: list[bytes], alone: np.ndarray, tokens: int, types: int,
-                 factor: np.ndarray) -> np.ndarray:
-    """log10 probability of each distinct pair of the block."""
-    n = len(block.words)
-    total = np.empty(len(block.order), dtype=np.int64)
-    sums = np.zeros((n + 1, TOP + 2), dtype=np.int64)
-    for data, a, b in zip(answers, block.at, block.at[1:]):
-        o = block.order[a:b]
-        answer = unpack(data, np.int64)
-        total[o] = got = answer[:b - a]
-        first = _runs(block.h[o])
-        lacks = np.minimum.reduceat(got, first) == 0
-        np.add.at(sums, block.h[o[first[lacks]]], answer[b - a:].reshape(-1, TOP + 2))
-    size = len(block.order) - (block.w_name == NOTHING).sum()
-    total, h = total[:size], block.h[:size]
-    # Half an event is set aside, so that a history of frequent pairs alone can back off too.
-    events = block.seen_before + 0.5
-    taken = (block.seen_before - sums[:, :TOP] @ ((1 - factor[1:]) * np.arange(1, TOP + 1))) / events
-    others = 1 - (sums[:, TOP + 1] + 0.5 * sums[:, TOP]) / (tokens + 0.5 * (types + 1))
-    weight = np.where(block.seen_before > 0, (1 - taken) / others, 1.0)
-    known = np.where(total <= TOP, factor[np.minimum(total, TOP)], 1.0) * total / events[h]
-    word = np.searchsorted(block.words, block.w_name[:size])
-    return np.log10(np.where(total > 0, known, weight[h] * 10 ** alone[word]))
-
-
-def score(docs: DataFrame, held_out, block_bytes: int = 12 << 20, split: int = 2_000_000, id_col: str = "doc_id",
-          text_col: str = "text") -> DataFrame:
-    """Learn from the rows where ``held_out`` (a boolean column) is not true, and
-    score all whole texts.
+        rows.append({"block": block, "level": level, "bucket": bucket, "totals": pack(totals),
+                     "numbers": _steps(same[i:j] * model.buckets + bucket + 1),
+                     "sums": pack(sums[mine[first[lacks]]].ravel()), **dict.fromkeys(_TALLY, 0)})
+    rows[0] |= {f"n{r}": int((total == r).sum()) for r in range(1, TOP + 2)}
+    return _table(rows, _ANSWER | _TALLY)
+
+
+def score(docs: DataFrame, held_out, order: int = 3, block_bytes: int = 12 << 20, split: int = 2_000_000,
+          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Learn n-grams of up to ``order`` words from the rows where ``held_out`` (a
+    boolean column) is not true, and score all whole texts.
 
     A-Z counts as a-z, words end at ASCII white space, and every text ends with one
     more token.  NULL and empty texts have that token alone.  Words alone have their
     count plus a half, and so has the class of unknown words.  Repeated rows
-    count and score as often as they occur.
+    count and score as often as they occur, and rows without an id like any other.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` and ``score`` (log10 probability
@@ -189,74 +300,39 @@ def score(docs: DataFrame, held_out, block_bytes: int = 12 << 20, split: int = 2
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n = max(1, -(-size // block_bytes))
-    blocks = docs.select(F.pmod(F.xxhash64(id_col, text), F.lit(n)).alias("block"),
-                         F.col(id_col).cast("long").alias("_id"),
-                         F.coalesce(held_out, F.lit(False)).alias("_held"), text.alias("_text")).groupBy("block")
-
-    def ask_words(table: pa.Table) -> pa.Table:
-        b = Block(table)
-        count = np.bincount(b.word, b.training, len(b.words)).astype(np.int64)
-        home = _home(b.words, n)
-        order = np.argsort(home, kind="stable")
-        found, at = np.unique(home[order], return_index=True)
-        cuts = list(zip(at, np.append(at, len(order))[1:]))
-        return _rows(bucket=found.tolist(), block=[table.column("block")[0].as_py()] * len(found),
-                     words=[pack(b.words[order[i:j]]) for i, j in cuts],
-                     counts=[pack(count[order[i:j]]) for i, j in cuts])
-
-    def total_words(table: pa.Table) -> pa.Table:
-        words, cut = unpack_rows(table, "words", np.uint64)
-        same = np.unique(words, return_inverse=True)[1]
-        total = np.bincount(same, _column(table, "counts", np.int64)).astype(np.int64)
-        rest = [0] * (table.num_rows - 1)
-        return _rows(block=table.column("block").to_pylist(), bucket=table.column("bucket").to_pylist(),
-                     data=[pack(total[same[i:j]]) for i, j in zip(cut, cut[1:])],
-                     tokens=[int(total.sum()), *rest], types=[int((total > 0).sum()), *rest])
-
-    def ask_pairs(table: pa.Table, answers: pa.Table) -> pa.Table:
-        b = Block(table)
-        b.pairs(_word_totals(b, answers, n), n, split)
-        out = {k: [] for k in ("histories", "lengths", "words", "counts", "word_totals")}
-        for i, j in zip(b.at, b.at[1:]):
-            o = b.order[i:j]
-            first = _runs(b.h[o])
-            for k, v in zip(out, (b.h_name[o[first]], np.diff(first, append=len(o)).astype(np.uint32),
-                                  b.w_name[o], b.count[o], b.w_total[o])):
-                out[k].append(pack(v))
-        return _rows(bucket=b.found.tolist(), block=[table.column("block")[0].as_py()] * len(b.found), **out)
-
-    def total_pairs(table: pa.Table) -> pa.Table:
-        data, by_count = _bucket_pairs(table)
-        rest = [0] * (table.num_rows - 1)
-        return _rows(block=table.column("block").to_pylist(), bucket=table.column("bucket").to_pylist(),
-                     data=data, **{f"n{r + 1}": [c, *rest] for r, c in enumerate(by_count)})
-
-    asked = "bucket bigint, block bigint, words binary, counts binary"
-    answer = "block bigint, bucket bigint, data binary"
-    words = staged.put(blocks.applyInArrow(ask_words, asked).groupBy("bucket").applyInArrow(
-        total_words, answer + ", tokens bigint, types bigint"))
+    texts = docs.select(F.pmod(F.xxhash64(id_col, text), F.lit(n)).alias("block"),
+                        F.col(id_col).cast("long").alias("_id"),
+                        F.coalesce(held_out, F.lit(False)).alias("_held"), text.alias("_text"))
+    tokenised = staged.put(texts.groupBy("block").applyInArrow(lambda t: tokenise(t, n), _ddl(_WORDS)))
+    blocks = tokenised.where("bucket IS NULL").select("block", *_STATE).groupBy("block")
+    words = staged.put(tokenised.where("bucket IS NOT NULL").select("bucket", "block", "words", "counts")
+                       .groupBy("bucket").applyInArrow(lambda t: total_words(t, n),
+                                                       _ddl(_ANSWER) + ", tokens bigint, types bigint"))
     tokens, types = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("types")).first())
-    word_rows = words.select("block", F.lit("word").alias("kind"), "bucket", "data")
-    pairs = staged.put(blocks.cogroup(word_rows.groupBy("block")).applyInArrow(
-        ask_pairs, "bucket bigint, block bigint, histories binary, lengths binary, words binary, counts binary, "
-                   "word_totals binary").groupBy("bucket").applyInArrow(
-        total_pairs, answer + "".join(f", n{r} bigint" for r in range(1, TOP + 2))))
-    factor = discounts([x or 0 for x in pairs.agg(*(F.sum(f"n{r}") for r in range(1, TOP + 2))).first()])
-    both = word_rows.union(pairs.select("block", F.lit("pair"), "bucket", "data"))
-
-    def evaluate(table: pa.Table, answers: pa.Table) -> pa.Table:
-        b = Block(table)
-        totals = _word_totals(b, answers, n)
-        b.pairs(totals, n, split)
-        alone = np.log10((totals + 0.5) / (tokens + 0.5 * (types + 1)))
-        by_pair = _pair_scores(b, _answers(answers, "pair"), alone, tokens, types, factor)
+    model, answers = Model(n, split, tokens, types, []), words.select(*_ANSWER)
+
+    def next_level(level: int, model: Model) -> DataFrame:
+        def ask(state: pa.Table, answers: pa.Table) -> pa.Table:
+            return Block(state, answers, model).questions(state.column("block")[0].as_py())
+
+        asked = blocks.cogroup(answers.groupBy("block")).applyInArrow(ask, _ddl(_GRAMS))
+        return staged.put(asked.groupBy("bucket").applyInArrow(
+            lambda t: total_grams(t, level, model), _ddl(_ANSWER | _TALLY)))
+
+    for level in range(2, order + 1):
+        found = next_level(level, model)
+        factor = discounts([x or 0 for x in found.agg(*map(F.sum, _TALLY)).first()])
+        model, answers = model._replace(factors=[*model.factors, factor]), answers.union(found.select(*_ANSWER))
+
+    def evaluate(state: pa.Table, answers: pa.Table) -> pa.Table:
+        b = Block(state, answers, model)
         return pa.table({
-            "doc_id": b.ids, "held_out": pa.array(b.held_out), "n_tokens": pa.array(b.sizes, pa.int64()),
-            "n_known": pa.array(np.add.reduceat((totals > 0)[b.word].astype(np.int64), b.starts)),
-            "train_tokens": pa.array([tokens] * len(b.sizes), pa.int64()),
-            "base_score": pa.array(np.add.reduceat(alone[b.word], b.starts)),
-            "score": pa.array(np.add.reduceat(by_pair[b.pair], b.starts))})
+            "doc_id": b.ids, "held_out": b.held, "n_tokens": b.sizes.cast(pa.int64()),
+            "n_known": np.add.reduceat(b.known.astype(np.int64), b.begins),
+            "train_tokens": np.full(len(b.begins), model.tokens),
+            "base_score": np.add.reduceat(np.log10(b.alone), b.begins),
+            "score": np.add.reduceat(np.log10(b.chance), b.begins)})
 
-    return blocks.cogroup(both.groupBy("block")).applyInArrow(
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
         evaluate, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                   "base_score double, score double")
