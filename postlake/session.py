@@ -104,6 +104,12 @@ class Staged:
             p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.  It does so once the
+    driver's JVM has collected their plans, which may otherwise take half an hour."""
+    spark.sparkContext._jvm.System.gc()
+
+
 _SHIPPED: set = set()
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
