@@ -6,8 +6,8 @@ proportion to their probability after the history without its first word, by a
 weight that makes every history's probabilities sum to one.  That probability is
 found the same way, down to words alone.
 
-Documents are dealt into blocks and counts into buckets, once for each length of
-n-gram.  A block asks each bucket for the totals of its distinct n-grams, and gets
+Each task cuts its documents into blocks, and counts are dealt into buckets, once for
+each length of n-gram.  A block asks each bucket for the totals of its distinct n-grams, and gets
 them back in the same order.  The answers also number the n-grams, so that the next
 length names its histories by numbers.  The buckets are the model: tables
 partitioned by word and by history.
@@ -20,18 +20,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import pack, unpack, unpack_rows
-from postlake.session import Staged, ship_package
+from postlake.session import Staged, release_shuffles, ship_package
 
 END, START = (np.uint64(xxhash.xxh64_intdigest(x, 7)) for x in (b"end", b"start"))
 TOP = 5                     # counts above this are taken as they are
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 _STATE = {"ids": pa.list_(pa.int64()), "held": pa.list_(pa.bool_()), "sizes": pa.list_(pa.int32()),
-          "names": pa.binary(), "tokens": pa.binary()}
+          "places": pa.binary(), "tokens": pa.binary()}
 _WORDS = {"bucket": pa.int64(), "block": pa.int64(), "words": pa.binary(), "counts": pa.binary(), **_STATE}
 _GRAMS = {"bucket": pa.int64(), "block": pa.int64(), "histories": pa.binary(), "lengths": pa.binary(),
           "words": pa.binary(), "counts": pa.binary(), "lower": pa.binary()}
@@ -68,6 +69,14 @@ def _discounted(totals: np.ndarray, factor: np.ndarray) -> np.ndarray:
     return np.where(totals <= TOP, factor[np.minimum(totals, TOP)], 1.0) * totals
 
 
+def _by_count(owner: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """For each owner, how many of its counts are 1 to TOP, how many are higher, and
+    the sum of the higher ones."""
+    low = np.bincount(owner * (TOP + 1) + np.minimum(counts, TOP + 1) - 1, minlength=size * (TOP + 1))
+    high = counts > TOP
+    return np.column_stack([low.reshape(size, TOP + 1), np.bincount(owner[high], counts[high], size).astype(np.int64)])
+
+
 def _home(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys.astype(np.uint64) * _STEP) >> np.uint64(33)).astype(np.int64) % buckets
 
@@ -81,30 +90,40 @@ def _steps(values: np.ndarray) -> bytes:
     return pack(np.diff(values, prepend=0))
 
 
-def tokenise(table: pa.Table, buckets: int) -> pa.Table:
-    """A block of documents as token numbers, and its questions about words."""
-    held = table.column("_held").to_numpy()
-    hashes, sizes = [], []
-    for text in table.column("_text"):
-        words = text.as_py().encode().lower().split()
-        h = np.empty(len(words) + 1, dtype=np.uint64)
-        h[:-1] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-        h[-1] = END
-        hashes.append(h)
-        sizes.append(len(h))
+def tokenise(batches, buckets: int, block_bytes: int):
+    """Cut a task's documents into blocks, and give each as token numbers and its
+    questions about words."""
+    block, docs, size = TaskContext.get().partitionId() << 36, [], 0
+    for batch in batches:
+        for doc_id, held, text in zip(*(batch.column(c) for c in ("_id", "_held", "_text"))):
+            text = text.as_py().encode()
+            words = text.lower().split()
+            h = np.empty(len(words) + 1, dtype=np.uint64)
+            h[:-1] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+            h[-1] = END
+            docs.append((doc_id.as_py(), held.as_py(), h))
+            size += len(text)
+            if size >= block_bytes:
+                yield from _tokens(block, docs, buckets).to_batches()
+                block, docs, size = block + 1, [], 0
+    if docs:
+        yield from _tokens(block, docs, buckets).to_batches()
+
+
+def _tokens(block: int, docs: list[tuple], buckets: int) -> pa.Table:
+    ids, held, hashes = zip(*docs)
+    sizes, training = list(map(len, hashes)), ~np.array(held)
     names, token = np.unique(np.concatenate([*hashes, [START]]), return_inverse=True)
     frequent = np.argsort(-np.bincount(token), kind="stable")   # small numbers for these compress well
-    place = np.argsort(frequent)
-    names, token = names[frequent], place[token]
+    names, token = names[frequent], np.argsort(frequent)[token]
     # A document's start is followed as often as there are documents.
-    count = np.bincount(token[:-1][np.repeat(~held, sizes)], minlength=len(names))
-    count[token[-1]] = (~held).sum()
+    count = np.bincount(token[:-1][np.repeat(training, sizes)], minlength=len(names))
+    count[token[-1]] = training.sum()
     home = _home(names, buckets)
     order = np.argsort(home, kind="stable")
     found, at = np.unique(home[order], return_index=True)
-    block = table.column("block")[0].as_py()
-    state = {"block": block, "ids": table.column("_id").to_pylist(), "held": held.tolist(), "sizes": sizes,
-             "names": pack(names), "tokens": pack(token.astype(np.int32))}
+    state = {"block": block, "ids": ids, "held": held, "sizes": sizes,
+             "places": pack(np.argsort(order).astype(np.int32)), "tokens": pack(token.astype(np.int32))}
     return _table([state] + [
         {"bucket": b, "block": block, "words": pack(names[o]), "counts": pack(count[o])}
         for b, o in zip(found.tolist(), np.split(order, at[1:]))], _WORDS)
@@ -164,16 +183,15 @@ class Block:
         levels = {}
         for a in sorted(answers.to_pylist(), key=lambda a: a["bucket"]):
             levels.setdefault(a["level"], []).append(a)
-        names = unpack(row.column("names")[0].as_py(), np.uint64)
-        order = np.argsort(_home(names, model.buckets), kind="stable")
-        total, number = np.empty((2, len(names)), dtype=np.int64)
-        total[order] = np.concatenate([unpack(a["totals"], np.int64) for a in levels[1]])
-        number[order] = np.concatenate([np.cumsum(unpack(a["numbers"], np.int64)) for a in levels[1]])
+        places = unpack(row.column("places")[0].as_py(), np.int32)
+        total = np.concatenate([unpack(a["totals"], np.int64) for a in levels[1]])[places]
+        number = np.concatenate([np.cumsum(unpack(a["numbers"], np.int64)) for a in levels[1]])[places]
         words = _by_number(unpack(row.column("tokens")[0].as_py(), np.int32), number, total)
         self.first = words.of[-1]               # what stands before a document's first word
         self.words = self.last = words._replace(of=words.of[:-1])
         self.known = total_of(words, self.words.of) > 0
         self.scale = np.full(len(self.known), model.tokens + 0.5 * (model.types + 1))
+        self.weight = np.append(np.arange(1, TOP + 1) + 0.5, [0.5, 1])     # of what _by_count gives
         self.alone = self.chance = (total_of(words, self.words.of) + 0.5) / self.scale
         for level, factor in enumerate(model.factors, 2):
             self._extend(levels.get(level, []), factor)
@@ -225,24 +243,27 @@ class Block:
         self.ask()
         before, size = self.last, self.of.max(initial=-1) + 1
         total, number = np.zeros((2, len(self.order)), dtype=np.int64)
-        sums = np.zeros((len(before.total), TOP + 1))
+        # Half an event is set aside, so that a history of frequent n-grams alone can back off too.
+        freed, lower = np.full(len(before.total), 0.5), np.zeros(len(before.total))
+        each = np.arange(1, TOP + 1)
         for a, i, j in zip(answers, self.cut, self.cut[1:]):
             o = self.order[i:j]
             total[o] = got = unpack(a["totals"], np.int64)
-            number[o] = np.cumsum(unpack(a["numbers"], np.int64))
+            if a["numbers"]:
+                number[o] = np.cumsum(unpack(a["numbers"], np.int64))
             first = _runs(self.h[o])
             lacks = np.minimum.reduceat(got, first) == 0
-            sums[self.h[o[first[lacks]]]] += unpack(a["sums"], np.float64).reshape(-1, TOP + 1)
-        # Half an event is set aside, so that a history of frequent n-grams alone can back off too.
+            h, sums = self.h[o[first[lacks]]], unpack(a["sums"], np.int64).reshape(2 * TOP + 2, -1).T
+            freed[h] += sums[:, :TOP] @ ((1 - factor[1:]) * each)
+            lower[h] += sums[:, TOP:] @ self.weight
         at = np.flatnonzero(self.of >= 0)
         h, seen = self.history[at], total[self.of[at]]
         events = before.total[h] + 0.5
-        freed = 0.5 + sums[:, :TOP] @ ((1 - factor[1:]) * np.arange(1, TOP + 1))
-        others = 1 - sums[h, TOP] / self.scale[at]
+        others = 1 - lower[h] / self.scale[at]
         self.chance = self.chance.copy()
         self.chance[at] = np.where(seen > 0, _discounted(seen, factor) / events,
                                    freed[h] / events / others * self.chance[at])
-        self.scale[at] = events
+        self.scale[at], self.weight = events, np.append(factor[1:] * each, [0, 1])
         self.last, self.first = _by_number(self.of, number[:size], total[:size]), -1
 
 
@@ -251,12 +272,13 @@ def total_of(grams: Grams, which: np.ndarray) -> np.ndarray:
     return np.append(grams.total, 0)[which]
 
 
-def total_grams(table: pa.Table, level: int, model: Model) -> pa.Table:
+def total_grams(table: pa.Table, level: int, last: bool, buckets: int) -> pa.Table:
     """A bucket's answers to every block, and its numbers of n-grams by count.
+    The ``last`` level's n-grams are no histories and need no numbers.
 
     For each history with an n-gram that training lacks, an answer also has what the
-    back-off weight needs: how many successors occur 1 to TOP times, and the summed
-    counts, as far as they enter probabilities, of all successors after the shorter history."""
+    back-off weight needs: the counts of its successors, and their counts after the
+    shorter history, both summed up by size."""
     bucket = table.column("bucket")[0].as_py()
     h = np.concatenate([np.cumsum(unpack(x, np.int64)) for x in table.column("histories").to_pylist()])
     h = np.repeat(h, unpack_rows(table, "lengths", np.int64)[0])
@@ -264,19 +286,20 @@ def total_grams(table: pa.Table, level: int, model: Model) -> pa.Table:
     names, of = np.unique(h, return_inverse=True)
     _, one, same = np.unique(of * (w.max() + 1) + w, return_index=True, return_inverse=True)
     total = np.bincount(same, unpack_rows(table, "counts", np.int64)[0]).astype(np.int64)
-    seen = total > 0
-    owner, lower = of[one], unpack_rows(table, "lower", np.int64)[0][one]
-    amount = lower + 0.5 if level == 2 else _discounted(lower, model.factors[level - 3])
-    sums = np.stack([np.bincount(owner[total == r], minlength=len(names)) for r in range(1, TOP + 1)]
-                    + [np.bincount(owner[seen], amount[seen], len(names))], axis=1)
+    lacking = np.unique(of[total[same] == 0])
+    place = np.full(len(names), -1)
+    place[lacking] = np.arange(len(lacking))
+    seen = np.flatnonzero((total > 0) & (place[of[one]] >= 0))
+    owner, lower = place[of[one[seen]]], unpack_rows(table, "lower", np.int64)[0][one[seen]]
+    sums = np.hstack([_by_count(owner, total[seen], len(lacking))[:, :TOP], _by_count(owner, lower, len(lacking))])
     rows = []
     for block, i, j in zip(table.column("block").to_pylist(), cut, cut[1:]):
         totals, mine = total[same[i:j]], of[i:j]
         first = _runs(mine)
         lacks = np.minimum.reduceat(totals, first) == 0
         rows.append({"block": block, "level": level, "bucket": bucket, "totals": pack(totals),
-                     "numbers": _steps(same[i:j] * model.buckets + bucket + 1),
-                     "sums": pack(sums[mine[first[lacks]]].ravel()), **dict.fromkeys(_TALLY, 0)})
+                     "numbers": None if last else _steps(same[i:j] * buckets + bucket + 1),
+                     "sums": pack(sums[place[mine[first[lacks]]]].T.ravel()), **dict.fromkeys(_TALLY, 0)})
     rows[0] |= {f"n{r}": int((total == r).sum()) for r in range(1, TOP + 2)}
     return _table(rows, _ANSWER | _TALLY)
 
@@ -300,14 +323,14 @@ def score(docs: DataFrame, held_out, order: int = 3, block_bytes: int = 12 << 20
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n = max(1, -(-size // block_bytes))
-    texts = docs.select(F.pmod(F.xxhash64(id_col, text), F.lit(n)).alias("block"),
-                        F.col(id_col).cast("long").alias("_id"),
-                        F.coalesce(held_out, F.lit(False)).alias("_held"), text.alias("_text"))
-    tokenised = staged.put(texts.groupBy("block").applyInArrow(lambda t: tokenise(t, n), _ddl(_WORDS)))
-    blocks = tokenised.where("bucket IS NULL").select("block", *_STATE).groupBy("block")
+    texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.coalesce(held_out, F.lit(False)).alias("_held"),
+                        text.alias("_text"))
+    tokenised = staged.put(texts.mapInArrow(lambda b: tokenise(b, n, block_bytes), _ddl(_WORDS)))
     words = staged.put(tokenised.where("bucket IS NOT NULL").select("bucket", "block", "words", "counts")
                        .groupBy("bucket").applyInArrow(lambda t: total_words(t, n),
                                                        _ddl(_ANSWER) + ", tokens bigint, types bigint"))
+    blocks = staged.put(tokenised.where("bucket IS NULL").select("block", *_STATE)).groupBy("block")
+    staged.drop(tokenised)
     tokens, types = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("types")).first())
     model, answers = Model(n, split, tokens, types, []), words.select(*_ANSWER)
 
@@ -317,13 +340,16 @@ def score(docs: DataFrame, held_out, order: int = 3, block_bytes: int = 12 << 20
 
         asked = blocks.cogroup(answers.groupBy("block")).applyInArrow(ask, _ddl(_GRAMS))
         return staged.put(asked.groupBy("bucket").applyInArrow(
-            lambda t: total_grams(t, level, model), _ddl(_ANSWER | _TALLY)))
+            lambda t: total_grams(t, level, level == order, n), _ddl(_ANSWER | _TALLY)))
 
     for level in range(2, order + 1):
+        release_shuffles(spark)
         found = next_level(level, model)
         factor = discounts([x or 0 for x in found.agg(*map(F.sum, _TALLY)).first()])
         model, answers = model._replace(factors=[*model.factors, factor]), answers.union(found.select(*_ANSWER))
 
+    release_shuffles(spark)
+
     def evaluate(state: pa.Table, answers: pa.Table) -> pa.Table:
         b = Block(state, answers, model)
         return pa.table({

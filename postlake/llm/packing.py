@@ -45,7 +45,7 @@ class LibraryTokenizer:
             from tiktoken import Encoding
             self._model = Encoding("ranks", pat_str=self.pattern, special_tokens={},
                                    mergeable_ranks={t: i for i, t in enumerate(self.tokens)})
-            self._memo, self._own = Memo(), None
+            self._memo, self._own = Memo(limit=500_000), None
         parts, memo, one = chunks(text), self._memo, self._model.encode_ordinary
         found = {c: array("i", one(c)).tobytes() if len(c) <= _LONG else self._long(c)
                  for c in set(parts) if c not in memo}
