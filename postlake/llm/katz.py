@@ -196,10 +196,11 @@ class Block:
         for level, factor in enumerate(model.factors, 2):
             self._extend(levels.get(level, []), factor)
 
-    def ask(self) -> None:
+    def ask(self) -> dict:
         """Find the distinct n-grams that are one word longer, and the order in
         which they are dealt to buckets.  None is longer than a history that
-        training lacks, as such a history says nothing."""
+        training lacks, as such a history says nothing.  Returns what buckets need
+        to know of each n-gram besides its history."""
         before, words, split = self.last, self.words, self.model.split
         self.history = np.roll(before.of, 1)
         self.history[self.begins] = self.first
@@ -219,23 +220,22 @@ class Block:
         nth = np.arange(len(extra)) - np.repeat(np.cumsum(parts[hot]) - parts[hot], parts[hot])
         none = np.zeros(len(extra), dtype=np.int64)
         self.h = np.concatenate([h, extra])
-        self.columns = {"words": np.append(words.number[w], none), "counts": np.append(count, none),
-                        "lower": np.append(before.total[lower], none)}
         home = _home(before.number[self.h].astype(np.uint64)
                      + np.append(part, nth).astype(np.uint64) * _STEP, self.model.buckets)
         self.order = np.lexsort((self.h, home))
         self.found, cut = np.unique(home[self.order], return_index=True)
         self.cut = np.append(cut, len(self.order))
+        return {"words": np.append(words.number[w], none), "counts": np.append(count, none),
+                "lower": np.append(before.total[lower], none)}
 
     def questions(self, block: int) -> pa.Table:
-        self.ask()
-        rows = []
+        columns, rows = self.ask(), []
         for bucket, i, j in zip(self.found.tolist(), self.cut, self.cut[1:]):
             o = self.order[i:j]
             first = _runs(self.h[o])
             rows.append({"bucket": bucket, "block": block, "histories": _steps(self.last.number[self.h[o[first]]]),
                          "lengths": pack(np.diff(first, append=len(o))),
-                         **{k: pack(v[o]) for k, v in self.columns.items()}})
+                         **{k: pack(v[o]) for k, v in columns.items()}})
         return _table(rows, _GRAMS)
 
     def _extend(self, answers: list[dict], factor: np.ndarray) -> None:
@@ -304,7 +304,7 @@ def total_grams(table: pa.Table, level: int, last: bool, buckets: int) -> pa.Tab
     return _table(rows, _ANSWER | _TALLY)
 
 
-def score(docs: DataFrame, held_out, order: int = 3, block_bytes: int = 12 << 20, split: int = 2_000_000,
+def score(docs: DataFrame, held_out, order: int = 3, block_bytes: int = 8 << 20, split: int = 2_000_000,
           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn n-grams of up to ``order`` words from the rows where ``held_out`` (a
     boolean column) is not true, and score all whole texts.
