@@ -12,8 +12,9 @@ from pyspark.ml.feature import (HashingTF, IDF, IndexToString, Normalizer, Strin
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.text import has_letter, strip_urls, word_tokens
+from postlake.functions.text import has_letter, hashtags, strip_urls, word_tokens
 from postlake.operators.bands import CORRECTED, influence_category
+from postlake.session import Staged
 
 LANGS = ["de", "en", "es", "fr", "uk"]
 
@@ -55,43 +56,58 @@ def language_identification(posts: DataFrame, holdout: bool = True) -> tuple[Dat
     return out.select("tweet_id", "predicted_lang"), model
 
 
+def _like_features(bin_width: float) -> dict[str, F.Column]:
+    """What a post's likes may depend on, each as a value with few or many
+    levels: first the author's reach, then the content, then the author."""
+    f, text = F.col("user_followers_count"), F.coalesce("text", F.lit(""))
+    return {
+        "tier": F.coalesce(influence_category("user_followers_count", CORRECTED), F.lit("none")),
+        "reach": F.when(f.isNull() | (f < 0), -1).otherwise(F.floor(F.log1p(f.cast("double")) / bin_width)),
+        "verified": F.col("user_verified"),
+        "language": F.col("lang"),
+        "hashtag": F.try_element_at(hashtags("text"), F.lit(1)),
+        "tags": F.least(F.size(hashtags("text")), F.lit(5)),
+        "link": text.rlike("https?://"),
+        "mention": text.startswith("@"),
+        "length": F.floor(F.length(text) / 40),
+        "author": F.col("user_id"),
+    }
+
+
 def predict_likes(posts: DataFrame, split: str = "2025-03-10 00:00:00", bin_width: float = 0.25,
-                  min_support: int = 20, accuracy: int = 10000) -> DataFrame:
+                  prior: float = 5, accuracy: int = 1000) -> DataFrame:
     """Predict the likes of posts created from ``split`` on, learned from the
     posts created before it.
 
-    Likes are heavy-tailed with many zeros, and the error that matters is
-    absolute error of log(1 + likes), so the model is a conditional median:
-    log(1 + followers) is cut into bins of ``bin_width`` and each bin
-    predicts the median log(1 + likes) of its training posts.  Bins with
-    fewer than ``min_support`` training posts fall back to the median of the
-    author's follower tier, then to the overall median.  Training is one
-    distributed aggregation (approximate percentiles, bounded memory per
-    group); prediction is a join against the small per-bin table.
+    Likes are heavy-tailed with many zeros, and the error that matters is the
+    absolute error of log(1 + likes).  So the model is a sum of medians: each
+    feature of author and content in turn adds, for each of its values, the median
+    of what the features before it leave unexplained.  The median is
+    taken as if ``prior`` more posts with nothing unexplained had been seen, so rare and
+    new values add nothing.  A feature costs one aggregation in bounded memory per value.
     Returns tweet_id, predicted_likes (>= 0)."""
-    base = posts.where(F.col("likes").isNotNull() & F.col("year").isNotNull()
-                       & F.col("month").isNotNull() & F.col("day").isNotNull()
-                       & F.col("hour").isNotNull())
+    staged = Staged(posts.sparkSession, "likes")
+    features = _like_features(bin_width)
     # Posts without a creation time are placed by their hour.
-    time = F.coalesce("created_at", F.format_string("%04d-%02d-%02d %02d:00:00", "year", "month", "day", "hour"))
-    f = F.col("user_followers_count")
-    feats = base.select(
-        "tweet_id", time.alias("created_at"), F.log1p(F.col("likes").cast("double")).alias("y"),
-        F.when(f.isNull() | (f < 0), F.lit(-1)).otherwise(
-            F.floor(F.log1p(f.cast("double")) / F.lit(bin_width))).cast("bigint").alias("fbin"),
-        F.coalesce(influence_category("user_followers_count", CORRECTED), F.lit("none")).alias("tier"))
-    is_train = F.col("created_at") < F.lit(split)
-    train, test = feats.where(is_train), feats.where(~is_train)
-    med = lambda: F.percentile_approx("y", 0.5, accuracy)
-    by_bin = train.groupBy("fbin").agg(med().alias("bin_med"), F.count(F.lit(1)).alias("n")) \
-        .where(F.col("n") >= min_support).drop("n")
-    by_tier = train.groupBy("tier").agg(med().alias("tier_med"))
-    overall = train.agg(med()).first()[0] or 0.0
-    # The lookup tables hold one row per bin or tier, so their size is
-    # bounded by the bin count, not by the data.
-    pred = test.join(F.broadcast(by_bin), "fbin", "left").join(F.broadcast(by_tier), "tier", "left")
-    y_hat = F.coalesce("bin_med", "tier_med", F.lit(float(overall)))
-    return pred.select("tweet_id", F.greatest(F.expm1(y_hat), F.lit(0.0)).alias("predicted_likes"))
+    hour = F.format_string("%04d-%02d-%02d %02d:00:00", "year", "month", "day", "hour")
+    rows = staged.put(posts.dropna(subset=["likes", "year", "month", "day", "hour"]).select(
+        "tweet_id", (F.coalesce("created_at", hour) < split).alias("known"),
+        F.log1p(F.col("likes").cast("double")).alias("y"),
+        *(F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in features.items())))
+    overall = rows.where("known").agg(F.percentile_approx("y", 0.5, accuracy)).first()[0] or 0.0
+    rows = rows.withColumn("guess", F.lit(float(overall)))
+    for name in features:
+        # Those further posts move the middle by prior / 2 ranks towards zero, from either side.
+        found = rows.where("known").groupBy(name).agg(
+            F.percentile_approx(F.col("y") - F.col("guess"), [i / 40 for i in range(41)], accuracy).alias("q"),
+            F.round(20 * prior / F.count(F.lit(1))).cast("int").alias("shift"))
+        effect = staged.put(found.where("shift <= 20").select(name, (
+            F.greatest(F.get("q", 20 - F.col("shift")), F.lit(0.0))
+            + F.least(F.get("q", 20 + F.col("shift")), F.lit(0.0))).alias("effect")))
+        rows = rows.join(effect, name, "left").withColumn(
+            "guess", F.col("guess") + F.coalesce("effect", F.lit(0.0))).drop("effect")
+    return rows.where("NOT known").select(
+        "tweet_id", F.greatest(F.expm1("guess"), F.lit(0.0)).alias("predicted_likes"))
 
 
 def topic_clusters(posts: DataFrame, stop_words: list[str], k: int = 8, top_terms: int = 6,
@@ -116,7 +132,7 @@ def topic_clusters(posts: DataFrame, stop_words: list[str], k: int = 8, top_term
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic", maxIter=rounds),
     ])
-    docs = docs.cache()
+    docs = Staged(posts.sparkSession, "topics").put(docs)
     model = pipe.fit(docs)
     assigned = model.transform(docs).select("tweet_id", F.col("topic").cast("int"), "words")
     counts = assigned.select("topic", F.explode(F.array_distinct("words")).alias("w")) \

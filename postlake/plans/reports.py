@@ -335,13 +335,15 @@ def sample_posts_per_hour(posts: DataFrame, fraction: float = 0.01, seed: int =
     hour is equally likely and the per-hour size is exact.
 
     Only posts whose hash falls under twice the fraction are ranked, so the
-    per-hour window sees about 2% of the rows, not the whole hour."""
+    per-hour window sees about 2% of the rows, not the whole hour.  An hour with
+    too few such posts, as small ones may be, is ranked whole."""
     base = posts.where(_parts_present(HOUR_PARTS))
     u = (F.xxhash64(F.lit(seed), "tweet_id").bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
          / F.lit(float(1 << 53)))
-    sizes = base.groupBy(*HOUR_PARTS).agg(
-        F.round(F.count(F.lit(1)) * F.lit(fraction)).cast("long").alias("_k"))
-    cand = base.withColumn("_u", u).where(F.col("_u") < F.lit(min(1.0, 2 * fraction)))
+    low = u < F.lit(2 * fraction)
+    wanted = F.round(F.count(F.lit(1)) * F.lit(fraction)).cast("long")
+    sizes = base.groupBy(*HOUR_PARTS).agg(wanted.alias("_k"), (F.count_if(low) < wanted).alias("_whole"))
+    cand = base.join(sizes.where("_k > 0"), HOUR_PARTS).where(low | F.col("_whole")).withColumn("_u", u)
     w = Window.partitionBy(*HOUR_PARTS).orderBy("_u", "tweet_id")
-    ranked = cand.withColumn("_r", F.row_number().over(w)).join(sizes, HOUR_PARTS)
+    ranked = cand.withColumn("_r", F.row_number().over(w))
     return ranked.where(F.col("_r") <= F.col("_k")).select(*posts.columns)

@@ -2,8 +2,7 @@
 
 A dataset directory holds one Parquet table per name, either as a single
 file ``<name>.parquet`` or as a directory ``<name>`` / ``<name>.parquet``
-(possibly partitioned).  Landing tables are read with their fixed schema so
-the plan never depends on inference.
+(possibly partitioned).  Column types are those stored in the files.
 """
 
 from __future__ import annotations

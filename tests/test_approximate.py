@@ -86,3 +86,15 @@ def test_sample_posts_per_hour(spark, odd_dir):
     for h in hours:
         k, n = per_hour.get(tuple(h[:4]), 0), h[4]
         assert abs(k - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
+
+
+def test_samples_have_exact_sizes(spark):
+    """Hours of every size, some without a low hash among their posts."""
+    from postlake.plans.reports import sample_posts_per_hour
+
+    posts = spark.range(2, 60).selectExpr("explode(sequence(1, id)) AS n", "id").selectExpr(
+        "concat(id, '-', n) AS tweet_id", "2025 AS year", "3 AS month", "CAST(id DIV 24 + 1 AS INT) AS day",
+        "CAST(id % 24 AS INT) AS hour")
+    got = sample_posts_per_hour(posts, fraction=0.05).groupBy("day", "hour").count().collect()
+    assert {(r.day - 1) * 24 + r.hour: r["count"] for r in got} == {
+        n: int(n * 0.05 + 0.5) for n in range(10, 60)}

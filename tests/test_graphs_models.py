@@ -120,6 +120,22 @@ def test_likes_model_beats_tier_median_baseline(spark, data_root):
     assert model_err < base_err
 
 
+def test_likes_model_learns_from_content(spark):
+    """Made-up posts by equal authors, where one hashtag draws most of the likes."""
+    from postlake.plans.models import predict_likes
+
+    posts = spark.range(400).selectExpr(
+        "CAST(id AS STRING) AS tweet_id", "IF(id % 2 = 0, 'news #big', 'news #small') AS text",
+        "CAST(IF(id % 2 = 0, 90, 10) + id % 5 AS INT) AS likes", "IF(id < 300, '2025-03-01', '2025-03-12') AS created_at",
+        "CAST(id % 7 AS STRING) AS user_id", "IF(id % 9 = 0, NULL, 500) AS user_followers_count",
+        "IF(id % 3 = 0, NULL, false) AS user_verified", "'en' AS lang", "2025 AS year", "3 AS month", "1 AS day", "0 AS hour")
+    got = {int(r.tweet_id): r.predicted_likes for r in predict_likes(posts).collect()}
+    assert sorted(got) == list(range(300, 400))
+    assert all(85 < n < 100 if i % 2 == 0 else 8 < n < 18 for i, n in got.items())
+    unlearned = predict_likes(posts.where("created_at > '2025-03-10'")).collect()
+    assert len(unlearned) == 100 and {r.predicted_likes for r in unlearned} == {0.0}
+
+
 def test_every_post_has_a_topic_row(spark):
     from postlake.plans.models import topic_clusters
 
