@@ -238,6 +238,23 @@ def test_vectors_of_every_length_are_compared(spark):
     assert got == want and got[201] == (1, 200)
 
 
+def test_vectors_are_not_copied_for_every_comparison(spark, monkeypatch):
+    plans = []
+
+    class Recorded(vectors.Staged):
+        def put(self, df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().put(df)
+
+    monkeypatch.setattr(vectors, "Staged", Recorded)
+    x = np.random.default_rng(7).normal(size=(60, 4))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = vectors.near_vectors(df, cell_size=20, block=16).collect()
+    assert {g.vec_id: (g.n_links, g.component_id) for g in got} == near_groups(x.astype(np.float32).astype(float), range(60))
+    compared = [p for p in plans if "compare(" in p]
+    assert len(compared) == 1 and "Exchange" not in compared[0]
+
+
 def test_line_samples_reach_the_end():
     lines = np.arange(1000)[:, None]
     some = quality.spread_lines(lines, 64)[:, 0]
