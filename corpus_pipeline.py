@@ -48,8 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out byte strings that an earlier document has.  Where a cut goes
     through a character, the rest of that character goes too."""
-    found = substrings.remove_repeats(docs)
-    return _like(docs, found.select("row.*", substrings.as_text("kept").alias("text")))
+    found = substrings.remove_repeats(docs, as_text=True)
+    return _like(docs, found.select("row.*", F.col("kept").alias("text")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

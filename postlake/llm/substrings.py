@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from postlake.llm.arrays import pack, unpack_rows
 from postlake.session import ship_package
@@ -175,7 +174,7 @@ def _covered(starts, ends, docs, counts, keys, data, length) -> tuple[np.ndarray
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", as_text: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also
     starts in a document with a smaller id.
 
@@ -183,7 +182,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
     is empty, a NULL id counts as the largest, and rows with equal ids never
     take bytes from each other.  Returns ``row`` (a struct of all columns but
     the text), ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept`` (the remaining bytes)."""
+    ``kept`` (the remaining bytes; with ``as_text`` a string, without the remains
+    of characters cut in two)."""
     if not GRAM < length <= 64:
         raise ValueError(f"length must lie between {GRAM + 1} and 64")
     spark = docs.sparkSession
@@ -299,27 +299,30 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
         depth = np.zeros(len(data) + 1, dtype=np.int32)
         np.add.at(depth, runs[:, 0], 1)
         np.add.at(depth, runs[:, 1], -1)
-        hit = np.cumsum(depth, dtype=np.int32)[:-1] > 0
+        hit = np.cumsum(depth, out=depth)[:-1] > 0
+        del depth, runs
         starts, of, counts = _array(found, "copies", np.uint32).reshape(3, -1).astype(np.int64)
         late = ids[np.searchsorted(ends, starts, side="right")] > ids[np.searchsorted(ends, of, side="right")]
         for _ in range(2):      # a piece may be a copy of one whose windows are copies themselves
             for k in range(counts.max(initial=0)):
                 on = counts > k
                 hit[starts[on] + k] = hit[of[on] + k] | late[on]
-        depth = np.cumsum(hit, dtype=np.int32)
-        depth[length:] -= depth[:-length].copy()
-        gone = depth > 0
+        seen = np.cumsum(hit, dtype=np.int32)
+        gone = seen > 0
+        gone[length:] = seen[length:] > seen[:-length]
+        del seen, hit
         kept, removed, runs, begin = [], [], [], 0
         for end in ends.tolist():
             g = gone[begin:end]
-            kept.append(data[begin:end][~g].tobytes())
+            left = data[begin:end][~g].tobytes()
+            kept.append(left.decode(errors="ignore") if as_text else left)
             removed.append(int(g.sum()))
             runs.append(int(g[:1].sum() + (g[1:] & ~g[:-1]).sum()))
             begin = end
         sizes = np.diff(ends, prepend=0)
         return pa.table({"row": table.column("row"), "n_bytes": pa.array(sizes, pa.int64()),
                          "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()),
-                         "kept": pa.array(kept, pa.binary())})
+                         "kept": pa.array(kept, pa.string() if as_text else pa.binary())})
 
     keys = (blocks.applyInArrow(anchors, "bucket bigint, block bigint, keys binary, many binary, runs binary")
             .groupBy("bucket").applyInArrow(repeated, "block bigint, keys binary, common binary"))
@@ -328,10 +331,4 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
     windows = runs.groupBy("bucket").applyInArrow(compare, "block bigint, windows binary, copies binary")
     kind = whole.schema["row"].dataType.simpleString()
     return blocks.cogroup(windows.groupBy("block")).applyInArrow(
-        assemble, f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-
-
-@F.arrow_udf(StringType())
-def as_text(data: pa.Array) -> pa.Array:
-    """UTF-8 bytes as text, without the remains of characters cut in two."""
-    return pa.array([None if b is None else b.decode(errors="ignore") for b in data.to_pylist()], pa.string())
+        assemble, f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept {'string' if as_text else 'binary'}")

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postlake.llm import lines, quality, shards, simhash, substrings, vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,6 +89,16 @@ def test_removed_bytes(spark):
     check_removed_bytes(spark, corpus(), 2000)
 
 
+def test_passages_are_removed_from_text_in_one_python_step(spark):
+    passage = "\u00e9 repeated words of a passage that two documents share \u00e9"
+    docs = spark.createDataFrame([
+        (i, t, "x", "y", "z", 1) for i, t in ((1, "a" + passage), (2, "b\ufffd" + passage[:-1] + "\u00e8 c"))], SCHEMA)
+    found = corpus_pipeline.remove_repeated_passages(spark, docs, "")
+    assert [tuple(r)[:2] for r in found.orderBy("doc_id").collect()] == [(1, "a" + passage), (2, "b\ufffd c")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "ArrowEvalPython" not in plan
+
+
 @pytest.mark.parametrize("what", ["passage", "rule"])
 def test_common_text_does_not_fill_a_bucket(spark, monkeypatch, what):
     r, real = random.Random(8), substrings._covered
