@@ -21,9 +21,10 @@ LANGS = ["de", "en", "es", "fr", "uk"]
 
 def char_trigrams(text) -> F.Column:
     """Character 3-grams of the lower-cased text padded with spaces."""
-    t = F.concat(F.lit(" "), F.lower(F.col(text)), F.lit(" "))
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - 2, F.lit(1))),
-                       lambda i: F.substring(t, i, 3))
+    chars = F.split(F.concat(F.lit(" "), F.lower(F.col(text)), F.lit(" ")), "")
+    # As the variable of an outer transform, the characters are made once and not for every gram.
+    return F.flatten(F.transform(F.array(chars), lambda c: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(c) - 2, F.lit(1))), lambda i: F.array_join(F.slice(c, i, 3), ""))))
 
 
 def holdout_fold(key: str = "tweet_id", folds: int = 5) -> F.Column:
@@ -37,7 +38,9 @@ def language_identification(posts: DataFrame, holdout: bool = True) -> tuple[Dat
     of them, by tweet_id, held out), and predict every post with a letter.
 
     Returns (tweet_id, predicted_lang) and the fitted model."""
-    base = posts.where(has_letter("text")).select(
+    # Training and prediction read the posts several times.
+    posts = Staged(posts.sparkSession, "languages").put(posts.where(has_letter("text")).select("tweet_id", "lang", "text"))
+    base = posts.select(
         "tweet_id", "lang", word_tokens("text").alias("words"), char_trigrams("text").alias("grams"))
     labelled = base.where(F.col("lang").isin(LANGS))
     train = labelled.where(holdout_fold() != 0) if holdout else labelled

@@ -157,3 +157,14 @@ def test_heavy_keys_join_like_others(spark):
         got = join_weighted(rows, table, "k", how, most=100)
         assert got.exceptAll(rows.join(table, "k", how)).count() == 0
         assert got.count() == rows.join(table, "k", how).count()
+
+
+def test_trigrams_lower_each_text_once(spark):
+    from postlake.plans.models import char_trigrams
+
+    texts = ["Stra\u00dfe \U0001f600\U0001f680 \u0407\u0436", "a", "", None, "e\u0301 A\nB"]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", char_trigrams("text").alias("grams"))
+    for text, grams in got.collect():
+        t = None if text is None else f" {text.lower()} "
+        assert grams == ([None] if t is None else [t[i:i + 3] for i in range(max(1, len(t) - 2))])
+    assert got._jdf.queryExecution().analyzed().toString().count("lower(") == 1
