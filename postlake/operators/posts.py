@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.text import word_tokens
@@ -42,19 +42,25 @@ PROFILE_COLUMNS = ["Full_UserName", "user_name", "user_location",
                    "user_followers_count", "user_verified"]
 
 
-def latest_profiles(posts: DataFrame) -> DataFrame:
+def latest_profiles(posts: DataFrame, *more: Column) -> DataFrame:
     """One row per non-NULL user_id: the profile of the user's post with the
     greatest created_at (NULL lowest), ties to the greatest tweet_id.
 
     Columns: user_id, Full_UserName, user_name, user_location,
-    user_followers_count, user_verified, year, month, day, hour.
+    user_followers_count, user_verified, year, month, day, hour, and ``more``
+    aggregates over the user's posts.
     """
     keep = ["full_username", "user_name", "user_location", "user_followers_count",
             "user_verified", "year", "month", "day", "hour"]
     best = F.max(F.struct("created_at", "tweet_id", *keep)).alias("_p")
-    return (posts.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(best)
-            .select("user_id", F.col("_p.full_username").alias("Full_UserName"),
-                    *[F.col(f"_p.{c}").alias(c) for c in keep[1:]]))
+    found = posts.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(best, *more)
+    return found.select("user_id", F.col("_p.full_username").alias("Full_UserName"),
+                        *[F.col(f"_p.{c}").alias(c) for c in keep[1:]], *found.columns[2:])
+
+
+def author_rows(posts: DataFrame) -> DataFrame:
+    """The latest profile of every author and, as ``posts``, the number of their posts."""
+    return latest_profiles(posts, F.count(F.lit(1)).alias("posts"))
 
 
 def topic_filter(df: DataFrame, clauses, tags=(), text: str = "text") -> DataFrame:

@@ -91,9 +91,9 @@ def sentiment_tokens_sql(text: str) -> str:
 def hits_sql(tokens: str, lex: Lexicon) -> str:
     """SQL expression: the clamped hit values of a token array (ARRAY<DOUBLE>).
 
-    The tokens are zipped with copies shifted by one and two places, so the
-    per-token lambda only reads its own element; the work stays linear in
-    the number of tokens even if the optimizer inlines ``tokens``.
+    Only polarity words look at the tokens before them.  The token array is bound
+    to a lambda variable, so it is made once per row even if the optimizer inlines
+    ``tokens``, and the work stays linear in the number of tokens.
     """
     # Only a-z tokens exist, so words with other characters can never match.
     keep = lambda d: {k: v for k, v in d.items() if k.isascii() and k.isalpha()}
@@ -101,12 +101,7 @@ def hits_sql(tokens: str, lex: Lexicon) -> str:
                        _map_sql(keep(lex.negator)))
     if pol is None:
         return "CAST(array() AS ARRAY<DOUBLE>)"
-    prev1 = f"slice(concat(array(CAST(NULL AS STRING)), {tokens}), 1, size({tokens}))"
-    prev2 = (f"slice(concat(array(CAST(NULL AS STRING), CAST(NULL AS STRING)), {tokens}), "
-             f"1, size({tokens}))")
-    zipped = (f"zip_with(zip_with({tokens}, {prev1}, (_a, _b) -> named_struct('t', _a, 'p1', _b)), "
-              f"{prev2}, (_s, _c) -> named_struct('t', _s.t, 'p1', _s.p1, 'p2', _c))")
-    t, p1, p2 = "_z.t", "_z.p1", "_z.p2"
+    t, p1, p2 = "_t", "get(_all, _i - 1)", "get(_all, _i - 2)"
     mult = _lookup(inten, p1)
     negw = f"CASE WHEN {mult} IS NOT NULL THEN {_lookup(neg, p2)} ELSE {_lookup(neg, p1)} END"
     w = _lookup(pol, t)
@@ -116,7 +111,8 @@ def hits_sql(tokens: str, lex: Lexicon) -> str:
     words = ", ".join(_q(k) for k in sorted(keep(lex.polarity)))
     hit = (f"CASE WHEN {t} IN ({words}) THEN greatest(-1D, least(1D, {w} * coalesce({mult}, 1D)"
            f" * coalesce({negw}, 1D))) END")
-    return f"filter(transform({zipped}, _z -> {hit}), _h -> _h IS NOT NULL)"
+    each = f"filter(transform(_all, (_t, _i) -> {hit}), _h -> _h IS NOT NULL)"
+    return f"get(transform(array({tokens}), _all -> {each}), 0)"
 
 
 def mean_sql(hits: str) -> str:

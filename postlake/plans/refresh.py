@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from postlake.functions.timeparse import within_hours
 from postlake.operators import dimensions as dims
-from postlake.operators.bands import CORRECTED, influence_band_join
-from postlake.operators.posts import dedupe_landing, latest_profiles
+from postlake.operators.bands import CORRECTED
+from postlake.operators.posts import PROFILE_COLUMNS, author_rows, dedupe_landing
 from postlake.operators.sentiment import score_sentiment
 from postlake.plans import facts
 from postlake.schemas import HOUR_PARTS
@@ -25,17 +25,15 @@ from postlake.session import Staged
 from postlake.sources import warehouse as wh
 
 
-def author_rows(posts: DataFrame) -> DataFrame:
-    """The latest profile of every author and the number of their posts."""
-    counts = posts.where("user_id IS NOT NULL").groupBy("user_id").agg(F.count(F.lit(1)).alias("posts"))
-    return latest_profiles(posts).join(counts, "user_id")
-
-
-def store_state(scored: DataFrame, root: str) -> None:
-    """Store what later refreshes start from: the scored, deduplicated posts by
-    hour and the authors."""
+def store_state(scored: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Store what later refreshes start from, and return it as stored: the scored,
+    deduplicated posts by hour and the authors."""
+    spark = scored.sparkSession
     wh.overwrite_all(scored, f"{root}/state/posts")
-    wh.overwrite_all(author_rows(scored), f"{root}/state/authors", partition_by=None)
+    posts = wh.read_partitioned(spark, f"{root}/state/posts", scored.schema).select(*scored.columns)
+    authors = author_rows(posts)
+    wh.overwrite_all(authors, f"{root}/state/authors", partition_by=None)
+    return posts, spark.read.schema(authors.schema).parquet(f"{root}/state/authors")
 
 
 def changed_posts(stored: DataFrame, deliveries: DataFrame, staged: Staged) -> tuple[DataFrame, DataFrame]:
@@ -69,8 +67,12 @@ def refresh_warehouse(spark: SparkSession, deliveries: DataFrame, lexicon: DataF
     hours = within_hours(now.select(*HOUR_PARTS).union(before.select(*HOUR_PARTS)))
     touched = staged.put(now.select("user_id").union(before.select("user_id")).where("user_id IS NOT NULL").distinct())
     others = stored.join(now.select("tweet_id"), "tweet_id", "left_anti").select(*stored.columns)
-    in_hours = staged.put(others.where(hours).union(now))
-    of_authors = staged.put(others.union(now).join(touched, "user_id", "left_semi").select(*stored.columns))
+    by_hour = staged.new_path()
+    wh.overwrite_all(others.where(hours).union(now), by_hour)
+    in_hours = wh.read_partitioned(spark, by_hour, stored.schema).select(*stored.columns)
+    of_authors = staged.put(others.union(now).join(touched, "user_id", "left_semi").select(
+        "tweet_id", "created_at", "user_id", *PROFILE_COLUMNS, "sentiment_score", *HOUR_PARTS))
+    latest = staged.put(author_rows(of_authors))
 
     def published(name: str) -> DataFrame:
         return spark.table(f"`{db}`.`{name}`")
@@ -86,35 +88,31 @@ def refresh_warehouse(spark: SparkSession, deliveries: DataFrame, lexicon: DataF
         return kept.select(*new.columns).union(new)
 
     sentiments, tiers = published("sentiment_dimension"), published("influential_categories_raw")
-    authors = staged.put(corrected(spark.read.parquet(f"{root}/state/authors"), author_rows(of_authors), by_author=True))
+    authors = staged.put(corrected(spark.read.parquet(f"{root}/state/authors"), latest, by_author=True))
     scores = stored.where(~hours).select("tweet_id", "sentiment_score").union(in_hours.select("tweet_id", "sentiment_score"))
 
     spread = publish("hashtag_spread_fact_processed", corrected(
         published("hashtag_spread_fact_processed"), facts.hashtag_spread(in_hours, CORRECTED, deduplicated=True)))
-    publish("hashtag_count_df_processed", spread.groupBy(F.col("hashtags").alias("hashtag"))
-            .agg(F.sum("tweet_count").alias("count")))
+    publish("hashtag_count_df_processed", facts.hashtag_totals(spread))
     publish("tweet_count_fact_processed", corrected(
         published("tweet_count_fact_processed"), facts.hourly_activity(in_hours, CORRECTED)))
     publish("sentiment_analysis_fact_processed", facts.sentiment_distribution(scores, CORRECTED, sentiments))
     by_user = publish("user_sentiment_category_processed", corrected(
         published("user_sentiment_category_processed"),
-        facts.user_sentiment(of_authors, CORRECTED, sentiments, tiers), by_author=True))
-    publish("tweet_count_by_category_processed", by_user.groupBy("sentiment_category", "influential_category")
-            .agg(F.sum("tweet_count").alias("tweet_count")))
-    publish("influential_users_fact_processed", influence_band_join(
-        authors.select("user_name", "user_followers_count").where("user_followers_count IS NOT NULL"), tiers, mode=CORRECTED)
-        .select("user_name", "influential_category", "user_followers_count"))
+        facts.user_sentiment(of_authors, CORRECTED, sentiments, tiers, authors=latest), by_author=True))
+    publish("tweet_count_by_category_processed", facts.tier_totals(by_user))
+    publish("influential_users_fact_processed", facts.author_tiers(authors, CORRECTED, tiers))
     publish("top_10_inf_fact_processed", facts.top_authors(authors.withColumnRenamed("posts", "tweet_count")))
-    publish("geographic_location_fact_processed", authors.groupBy("user_location").agg(F.sum("posts").alias("tweet_count")))
+    publish("geographic_location_fact_processed", facts.author_locations(authors))
 
     timed = stored.where(~hours).select("tweet_id", "created_at", *HOUR_PARTS).union(
         in_hours.select("tweet_id", "created_at", *HOUR_PARTS))
     wh.overwrite_all(dims.time_dimension(timed), f"{root}/dims/time_dim_raw")
     wh.overwrite_all(authors.drop("posts"), f"{root}/dims/users_raw")
-    wh.replace_partitions(dims.text_dimension(in_hours), f"{root}/dims/tweet_text_raw", hours)
-    wh.replace_partitions(dims.geo_dimension(in_hours), f"{root}/dims/geographic_location_raw", hours)
+    wh.replace_partitions(dims.text_dimension(in_hours), f"{root}/dims/tweet_text_raw", hours, clustered=True)
+    wh.replace_partitions(dims.geo_dimension(in_hours), f"{root}/dims/geographic_location_raw", hours, clustered=True)
     for name in ("time_dim_raw", "users_raw", "tweet_text_raw", "geographic_location_raw"):
         wh.recover_partitions(spark, f"{db}.{name}")
     wh.overwrite_all(authors, f"{root}/state/authors", partition_by=None)
-    wh.replace_partitions(in_hours, f"{root}/state/posts", hours)
+    wh.replace_partitions(in_hours, f"{root}/state/posts", hours, clustered=True)
     return n_changed

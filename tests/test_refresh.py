@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from postlake.plans import ingest_jobs, jobs
 from postlake.plans.refresh import refresh_warehouse
-from postlake.session import new_work_dir
+from postlake.schemas import FUNCTION_WORDS, LANDING, LEXICON
+from postlake.session import Staged, new_work_dir
 from postlake.sources.tables import read_table
 from tests.compare import rows_of
 
@@ -71,3 +72,19 @@ def test_emptied_hours_hold_nothing(spark):
     wh.overwrite_all(df, build_dir)
     wh.replace_partitions(df.where("x = 'z'"), root, within_hours(df.where("x <> 'b'")))
     assert [r.x for r in spark.read.schema(df.schema).parquet(root).collect()] == ["b"]
+
+
+def test_build_writes_texts_once(spark, monkeypatch):
+    """Texts are most of a post.  A corrected build stores them with the scored posts and in
+    the text dimension; no intermediate result holds them."""
+    rows = [("2025-03-04 05:00:00", text, 1, 0, seen, post, user, 5000, user, user, "here", False, None, "en", None, None,
+             2025, 3, 4, 5) for post, user, seen, text in
+            [("1", "ann", 1, "good"), ("1", "ann", 2, "not good"), ("2", "ann", 1, "very good #tag"), ("3", "bob", 1, "plain")]]
+    lexicon = spark.createDataFrame([("good", "polarity", 0.5), ("very", "intensifier", 1.5), ("not", "negator", -1.0)], LEXICON)
+    words = lexicon, spark.createDataFrame([("the", "en")], FUNCTION_WORDS)
+    staged, put = [], Staged.put
+    monkeypatch.setattr(Staged, "put", lambda self, df: staged.append(df.columns) or put(self, df))
+    build(spark, spark.createDataFrame(rows, LANDING), words, "wh_once")
+    assert staged and not [columns for columns in staged if "text" in columns]
+    found = spark.table("wh_once.user_sentiment_category_processed").select("user_id", "sentiment_category", "tweet_count")
+    assert sorted(map(tuple, found.collect())) == [("ann", "Negative", 1), ("ann", "Positive", 1), ("bob", "Neutral", 1)]
