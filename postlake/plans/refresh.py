@@ -38,14 +38,18 @@ def store_state(scored: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
 
 def changed_posts(stored: DataFrame, deliveries: DataFrame, staged: Staged) -> tuple[DataFrame, DataFrame]:
     """Posts that ``deliveries`` bring or change, as they are now and (if stored
-    before) as they were.  A delivery that loses to the stored one changes nothing."""
+    before) as they were.  A delivery that loses to the stored one changes nothing.
+
+    Ids alone tell which stored posts are delivered again.  These are few as a rule, and
+    Spark then picks them out without moving the texts of all stored posts."""
     columns = [c for c in stored.columns if c != "sentiment_score"]
     fresh = staged.put(dedupe_landing(deliveries).select(*columns))
-    known = staged.put(stored.join(fresh.select("tweet_id"), "tweet_id", "left_semi").select(*stored.columns))
+    again = staged.put(stored.select("tweet_id").join(fresh.select("tweet_id"), "tweet_id", "left_semi"))
+    known = staged.put(stored.join(again, "tweet_id", "left_semi").select(*stored.columns))
     best = dedupe_landing(known.select(*columns).union(fresh)).select(*columns)
     now = staged.put(best.join(known.select("tweet_id", F.struct(*columns).alias("was")), "tweet_id", "left")
                      .where(~F.struct(*columns).eqNullSafe(F.col("was"))).select(*columns))
-    return now, known.join(now.select("tweet_id"), "tweet_id", "left_semi").select(*stored.columns)
+    return now, staged.put(known.join(now.select("tweet_id"), "tweet_id", "left_semi").select(*stored.columns))
 
 
 def refresh_warehouse(spark: SparkSession, deliveries: DataFrame, lexicon: DataFrame, function_words: DataFrame,
@@ -66,20 +70,26 @@ def refresh_warehouse(spark: SparkSession, deliveries: DataFrame, lexicon: DataF
     now = staged.put(score_sentiment(now, lexicon, function_words).select(*stored.columns))
     hours = within_hours(now.select(*HOUR_PARTS).union(before.select(*HOUR_PARTS)))
     touched = staged.put(now.select("user_id").union(before.select("user_id")).where("user_id IS NOT NULL").distinct())
-    others = stored.join(now.select("tweet_id"), "tweet_id", "left_anti").select(*stored.columns)
+    # Of the changed posts only those in ``before`` are stored, so new ones need not be looked up.
+    others = stored.where(hours).join(before.select("tweet_id"), "tweet_id", "left_anti").select(*stored.columns)
     by_hour = staged.new_path()
-    wh.overwrite_all(others.where(hours).union(now), by_hour)
+    wh.overwrite_all(others.union(now), by_hour)
     in_hours = wh.read_partitioned(spark, by_hour, stored.schema).select(*stored.columns)
-    of_authors = staged.put(others.union(now).join(touched, "user_id", "left_semi").select(
+    posts = stored.where(~hours).select(*stored.columns).union(in_hours)
+    of_authors = staged.put(posts.join(touched, "user_id", "left_semi").select(
         "tweet_id", "created_at", "user_id", *PROFILE_COLUMNS, "sentiment_score", *HOUR_PARTS))
     latest = staged.put(author_rows(of_authors))
 
     def published(name: str) -> DataFrame:
         return spark.table(f"`{db}`.`{name}`")
 
-    def publish(name: str, table: DataFrame) -> DataFrame:
-        table = staged.put(table)       # it may read the table that it replaces
+    def publish(name: str, table: DataFrame) -> None:
         wh.publish(table, f"`{db}`.`{name}`")
+
+    def update(name: str, new: DataFrame, by_author: bool = False) -> DataFrame:
+        """Publish a table that is made in part from its own old rows."""
+        table = staged.put(corrected(published(name), new, by_author))
+        publish(name, table)
         return table
 
     def corrected(old: DataFrame, new: DataFrame, by_author: bool = False) -> DataFrame:
@@ -89,30 +99,30 @@ def refresh_warehouse(spark: SparkSession, deliveries: DataFrame, lexicon: DataF
 
     sentiments, tiers = published("sentiment_dimension"), published("influential_categories_raw")
     authors = staged.put(corrected(spark.read.parquet(f"{root}/state/authors"), latest, by_author=True))
-    scores = stored.where(~hours).select("tweet_id", "sentiment_score").union(in_hours.select("tweet_id", "sentiment_score"))
 
-    spread = publish("hashtag_spread_fact_processed", corrected(
-        published("hashtag_spread_fact_processed"), facts.hashtag_spread(in_hours, CORRECTED, deduplicated=True)))
+    spread = update("hashtag_spread_fact_processed", facts.hashtag_spread(in_hours, CORRECTED, deduplicated=True))
     publish("hashtag_count_df_processed", facts.hashtag_totals(spread))
-    publish("tweet_count_fact_processed", corrected(
-        published("tweet_count_fact_processed"), facts.hourly_activity(in_hours, CORRECTED)))
-    publish("sentiment_analysis_fact_processed", facts.sentiment_distribution(scores, CORRECTED, sentiments))
-    by_user = publish("user_sentiment_category_processed", corrected(
-        published("user_sentiment_category_processed"),
-        facts.user_sentiment(of_authors, CORRECTED, sentiments, tiers, authors=latest), by_author=True))
+    update("tweet_count_fact_processed", facts.hourly_activity(in_hours, CORRECTED))
+    publish("sentiment_analysis_fact_processed", facts.sentiment_distribution(posts, CORRECTED, sentiments))
+    by_user = update("user_sentiment_category_processed",
+                     facts.user_sentiment(of_authors, CORRECTED, sentiments, tiers, authors=latest), by_author=True)
     publish("tweet_count_by_category_processed", facts.tier_totals(by_user))
     publish("influential_users_fact_processed", facts.author_tiers(authors, CORRECTED, tiers))
     publish("top_10_inf_fact_processed", facts.top_authors(authors.withColumnRenamed("posts", "tweet_count")))
     publish("geographic_location_fact_processed", facts.author_locations(authors))
 
-    timed = stored.where(~hours).select("tweet_id", "created_at", *HOUR_PARTS).union(
-        in_hours.select("tweet_id", "created_at", *HOUR_PARTS))
-    wh.overwrite_all(dims.time_dimension(timed), f"{root}/dims/time_dim_raw")
+    wh.overwrite_all(dims.time_dimension(posts), f"{root}/dims/time_dim_raw")
     wh.overwrite_all(authors.drop("posts"), f"{root}/dims/users_raw")
-    wh.replace_partitions(dims.text_dimension(in_hours), f"{root}/dims/tweet_text_raw", hours, clustered=True)
-    wh.replace_partitions(dims.geo_dimension(in_hours), f"{root}/dims/geographic_location_raw", hours, clustered=True)
+    # The posts and both tables by hour have the same hours, and only a post that left can empty one.
+    emptied = before.select(*HOUR_PARTS).distinct().subtract(in_hours.select(*HOUR_PARTS).distinct()).collect()
+
+    def replace(table: DataFrame, path: str) -> None:
+        wh.replace_partitions(table, f"{root}/{path}", hours, clustered=True, emptied=emptied)
+
+    replace(dims.text_dimension(in_hours), "dims/tweet_text_raw")
+    replace(dims.geo_dimension(in_hours), "dims/geographic_location_raw")
     for name in ("time_dim_raw", "users_raw", "tweet_text_raw", "geographic_location_raw"):
         wh.recover_partitions(spark, f"{db}.{name}")
     wh.overwrite_all(authors, f"{root}/state/authors", partition_by=None)
-    wh.replace_partitions(in_hours, f"{root}/state/posts", hours, clustered=True)
+    replace(in_hours, "state/posts")
     return n_changed

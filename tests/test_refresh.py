@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlake.plans import ingest_jobs, jobs
-from postlake.plans.refresh import refresh_warehouse
+from postlake.plans.refresh import changed_posts, refresh_warehouse
 from postlake.schemas import FUNCTION_WORDS, LANDING, LEXICON
 from postlake.session import Staged, new_work_dir
 from postlake.sources.tables import read_table
@@ -88,3 +88,32 @@ def test_build_writes_texts_once(spark, monkeypatch):
     assert staged and not [columns for columns in staged if "text" in columns]
     found = spark.table("wh_once.user_sentiment_category_processed").select("user_id", "sentiment_category", "tweet_count")
     assert sorted(map(tuple, found.collect())) == [("ann", "Negative", 1), ("ann", "Positive", 1), ("bob", "Neutral", 1)]
+
+
+def test_stored_texts_are_not_moved_to_find_the_posts_delivered_again(spark, monkeypatch):
+    """One stored post comes again among many new ones.  The new ones are too many for a
+    broadcast; still, no join may sort and shuffle the whole stored posts."""
+    def posts(first, last, seen):
+        return spark.range(first, last).selectExpr(
+            "'2025-03-04 05:00:00' AS created_at", "sha2(string(id), 256) AS text", "1 AS likes", "0 AS retweet_count",
+            f"{seen} AS impression_count", "md5(string(id)) AS tweet_id", "string(id % 7) AS user_id",
+            *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in LANDING.fields[7:-4]],
+            "2025 AS year", "3 AS month", "4 AS day", "5 AS hour").select(LANDING.fieldNames())
+
+    path = new_work_dir(spark, "stored-posts")
+    posts(0, 3000, 1).withColumn("sentiment_score", F.lit(0.5).cast("float")).write.mode("overwrite").parquet(path)
+    plans, put = [], Staged.put
+    monkeypatch.setattr(Staged, "put", lambda self, df: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or put(self, df))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "4k", "spark.sql.maxMetadataStringLength": "1000"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        now, before = changed_posts(spark.read.parquet(path), posts(2999, 6000, 2), Staged(spark, "changes"))
+        assert now.count() == 3001 and [r.impression_count for r in before.collect()] == [1]
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    of_texts = [p for p in plans if path in p and "text#" in p]
+    assert of_texts and not [p for p in of_texts if "SortMergeJoin" in p]
