@@ -181,25 +181,30 @@ def user_profile_versions(posts: DataFrame) -> DataFrame:
 
     Posts are scanned in time order per author in minute chunks (see
     :mod:`postlake.operators.ordered`), so a very active author is spread
-    over many tasks; each version's end is the next version's start, found
-    by a join rather than a window."""
-    base = (posts.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+    over many tasks.  A version ends where the next one starts: the first post
+    of each version also counts as the end of the version before, so one
+    aggregation gives both ends."""
+    minute = F.substring("created_at", 1, 16)
+    base = (posts.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull() & minute.isNotNull())
             .select("user_id", "created_at", "tweet_id",
                     F.struct("user_name", "full_username", "user_location", "user_verified",
                              influence_category("user_followers_count", CORRECTED)
                              .alias("influential_category")).alias("_attrs")))
     order = ["created_at", "tweet_id"]
-    prev = previous_row(base, "user_id", order, F.substring("created_at", 1, 16), "_attrs", "_prev")
+    prev = previous_row(base, "user_id", order, minute, "_attrs", "_prev")
     marked = prev.withColumn("_new", (F.col("_prev").isNull()
                                       | ~F.col("_attrs").eqNullSafe(F.col("_prev"))).cast("int"))
     numbered = running_sum(marked, "user_id", order, "_new", "version")
-    versions = numbered.groupBy("user_id", "version").agg(
-        F.min(F.struct("created_at", "tweet_id", "_attrs")).alias("_f"),
-        F.count(F.lit(1)).alias("posts"))
-    starts = versions.select("user_id", (F.col("version") - 1).alias("version"),
-                             F.col("_f.created_at").alias("valid_to"))
-    return versions.join(starts, ["user_id", "version"], "left").select(
-        "user_id", F.col("version").cast("int"),
+    own, before = F.col("version"), F.col("version") - 1
+    bounds = numbered.withColumn("_of", F.explode(
+        F.when(F.col("_new") == 1, F.array(own, before)).otherwise(F.array(own))))
+    is_own = F.col("_of") == own
+    versions = bounds.where(F.col("_of") > 0).groupBy("user_id", "_of").agg(
+        F.min(F.when(is_own, F.struct("created_at", "tweet_id", "_attrs"))).alias("_f"),
+        F.min(F.when(~is_own, F.col("created_at"))).alias("valid_to"),
+        F.count(F.when(is_own, F.lit(1))).alias("posts"))
+    return versions.select(
+        "user_id", F.col("_of").cast("int").alias("version"),
         F.col("_f.created_at").alias("valid_from"), "valid_to",
         F.col("_f._attrs.user_name").alias("user_name"),
         F.col("_f._attrs.full_username").alias("Full_UserName"),

@@ -1,12 +1,14 @@
 """Chunked ordered scans equal plain per-key windows, and sessions equal a
 straightforward sessionisation in Python."""
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postlake.operators.ordered import previous_row, running_sum
+from postlake.plans.reports import user_profile_versions
 from postlake.streaming.rollups import user_sessions
 
 
@@ -50,3 +52,24 @@ def test_sessions_equal_python(spark):
             n += 1
         want.append((user, start, prev, n))
     assert got == sorted(want)
+
+
+def test_profile_versions_of_odd_rows_share_one_shuffle_of_posts(spark):
+    """Posts without author or time are left out, absent profile fields equal each other,
+    and a profile that comes back is a new version."""
+    rows = [("2025-03-04 05:00:10", "1", "ann", "a", 5), ("2025-03-04 05:00:20", "2", "ann", None, 5),
+            ("2025-03-04 05:00:20", "3", "ann", None, 7), ("2025-03-04 05:01:00", "4", "ann", None, None),
+            ("2025-03-04 06:00:00", "5", "ann", "a", 5), ("2025-03-04 07:00:00", "6", "ann", "a", 900),
+            (None, "7", "ann", "b", 5), ("2025-03-04 05:00:00", "8", None, "b", 5), ("", "9", "bob", None, None)]
+    posts = spark.createDataFrame(rows, "created_at string, tweet_id string, user_id string, user_name string, "
+                                        "user_followers_count int").selectExpr(
+        "*", "user_name AS full_username", "'here' AS user_location", "false AS user_verified")
+    out = user_profile_versions(posts)
+    got = sorted(tuple(r[c] for c in ("user_id", "version", "valid_from", "valid_to", "user_name", "posts"))
+                 for r in out.collect())
+    assert got == [("ann", 1, "2025-03-04 05:00:10", "2025-03-04 05:00:20", "a", 1),
+                   ("ann", 2, "2025-03-04 05:00:20", "2025-03-04 05:01:00", None, 2),
+                   ("ann", 3, "2025-03-04 05:01:00", "2025-03-04 06:00:00", None, 1),
+                   ("ann", 4, "2025-03-04 06:00:00", None, "a", 2), ("bob", 1, "", None, None, 1)]
+    ran = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"(?<!Reused)Exchange hashpartitioning", ran)) <= 6
