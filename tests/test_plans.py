@@ -3,6 +3,7 @@
 import io
 from contextlib import redirect_stdout
 
+from postlake.operators.bands import influence_bands, sentiment_bands
 from postlake.plans import facts, jobs
 
 
@@ -68,3 +69,22 @@ def test_partitioned_writes_rebalance_by_partition_columns(spark):
     from postlake.sources.warehouse import rebalanced
     df = spark.range(10).selectExpr("id", "id % 3 AS hour")
     assert "REBALANCE_PARTITIONS_BY_COL" in _plan(rebalanced(df, ["hour"]))
+
+
+def test_as_written_reports_group_the_posts_once(spark):
+    """A post delivered in two hours counts in both, and one without an id only in the totals."""
+    rows = [("1", "ann", 5, 9, 0.2), ("1", "ann", 6, 1, 0.2), ("2", "ann", 5, None, None), (None, "ann", 5, 3, 0.7),
+            (None, "bob", 5, 3, 0.7), ("3", None, None, 4, 0.1)]
+    scored = spark.createDataFrame(rows, "tweet_id string, user_id string, hour int, likes int, sentiment_score float") \
+        .selectExpr("*", "2025 AS year", "3 AS month", "4 AS day", "500 AS user_followers_count")
+    hourly = facts.hourly_activity(scored)
+    found = sorted(hourly.select("hour", "tweet_count", "total_likes", "unique_users_count").collect(), key=str)
+    assert [tuple(r) for r in found] == [(5, 2, 10, 1), (6, 1, 10, 1), (None, 1, 4, 0)]
+    assert hourly._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 3
+
+    counts = facts.banded_counts(scored, scored, "as_written", sentiment_bands(spark), influence_bands(spark))
+    for given in (None, counts):
+        by_tier = facts.sentiment_by_influence(scored, counts=given).collect()
+        assert [(r.sentiment_category, r.tweet_count) for r in by_tier] == [("Neutral", 8), ("Positive", 5)]
+        by_user = facts.user_sentiment(scored, counts=given).collect()
+        assert [(r.user_id, r.sentiment_category, r.tweet_count) for r in by_user] == [("ann", "Neutral", 8)]
